@@ -115,11 +115,16 @@ block_parsed AS (
          {epoch('f[8]')} AS epoch
   FROM block_split)"""
 
-PRICES_TYPED = f"""
+def prices_typed(source: str = "price_quotes") -> str:
+    """Typed quote rows of ``source`` as the CTE ``prices_typed``."""
+    return f"""
 prices_typed AS (
-  SELECT try_strptime(quote_date, '%d/%m/%Y')::DATE AS day,
+  SELECT try_strptime(trim(quote_date), '%d/%m/%Y')::DATE AS day,
          {long_('unix_ts')} AS unix_ts,
          {plain_double('open')} AS open, {plain_double('high')} AS high,
          {plain_double('low')} AS low, {plain_double('volume')} AS volume,
          {plain_double('price')} AS price
-  FROM price_quotes)"""
+  FROM {source})"""
+
+
+PRICES_TYPED = prices_typed()

@@ -17,17 +17,20 @@ def parse_quote_day(text) -> F.Column:
     return F.try_to_date(F.trim(text), "dd/MM/yyyy")
 
 
+def quote_columns() -> list[F.Column]:
+    """Typed columns of a raw quote row: day, unix_ts and the five prices."""
+    return [parse_quote_day(F.col("quote_date")).alias("day"),
+            fx.as_long(F.col("unix_ts")).alias("unix_ts"),
+            *[fx.as_plain_double(F.col(c)).alias(c) for c in PRICE_COLUMNS]]
+
+
 def type_price_quotes(quotes: DataFrame) -> DataFrame:
     """Typed quotes: day, unix_ts and the five prices as plain numbers.
 
     Cells that are not plain decimal numbers ('-', NULL, '1,180.25', '3.2K')
     become NULL; no row is dropped.
     """
-    return quotes.select(
-        parse_quote_day(F.col("quote_date")).alias("day"),
-        fx.as_long(F.col("unix_ts")).alias("unix_ts"),
-        *[fx.as_plain_double(F.col(c)).alias(c) for c in PRICE_COLUMNS],
-    )
+    return quotes.select(*quote_columns())
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
