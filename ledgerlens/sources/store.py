@@ -155,3 +155,57 @@ class VersionedTable:
         version = self.write_version(df, fmt, partition_by, options)
         self.commit(version, fmt, options, state, expected)
         return f"{self.root}/{version}"
+
+
+class ChangelogTable:
+    """An append-only table of micro-batch outputs, each committed once.
+
+    Every batch is written to its own folder and committed under its batch
+    id; a batch that was already committed is skipped, so a stream that
+    replays batches after a restart never writes anything twice.  Appends are
+    cheap at any table size; ``latest`` reconciles upserts at read time by
+    keeping the newest row of each key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._files = _Files(spark)
+
+    def _records(self) -> list[dict[str, Any]]:
+        folder = f"{self.root}/{COMMITS}"
+        names = sorted(n for n in self._files.list_names(folder) if n.endswith(".json"))
+        return [json.loads(self._files.read_text(f"{folder}/{n}")) for n in names]
+
+    def committed_batches(self) -> set[int]:
+        return {int(r["batch_id"]) for r in self._records()}
+
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        """Write one batch's rows (with ``batch_id``) unless already committed."""
+        if batch_id in self.committed_batches():
+            return False
+        version = f"batch-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+        from pyspark.sql import functions as F
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        record = {"batch_id": batch_id, "version": version, "committed_at": time.time()}
+        return self._files.create_text(f"{self.root}/{COMMITS}/{batch_id:020d}.json",
+                                       json.dumps(record, sort_keys=True))
+
+    def read_all(self, schema) -> DataFrame:
+        """Every committed row, with the ``batch_id`` that wrote it."""
+        from pyspark.sql import types as T
+        paths = [f"{self.root}/{r['version']}" for r in self._records()]
+        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(*paths)
+
+    def latest(self, schema, keys: list[str]) -> DataFrame:
+        """The newest committed row of every key."""
+        from pyspark.sql import functions as F
+        rows = self.read_all(schema)
+        values = [f.name for f in schema.fields if f.name not in keys]
+        newest = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
