@@ -8,7 +8,9 @@ never sees text it would silently reinterpret (``try_cast`` alone would round
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer: optional sign and decimal digits, with surrounding white space
@@ -34,6 +36,20 @@ def split_fields(line: Column | str) -> Column:
     return F.split(_col(line), ",", -1)
 
 
+def parse_lines(lines: DataFrame, parsers: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """raw_line, n_fields and one column per parser, each computed once per line.
+
+    ``parsers`` map an output name to a function of the split fields.  The
+    parsed values come out of a generator (``inline``), which Catalyst never
+    pushes a filter through, so a later filter on a parsed column reads the
+    value instead of repeating its pattern match.
+    """
+    split = lines.select("raw_line", split_fields("raw_line").alias("_f"))
+    f = F.col("_f")
+    parsed = F.struct(F.size(f).alias("n_fields"), *[p(f).alias(n) for n, p in parsers.items()])
+    return split.select("raw_line", F.inline(F.array(parsed)))
+
+
 def field(fields: Column | str, position: int) -> Column:
     """Field at a 0-based position, NULL past the end of the line."""
     return F.get(_col(fields), position)
@@ -44,8 +60,11 @@ def _col(c: Column | str) -> Column:
 
 
 def _matched(text: Column, pattern: str) -> Column:
-    """The pattern's first group, or NULL when the text does not match."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    """The pattern's first group, or '' when the text does not match.
+
+    Every cast below turns '' into NULL, so each field is matched once.
+    """
+    return F.regexp_extract(text, pattern, 1)
 
 
 def as_long(text: Column) -> Column:
@@ -70,12 +89,12 @@ def as_rounded_wei(text: Column) -> Column:
 def as_finite_double(text: Column) -> Column:
     """Any decimal or exponent number as a finite double, else NULL."""
     value = _matched(text, NUMBER_PATTERN).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def as_finite_epoch(text: Column) -> Column:
     """A finite number of epoch seconds inside the timestamp range, else NULL."""
-    seconds = as_finite_double(text)
+    seconds = _matched(text, NUMBER_PATTERN).try_cast("double")
     return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)
 
 

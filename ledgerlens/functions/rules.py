@@ -26,27 +26,36 @@ from ledgerlens.functions import fields as fx
 RULES = ("activity", "contracts", "gas", "scams")
 
 
-def parse_transaction_lines(lines: DataFrame) -> DataFrame:
-    """One row per line with its field count and every field parsed.
-
-    Unparseable fields are NULL; nothing is filtered here.
+# How each parsed column is read from the split fields of a transaction line.
+TX_PARSERS = {
+    "block_number": lambda f: fx.as_long(fx.field(f, 0)),
+    "from_address": lambda f: fx.field(f, 1),
+    "to_address": lambda f: fx.field(f, 2),
+    "value_wei": lambda f: fx.as_wei(fx.field(f, 3)),
+    "value_rounded_wei": lambda f: fx.as_rounded_wei(fx.field(f, 3)),
+    "gas": lambda f: fx.as_long(fx.field(f, 4)),
+    "gas_price_wei": lambda f: fx.as_long(fx.field(f, 5)),
+    "epoch": lambda f: fx.as_epoch_seconds(fx.field(f, 6)),
+    "epoch_number": lambda f: fx.as_finite_epoch(fx.field(f, 6)),
+}
+# Columns each rule's predicate reads.
+RULE_COLUMNS = {
+    "strict": ("block_number", "value_wei", "gas", "gas_price_wei", "epoch"),
+    "activity": ("value_rounded_wei", "epoch_number"),
+    "contracts": ("value_wei",),
+    "gas": ("gas", "gas_price_wei", "epoch"),
+    "scams": ("value_wei", "epoch"),
+}
+
+
+def parse_transaction_lines(lines: DataFrame, columns=None) -> DataFrame:
+    """One row per line with its field count and the parsed ``columns``.
+
+    Unparseable fields are NULL; nothing is filtered here.  Each job asks for
+    the columns it reads, so no other field is matched.
     """
-    parts = fx.split_fields("raw_line")
-    split = lines.select("raw_line", parts.alias("_f"))
-    f = F.col("_f")
-    return split.select(
-        "raw_line",
-        F.size(f).alias("n_fields"),
-        fx.as_long(fx.field(f, 0)).alias("block_number"),
-        fx.field(f, 1).alias("from_address"),
-        fx.field(f, 2).alias("to_address"),
-        fx.as_wei(fx.field(f, 3)).alias("value_wei"),
-        fx.as_rounded_wei(fx.field(f, 3)).alias("value_rounded_wei"),
-        fx.as_long(fx.field(f, 4)).alias("gas"),
-        fx.as_long(fx.field(f, 5)).alias("gas_price_wei"),
-        fx.as_epoch_seconds(fx.field(f, 6)).alias("epoch"),
-        fx.as_finite_epoch(fx.field(f, 6)).alias("epoch_number"),
-    )
+    names = list(TX_PARSERS) if columns is None else [c for c in TX_PARSERS if c in set(columns)]
+    return fx.parse_lines(lines, {n: TX_PARSERS[n] for n in names})
 
 
 def _seven(parsed: DataFrame) -> Column:
@@ -74,12 +83,15 @@ def rule_predicate(p: DataFrame, rule: str) -> Column:
     raise ValueError(f"unknown rule {rule!r}")
 
 
+STRICT_OUTPUT = ("block_number", "from_address", "to_address", "value_wei", "gas", "gas_price_wei", "epoch")
+
+
 def strict_transactions(lines: DataFrame) -> DataFrame:
     """Typed transactions of lines whose seven fields all parse.
 
     An empty recipient (a contract creation) becomes NULL.
     """
-    p = parse_transaction_lines(lines)
+    p = parse_transaction_lines(lines, STRICT_OUTPUT)
     return p.where(strict_predicate(p)).select(
         "block_number", "from_address",
         F.nullif(F.col("to_address"), F.lit("")).alias("to_address"),
@@ -90,7 +102,7 @@ def strict_transactions(lines: DataFrame) -> DataFrame:
 
 def activity_rows(lines: DataFrame) -> DataFrame:
     """Lines kept by the activity rule: day, epoch and rounded value."""
-    p = parse_transaction_lines(lines)
+    p = parse_transaction_lines(lines, RULE_COLUMNS["activity"])
     return p.where(rule_predicate(p, "activity")).select(
         fx.epoch_to_day(F.col("epoch_number")).alias("day"),
         F.col("epoch_number").alias("epoch"),
@@ -100,7 +112,7 @@ def activity_rows(lines: DataFrame) -> DataFrame:
 
 def gas_rows(lines: DataFrame) -> DataFrame:
     """Lines kept by the gas rule: day, epoch, gas and gas price."""
-    p = parse_transaction_lines(lines)
+    p = parse_transaction_lines(lines, RULE_COLUMNS["gas"])
     return p.where(rule_predicate(p, "gas")).select(
         fx.epoch_to_day(F.col("epoch")).alias("day"),
         "epoch", "gas", "gas_price_wei",
@@ -116,7 +128,7 @@ def transfers(lines: DataFrame, *, at_least_seven: bool = False,
     an integer timestamp.  Columns: sender, recipient (as written, '' kept),
     value_wei, epoch, block_time and day.
     """
-    p = parse_transaction_lines(lines)
+    p = parse_transaction_lines(lines, ("from_address", "to_address", "value_wei", "epoch"))
     cond = (p["n_fields"] >= 7) if at_least_seven else _seven(p)
     cond = cond & p["value_wei"].isNotNull()
     if positive:

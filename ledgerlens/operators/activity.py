@@ -80,7 +80,8 @@ def activity_and_gas(tx_lines: DataFrame, period: str = "day") -> DataFrame:
     mean_value_wei of the activity rule beside gas_lines, mean_gas and
     mean_gas_price_wei of the gas rule.  Parts a period lacks are NULL.
     """
-    p = rules.parse_transaction_lines(tx_lines)
+    p = rules.parse_transaction_lines(
+        tx_lines, rules.RULE_COLUMNS["activity"] + rules.RULE_COLUMNS["gas"])
     a_day = fx.epoch_to_day(F.col("epoch_number"))
     g_day = fx.epoch_to_day(F.col("epoch"))
     offers = F.array(

@@ -19,14 +19,15 @@ def scan_transactions(lines: DataFrame) -> DataFrame:
 
 def rejected_transaction_lines(lines: DataFrame) -> DataFrame:
     """Lines the strict scan rejects, unchanged, with the first failing check."""
-    p = rules.parse_transaction_lines(lines)
+    p = rules.parse_transaction_lines(lines, rules.RULE_COLUMNS["strict"])
     reason = rules.rejection_reason(p)
     return p.select("raw_line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def transaction_line_quality(lines: DataFrame) -> DataFrame:
     """Accepted and rejected line counts under each job's rule, in one pass."""
-    p = rules.parse_transaction_lines(lines)
+    needed = {c for r in rules.RULES for c in rules.RULE_COLUMNS[r]}
+    p = rules.parse_transaction_lines(lines, needed)
     counts = p.agg(
         F.count(F.lit(1)).alias("total"),
         *[F.count_if(rules.rule_predicate(p, r)).alias(r) for r in rules.RULES],
