@@ -127,3 +127,8 @@ DAILY_GAS_SQL = f"""WITH {R.GAS_ROWS}
 SELECT day, CAST(sum(CAST(gas AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS mean_gas,
        CAST(sum(CAST(gas_price_wei AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS mean_gas_price_wei
 FROM gas_rows GROUP BY day"""
+
+MONTHLY_GAS_SQL = f"""WITH {R.GAS_ROWS}
+SELECT {R.month('day')} AS month, CAST(sum(CAST(gas AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS mean_gas,
+       CAST(sum(CAST(gas_price_wei AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS mean_gas_price_wei
+FROM gas_rows GROUP BY 1"""

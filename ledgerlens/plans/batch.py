@@ -249,3 +249,8 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: mean gas and mean gas price."""
     return activity.daily_gas(_tables(spark, data_dir).tx_lines())
+
+
+def monthly_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: plain means of gas and gas price over the month's lines."""
+    return activity.monthly_gas(_tables(spark, data_dir).tx_lines())
