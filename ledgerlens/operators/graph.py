@@ -54,15 +54,17 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "lv"), "v") \
-            .select(F.col("u").alias("node"), F.col("lv").alias("label"))
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+            .select(F.col("u").alias("node"), F.col("lv").alias("label"), F.lit(None).alias("old"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        hooked = own.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("old").alias("old"))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
+            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+            "old")
         jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select(F.col("node"), F.col("label").alias("component"))

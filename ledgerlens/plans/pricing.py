@@ -19,6 +19,7 @@ from ledgerlens.session import fresh_dir
 from ledgerlens.sources.lines import LedgerTables
 from ledgerlens.sources.prices import read_daily_csv, type_price_quotes
 from ledgerlens.sources.sinks import write_predictions, write_report
+from ledgerlens.sources.store import VersionedTable
 
 
 def high_feature_rows(price_quotes: DataFrame, tx_lines: DataFrame) -> DataFrame:
@@ -89,14 +90,16 @@ def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit both models and report five evaluations, saving two scored sets.
 
     The daily activity and gas tables are first saved as headed files and
-    read back as text, as the model's inputs are exchanged between jobs.
+    read back as text, as the model's inputs are exchanged between jobs.  The
+    two model row sets hold one row per quote day, so they are cached while
+    both models are fitted, scored and evaluated; the five evaluation rows
+    are returned as a small table.
     """
     t = LedgerTables(spark, data_dir)
     root = out_dir or fresh_dir(spark, "price_model_report")
     tx = t.tx_lines()
     write_report(activity.daily_activity(tx), f"{root}/daily_activity")
     write_report(activity.daily_gas(tx), f"{root}/daily_gas")
-    from ledgerlens.sources.store import VersionedTable
     daily = _typed_daily(read_daily_csv(spark, VersionedTable(spark, f"{root}/daily_activity").current_path()),
                          {"day": "date", "tx_count": "bigint", "mean_value_wei": "double"})
     gas = _typed_daily(read_daily_csv(spark, VersionedTable(spark, f"{root}/daily_gas").current_path()),
@@ -104,8 +107,8 @@ def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     quotes = type_price_quotes(t.price_quotes())
     complete = fe.complete_rows(quotes)
     high_rows = fe.complete_rows(
-        fe.until(quotes).join(daily, "day", "left").join(gas, "day", "left"))
-    low_rows = complete
+        fe.until(quotes).join(daily, "day", "left").join(gas, "day", "left")).persist()
+    low_rows = complete.persist()
     high = rg.fit(high_rows, fe.HIGH_FEATURES)
     low = rg.fit(low_rows, fe.LOW_FEATURES)
     high_scored = rg.predict_prices(high, high_rows, fe.HIGH_FEATURES)
@@ -124,7 +127,10 @@ def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         one = rg.evaluate(scored).select(F.lit(model).alias("model"), F.lit(dataset).alias("dataset"),
                                          "n_rows", "mae", "rmse", "r2")
         out = one if out is None else out.unionByName(one)
-    return out
+    results = spark.createDataFrame(out.collect(), out.schema)
+    high_rows.unpersist()
+    low_rows.unpersist()
+    return results
 
 
 def next_day_rows(price_quotes: DataFrame, tx_lines: DataFrame) -> DataFrame:
