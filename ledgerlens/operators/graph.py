@@ -33,9 +33,9 @@ def undirected_edges(tx_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     t = rules.transfers(tx_lines, positive=False, timed=True).where(
         (F.col("sender") != "") & (F.col("recipient") != ""))
-    pairs = t.select(F.least("sender", "recipient").alias("a"),
-                     F.greatest("sender", "recipient").alias("b"))
-    edges = pairs.where(F.col("a") != F.col("b")).distinct()
+    pairs = _checkpoint(t.select(F.least("sender", "recipient").alias("a"),
+                                 F.greatest("sender", "recipient").alias("b")).distinct())
+    edges = pairs.where(F.col("a") != F.col("b"))
     nodes = pairs.select(F.col("a").alias("node")).unionByName(
         pairs.select(F.col("b").alias("node"))).distinct()
     return edges, nodes
