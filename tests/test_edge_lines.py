@@ -8,6 +8,7 @@ import pytest
 from conftest import lines_frame
 from ledgerlens.operators import activity, contracts, scams, transactions
 
+# Made-up lines for the test, malformed on purpose (header, cut, fractional, bad gas, extra field).
 TX_LINES = [
     "n,from,to,value,gas,price,ts",
     "1,0xf,0xa,10000000000000000001,21000,10,1514764799",

@@ -85,6 +85,7 @@ def test_pagerank_matches_power_iteration(spark):
 
 
 def test_exposure_hops_on_handmade_lines(spark):
+    # Made-up lines: 0xs is listed; hops fan out through 0xa and 0xb.
     lines = ["1,0xs,0xa,5,1,1,1", "1,0xs,0xb,5,1,1,1", "1,0xa,0xc,5,1,1,1", "1,0xb,0xc,5,1,1,1",
              "1,0xc,0xd,5,1,1,1", "1,0xd,0xe,5,1,1,1", "1,0xa,0xs,5,1,1,1", "1,0xs,0xz,0,1,1,1"]
     registry = spark.createDataFrame([(1, "Phishing", ["0xs"])],

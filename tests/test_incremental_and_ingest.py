@@ -89,6 +89,7 @@ def test_ingest_rerun_gives_same_rows_and_quarantine(spark, scratch):
 
 
 def test_block_conflicts_are_quarantined(spark, scratch):
+    # Made-up block lines: a repeat, a conflicting block number and a NaN size.
     lines = ["1,0xh,0xm,5,100,10,5,1000,1", "1,0xh,0xm,5,100,10,5,1000,1",
              "2,0xh,0xm,5,100,10,5,1000,1", "2,0xh,0xn,5,100,10,5,1000,1", "3,0xh,0xm,5,NaN,10,5,1000,1"]
     df = spark.createDataFrame([(x,) for x in lines], "raw_line string")
@@ -99,6 +100,7 @@ def test_block_conflicts_are_quarantined(spark, scratch):
 
 
 def test_contract_flags_combine_on_ties(spark):
+    # Made-up contract lines: tied first lines with different flags, a later line and a header.
     lines = ["0xa,False,False,5,50", "0xa,True,False,5,50", "0xa,False,True,9,90",
              "address,is_erc20,is_erc721,block_number,block_timestamp"]
     df = spark.createDataFrame([(x,) for x in lines], "raw_line string")

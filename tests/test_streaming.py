@@ -62,6 +62,7 @@ def test_sessions_merge_late_lines(spark, scratch):
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
     import pyarrow as pa
+    # Made-up lines: a later file bridges two sessions of sender 0xs.
     first = ["1,0xs,0xr,1,1,1,0", "1,0xs,0xr,1,1,1,3600"]
     late = ["1,0xs,0xr,2,1,1,1799", "1,0xs,0xr,2,1,1,3598", "1,0xt,0xr,2,1,1,0"]
     pq.write_table(pa.table({"raw_line": first}), os.path.join(folder, "tx_lines_0.parquet"))
