@@ -18,3 +18,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     join, which adaptive execution splits further when keys are skewed.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def broadcast_marker(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
+    """A function that marks df, or anything derived from it and no larger,
+    for broadcast when df's counted size is within ``max_rows``.
+
+    One count then serves every lookup cut from the same table.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast
+    return lambda other: other

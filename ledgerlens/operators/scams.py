@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import fields as fx
 from ledgerlens.functions import reference_sql as R
 from ledgerlens.functions import rules
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import broadcast_if_small, broadcast_marker
 from ledgerlens.operators.ranking import top_k
 
 PIVOT_CATEGORIES = ("Phishing", "Fake ICO", "Scamming")
@@ -59,9 +59,14 @@ def scam_transfers(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     return joined.select("block_time", "recipient", "value_wei", "scam_id", "category", "status")
 
 
-def _listed_daily_receipts(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per listed recipient and UTC day: exact sum, count, first and last time."""
-    listed = broadcast_if_small(listed_addresses(registry).select("address"))
+def _listed_daily_receipts(tx_lines: DataFrame, registry: DataFrame, mark=None) -> DataFrame:
+    """Per listed recipient and UTC day: exact sum, count, first and last time.
+
+    ``mark`` is the broadcast decision for lookups cut from the registry's
+    listings (see ``broadcast_marker``); it is counted here when not given.
+    """
+    mark = mark or broadcast_marker(listings(registry))
+    listed = mark(listed_addresses(registry).select("address"))
     t = scam_rule_transfers(tx_lines)
     kept = t.join(listed, t["recipient"] == listed["address"], "left_semi")
     return kept.groupBy("recipient", "day").agg(
@@ -76,8 +81,10 @@ def scam_matches(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     transfer_rows, first_epoch, last_epoch.  Summing any of them over days
     gives the same totals as summing the rows of ``scam_transfers``.
     """
-    daily = _listed_daily_receipts(tx_lines, registry)
-    lookup = broadcast_if_small(listings(registry))
+    lookup = listings(registry)
+    mark = broadcast_marker(lookup)
+    daily = _listed_daily_receipts(tx_lines, registry, mark)
+    lookup = mark(lookup)
     joined = daily.join(lookup, daily["recipient"] == lookup["address"])
     return joined.select("day", "recipient", "scam_id", "category", "status", "value_wei",
                          "transfer_rows", "first_epoch", "last_epoch")
@@ -161,9 +168,10 @@ def scam_activity_span(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def top_scam_recipients(tx_lines: DataFrame, registry: DataFrame, k: int = 20) -> DataFrame:
     """The k listed addresses that received the most value (once per transfer)."""
-    received = _listed_daily_receipts(tx_lines, registry).groupBy("recipient").agg(
+    mark = broadcast_marker(listings(registry))
+    received = _listed_daily_receipts(tx_lines, registry, mark).groupBy("recipient").agg(
         F.sum("value_wei").alias("received_wei"))
-    listed = listed_addresses(registry)
+    listed = mark(listed_addresses(registry))
     joined = received.join(listed, received["recipient"] == listed["address"]).select(
         "address", "received_wei", "scams")
     order = (F.col("received_wei").desc(), F.col("address").asc())
