@@ -154,3 +154,33 @@ def rejection_reason(p: DataFrame) -> Column:
             .when(p["gas"].isNull(), F.lit("gas"))
             .when(p["gas_price_wei"].isNull(), F.lit("gas_price"))
             .when(p["epoch"].isNull(), F.lit("block_timestamp")))
+
+
+PROFILES = ("strict",) + RULES
+
+
+def valid_rows(lines: DataFrame, profile: str) -> DataFrame:
+    """The raw lines a profile accepts, unchanged (repeats kept)."""
+    columns = RULE_COLUMNS[profile]
+    p = parse_transaction_lines(lines, columns)
+    return p.where(rule_predicate(p, profile)).select("raw_line")
+
+
+def typed_rows(lines: DataFrame, profile: str) -> DataFrame:
+    """Typed rows of the lines a profile accepts.
+
+    ``strict`` gives the typed transaction table; ``activity`` and ``gas``
+    give their per-day rows; ``contracts`` gives positive transfers without a
+    time requirement; ``scams`` gives transfers of at least seven fields.
+    """
+    if profile == "strict":
+        return strict_transactions(lines)
+    if profile == "activity":
+        return activity_rows(lines)
+    if profile == "gas":
+        return gas_rows(lines)
+    if profile == "contracts":
+        return transfers(lines, positive=True, timed=False)
+    if profile == "scams":
+        return transfers(lines, at_least_seven=True, timed=True)
+    raise ValueError(f"unknown profile {profile!r}")

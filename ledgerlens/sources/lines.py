@@ -33,6 +33,12 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return out
 
 
+def scan_transactions(spark: SparkSession, path: str | list[str], profile: str = "strict") -> DataFrame:
+    """Typed transaction rows of a line source under a named acceptance profile."""
+    from ledgerlens.functions.rules import typed_rows
+    return typed_rows(read_lines(spark, path), profile)
+
+
 class LedgerTables:
     """The six ledger tables stored as ``<name>.parquet`` in one folder."""
 

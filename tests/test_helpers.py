@@ -23,3 +23,24 @@ def test_projection_and_casts(spark):
     typed = cast_columns(picked, {"block": "bigint", "value": "decimal(38,0)", "gas": "bigint"})
     rows = [tuple(r) for r in preview(typed, ["block"]).collect()]
     assert rows == [(1, 12, None), (2, None, None)]
+
+
+def test_profiles_and_valid_rows(spark):
+    from ledgerlens.functions.rules import typed_rows, valid_rows
+    # Made-up lines: one good, one with a fractional value, one cut short.
+    lines = lines_frame(spark, ["1,0xa,0xb,5,21000,7,100", "1,0xa,0xb,1.5,21000,7,100", "1,0xa"])
+    assert valid_rows(lines, "strict").count() == 1
+    assert valid_rows(lines, "activity").count() == 2
+    assert typed_rows(lines, "gas").count() == 2
+
+
+def test_convert_units_and_split(spark):
+    from decimal import Decimal
+    from ledgerlens.functions.units import convert_units
+    from ledgerlens.models.features import train_test_split
+    df = spark.createDataFrame([(Decimal("2500000000000000000"),)], "total_wei decimal(38,0)")
+    row = convert_units(convert_units(df, "total_wei", "ether"), "total_wei", "usd", 200.0).first()
+    assert row["total_ether"] == 2.5 and row["total_usd"] == 500.0
+    days = spark.range(1000).selectExpr("date_add(DATE'2016-01-01', CAST(id AS INT)) AS day")
+    train, test = train_test_split(days)
+    assert train.count() + test.count() == 1000 and 600 <= train.count() <= 800
