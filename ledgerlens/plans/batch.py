@@ -254,3 +254,36 @@ def daily_gas(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: plain means of gas and gas price over the month's lines."""
     return activity.monthly_gas(_tables(spark, data_dir).tx_lines())
+
+
+def contract_creation_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month: contracts created, how many are tokens, and value they got.
+
+    Contracts are the loaded contract table (one row per address, its first
+    creation line); value_to_new_contracts_wei is the positive value sent in
+    the creation month to the contracts created that month (0 when none).
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions import fields as fx
+    from ledgerlens.functions import rules
+    from ledgerlens.plans.ingest import typed_contracts
+
+    t = _tables(spark, data_dir)
+    created, _ = typed_contracts(t.contract_lines())
+    created = created.select("address", "is_erc20", "is_erc721",
+                             fx.month_of(F.to_date("created_at")).alias("month"))
+    received = (rules.transfers(t.tx_lines(), positive=True, timed=True)
+                .groupBy(F.col("recipient").alias("address"), fx.month_of(F.col("day")).alias("month"))
+                .agg(F.sum("value_wei").alias("value_wei")))
+    joined = created.join(received, ["address", "month"], "left")
+    return joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("contracts_created"),
+        F.count_if("is_erc20").alias("erc20_created"),
+        F.count_if("is_erc721").alias("erc721_created"),
+        F.coalesce(F.sum("value_wei"), F.lit(0).cast(fx.WEI)).alias("value_to_new_contracts_wei"))
+
+
+def daily_miner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: share of mined size taken by the largest 1, 5 and 25 miners."""
+    return miners.daily_miner_concentration(_tables(spark, data_dir).block_lines())
