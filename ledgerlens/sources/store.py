@@ -157,6 +157,9 @@ class VersionedTable:
         return f"{self.root}/{version}"
 
 
+BASES = "_bases"
+
+
 class ChangelogTable:
     """An append-only table of micro-batch outputs, each committed once.
 
@@ -164,7 +167,9 @@ class ChangelogTable:
     id; a batch that was already committed is skipped, so a stream that
     replays batches after a restart never writes anything twice.  Appends are
     cheap at any table size; ``latest`` reconciles upserts at read time by
-    keeping the newest row of each key.
+    keeping the newest row of each key.  ``compact`` folds the committed
+    batches into one base snapshot, so reads stay a few folders however long
+    the stream has run.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -172,17 +177,25 @@ class ChangelogTable:
         self.root = root.rstrip("/")
         self._files = _Files(spark)
 
-    def _records(self) -> list[dict[str, Any]]:
-        folder = f"{self.root}/{COMMITS}"
+    def _read_records(self, folder_name: str) -> list[dict[str, Any]]:
+        folder = f"{self.root}/{folder_name}"
         names = sorted(n for n in self._files.list_names(folder) if n.endswith(".json"))
         return [json.loads(self._files.read_text(f"{folder}/{n}")) for n in names]
 
+    def _base(self) -> dict[str, Any] | None:
+        bases = self._read_records(BASES)
+        return bases[-1] if bases else None
+
+    def _records(self) -> list[dict[str, Any]]:
+        return self._read_records(COMMITS)
+
     def committed_batches(self) -> set[int]:
         return {int(r["batch_id"]) for r in self._records()}
 
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Write one batch's rows (with ``batch_id``) unless already committed."""
-        if batch_id in self.committed_batches():
+        base = self._base()
+        if batch_id in self.committed_batches() or (base and batch_id <= base["upto"]):
             return False
         version = f"batch-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
         from pyspark.sql import functions as F
@@ -192,10 +205,21 @@ class ChangelogTable:
         return self._files.create_text(f"{self.root}/{COMMITS}/{batch_id:020d}.json",
                                        json.dumps(record, sort_keys=True))
 
+    def _paths(self) -> tuple[list[str], int]:
+        base = self._base()
+        upto = base["upto"] if base else -1
+        paths = [f"{self.root}/{base['version']}"] if base else []
+        paths += [f"{self.root}/{r['version']}" for r in self._records() if int(r["batch_id"]) > upto]
+        return paths, upto
+
+    def pending_batches(self) -> int:
+        """Committed batches not yet folded into the base snapshot."""
+        return len(self._paths()[0]) - (1 if self._base() else 0)
+
     def read_all(self, schema) -> DataFrame:
         """Every committed row, with the ``batch_id`` that wrote it."""
         from pyspark.sql import types as T
-        paths = [f"{self.root}/{r['version']}" for r in self._records()]
+        paths, _ = self._paths()
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         if not paths:
             return self.spark.createDataFrame([], full)
@@ -209,3 +233,26 @@ class ChangelogTable:
         newest = rows.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    def compact(self, schema, keys: list[str] | None = None) -> bool:
+        """Fold every committed batch into a new base snapshot.
+
+        With ``keys`` the base keeps the newest row of each key (an upsert
+        sink); without, it keeps every row (an append sink).  Batch folders
+        stay where they are; readers simply start from the newest base.
+        """
+        records = self._records()
+        if not records:
+            return False
+        upto = max(int(r["batch_id"]) for r in records)
+        base = self._base()
+        if base and base["upto"] >= upto:
+            return False
+        from pyspark.sql import functions as F
+        rows = self.latest(schema, keys) if keys else self.read_all(schema).drop("batch_id")
+        version = f"base-{upto:020d}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("batch_id", F.lit(upto).cast("bigint")) \
+            .write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        record = {"upto": upto, "version": version, "committed_at": time.time()}
+        return self._files.create_text(f"{self.root}/{BASES}/{upto:020d}.json",
+                                       json.dumps(record, sort_keys=True))

@@ -108,3 +108,23 @@ def test_contract_flags_combine_on_ties(spark):
     row = contracts.collect()[0]
     assert (row["is_erc20"], row["is_erc721"], row["block_number"]) == (True, False, 5)
     assert bad.count() == 1
+
+
+def test_changelog_compaction_keeps_latest_rows(spark, scratch):
+    log = ChangelogTable(spark, f"{scratch}/log")
+    schema = "k string, v bigint"
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
+        log.append(spark.createDataFrame(rows, schema), batch_id)
+    df_schema = spark.createDataFrame([], schema).schema
+    before = sorted(tuple(r) for r in log.latest(df_schema, ["k"]).collect())
+    assert log.compact(df_schema, ["k"])
+    assert log.pending_batches() == 0
+    assert sorted(tuple(r) for r in log.latest(df_schema, ["k"]).collect()) == before
+    assert not log.append(spark.createDataFrame([("a", 9)], schema), 1)
+    log.append(spark.createDataFrame([("a", 4)], schema), 3)
+    assert dict(tuple(r) for r in log.latest(df_schema, ["k"]).collect())["a"] == 4
+    all_rows = ChangelogTable(spark, f"{scratch}/all")
+    all_rows.append(spark.createDataFrame([("x", 1)], schema), 0)
+    all_rows.append(spark.createDataFrame([("x", 1)], schema), 1)
+    all_rows.compact(df_schema, None)
+    assert all_rows.read_all(df_schema).count() == 2

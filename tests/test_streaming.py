@@ -82,3 +82,17 @@ def test_session_gap_of_exactly_thirty_minutes_splits(spark):
                                   "sender string, start long, end long, tx_count long, total_value_wei decimal(38,0)")
     got = sorted((r["start"], r["end"], r["tx_count"]) for r in jobs.merge_sessions(spans).collect())
     assert got == [(0, 0, 1), (1800, 3599, 2)]
+
+
+def test_stream_sink_compaction_keeps_the_state(spark, scratch, landing):
+    folder, table = landing
+    for part in range(3):
+        arrive(folder, table, part, 3)
+    run = jobs.StreamRun(spark, os.path.join(scratch, "job"), compact_after=1)
+    run.run_available(jobs.daily_activity_stream(jobs.line_stream(spark, folder, "tx_lines*.parquet")), "update")
+    assert run.sink.pending_batches() == 3
+    run.settle(jobs.DAILY_ACTIVITY_SCHEMA, ["day"])
+    assert run.sink.pending_batches() == 0
+    got = run.sink.latest(jobs.DAILY_ACTIVITY_SCHEMA, ["day"]).select("day", "tx_count")
+    expected = activity.daily_activity(LedgerTables(spark, data_dir("sf0.01")).tx_lines()).select("day", "tx_count")
+    assert same(got, expected)
