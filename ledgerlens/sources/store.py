@@ -234,11 +234,24 @@ class ChangelogTable:
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
-    def compact(self, schema, keys: list[str] | None = None) -> bool:
+    def newest_groups(self, schema, keys: list[str]) -> DataFrame:
+        """All rows written by the newest batch of every key.
+
+        For sinks where a batch rewrites every row of the keys it touches
+        (for example all sessions of a sender).
+        """
+        from pyspark.sql import functions as F
+        rows = self.read_all(schema)
+        newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
+        return (rows.join(newest, list(keys)).where(F.col("batch_id") == F.col("_newest"))
+                .select(*[f.name for f in schema.fields]))
+
+    def compact(self, schema, keys: list[str] | None = None, groups: bool = False) -> bool:
         """Fold every committed batch into a new base snapshot.
 
         With ``keys`` the base keeps the newest row of each key (an upsert
-        sink); without, it keeps every row (an append sink).  Batch folders
+        sink), or with ``groups`` every row of each key's newest batch;
+        without keys it keeps every row (an append sink).  Batch folders
         stay where they are; readers simply start from the newest base.
         """
         records = self._records()
@@ -249,7 +262,12 @@ class ChangelogTable:
         if base and base["upto"] >= upto:
             return False
         from pyspark.sql import functions as F
-        rows = self.latest(schema, keys) if keys else self.read_all(schema).drop("batch_id")
+        if keys and groups:
+            rows = self.newest_groups(schema, keys)
+        elif keys:
+            rows = self.latest(schema, keys)
+        else:
+            rows = self.read_all(schema).drop("batch_id")
         version = f"base-{upto:020d}-{uuid.uuid4().hex[:8]}"
         rows.withColumn("batch_id", F.lit(upto).cast("bigint")) \
             .write.mode("errorifexists").parquet(f"{self.root}/{version}")
