@@ -82,49 +82,59 @@ def transfer_graph_components(tx_lines: DataFrame) -> DataFrame:
 # PageRank.
 
 def payment_graph(tx_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(distinct directed pairs without self-pairs, nodes) of positive transfers."""
+    """(distinct directed pairs without self-pairs, nodes) of positive transfers.
+
+    The distinct (sender, recipient) pairs are checkpointed once and both
+    outputs derive from them, so the lines are read a single time.
+    """
     t = rules.transfers(tx_lines, positive=True, timed=True)
-    ends = t.select(F.col("sender").alias("src"), F.col("recipient").alias("dst"))
-    nodes = (ends.select(F.col("src").alias("node")).unionByName(ends.select(F.col("dst").alias("node")))
+    pairs = _checkpoint(t.select(F.col("sender").alias("src"), F.col("recipient").alias("dst")).distinct())
+    nodes = (pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
              .where(F.col("node").isNotNull() & (F.col("node") != "")).distinct())
-    edges = ends.where((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst"))).distinct()
+    edges = pairs.where((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst")))
     return edges, nodes
 
 
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             max_iter: int = 300, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """Stationary PageRank (ranks sum to 1) by power iteration.
 
     Each node spreads its rank equally over its out-edges; nodes without
-    out-edges spread theirs over all nodes.  Iterates until the largest
-    relative change of a rank falls below ``tol``; the remaining error is
-    then below ``tol * damping / (1 - damping)``, under 1e-6 by default.
+    out-edges spread theirs over all nodes.  That uniform spread only adds
+    the same amount to every node, so the ranks are proportional to the
+    solution of the leaky recursion r = (1 - d) / N + d * inflow(r), in
+    which dangling rank is simply dropped; the loop iterates that recursion
+    (one join and one aggregation per round, no global sum) and normalizes
+    once at the end.  Every ``check_every`` rounds the ranks are checkpointed
+    and the loop stops when the largest relative change over those rounds is
+    below ``tol``; the remaining relative error is then of the order of
+    ``tol`` (1e-6 by default), far inside what ranking needs.
     """
-    nodes = _checkpoint(nodes)
+    nodes = _checkpoint(nodes.select("node"))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(None).cast("double").alias("rank"))
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = _checkpoint(edges.join(out_degree, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    dangling = _checkpoint(nodes.join(out_degree.withColumnRenamed("src", "node"), "node", "left_anti"))
+        "src", "dst", (F.lit(damping) / F.col("deg")).alias("w")))
+    base = F.lit((1.0 - damping) / n)
     ranks = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    checked = ranks
     for step in range(1, max_iter + 1):
         spread = weighted.join(ranks.withColumnRenamed("node", "src"), "src") \
             .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        lost = dangling.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        base = (F.lit(1.0 - damping) + F.lit(damping) * lost) / F.lit(float(n))
-        updated = _checkpoint(nodes.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")))
+        ranks = nodes.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", (base + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
         if step % check_every == 0:
-            change = updated.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+            ranks = _checkpoint(ranks)
+            change = ranks.join(checked.withColumnRenamed("rank", "old"), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
-            ranks = updated
+            checked = ranks
             if change is None or change < tol:
                 break
-        else:
-            ranks = updated
-    return ranks.select(F.col("node").alias("address"), "rank")
+    ranks = _checkpoint(ranks)
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select(F.col("node").alias("address"), (F.col("rank") / total).alias("rank"))
 
 
 def address_pagerank(tx_lines: DataFrame) -> DataFrame:
