@@ -44,3 +44,11 @@ def test_convert_units_and_split(spark):
     days = spark.range(1000).selectExpr("date_add(DATE'2016-01-01', CAST(id AS INT)) AS day")
     train, test = train_test_split(days)
     assert train.count() + test.count() == 1000 and 600 <= train.count() <= 800
+
+
+def test_command_line_lists_every_job():
+    from ledgerlens.__main__ import available_jobs
+    jobs = available_jobs()
+    for name in ("top_contracts_report", "monthly_overview", "ingest_transactions",
+                 "stream_daily_activity", "address_pagerank", "price_model_report"):
+        assert name in jobs
