@@ -14,7 +14,7 @@ PRICE_COLUMNS = ("open", "high", "low", "volume", "price")
 
 def parse_quote_day(text) -> F.Column:
     """A ``dd/MM/yyyy`` day, NULL when the text is not one."""
-    return F.try_to_date(F.trim(text), "dd/MM/yyyy")
+    return F.try_to_date(text, "dd/MM/yyyy")
 
 
 def quote_columns() -> list[F.Column]:
