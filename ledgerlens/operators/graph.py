@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import rules
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.scams import listed_addresses
+from ledgerlens.session import shared_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialize df in the session's checkpoint folder and cut its lineage."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
