@@ -17,7 +17,7 @@ from ledgerlens.models import regression as rg
 from ledgerlens.operators import activity
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.lines import LedgerTables
-from ledgerlens.sources.prices import read_daily_csv, type_price_quotes
+from ledgerlens.sources.prices import read_daily_csv, read_quote_csv, type_price_quotes
 from ledgerlens.sources.sinks import write_predictions, write_report
 from ledgerlens.sources.store import VersionedTable
 
@@ -86,14 +86,16 @@ def _typed_daily(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in types.items()])
 
 
-def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       quotes_csv: str | None = None) -> DataFrame:
     """Fit both models and report five evaluations, saving two scored sets.
 
     The daily activity and gas tables are first saved as headed files and
     read back as text, as the model's inputs are exchanged between jobs.  The
     two model row sets hold one row per quote day, so they are cached while
     both models are fitted, scored and evaluated; the five evaluation rows
-    are returned as a small table.
+    are returned as a small table.  ``quotes_csv`` reads the quotes from
+    downloaded headed files instead of the quote table.
     """
     t = LedgerTables(spark, data_dir)
     root = out_dir or fresh_dir(spark, "price_model_report")
@@ -104,7 +106,8 @@ def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None =
                          {"day": "date", "tx_count": "bigint", "mean_value_wei": "double"})
     gas = _typed_daily(read_daily_csv(spark, VersionedTable(spark, f"{root}/daily_gas").current_path()),
                        {"day": "date", "mean_gas": "double", "mean_gas_price_wei": "double"})
-    quotes = type_price_quotes(t.price_quotes())
+    raw_quotes = read_quote_csv(spark, quotes_csv) if quotes_csv else t.price_quotes()
+    quotes = type_price_quotes(raw_quotes)
     complete = fe.complete_rows(quotes)
     high_rows = fe.complete_rows(
         fe.until(quotes).join(daily, "day", "left").join(gas, "day", "left")).persist()

@@ -48,3 +48,24 @@ def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
         clean = name.replace("\ufeff", "").strip().lower()
         renamed[name] = "volume" if clean == "vol" else clean
     return raw.withColumnsRenamed(renamed)
+
+
+# Header names of downloaded quote files, mapped onto the quote table's columns.
+QUOTE_HEADER_NAMES = {"date": "quote_date", "quote_date": "quote_date", "timestamp": "unix_ts",
+                      "unix_ts": "unix_ts", "open": "open", "high": "high", "low": "low",
+                      "volume": "volume", "price": "price", "close": "price"}
+
+
+def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Quote rows from headed CSV files, as text cells in the quote table's layout.
+
+    Header names are matched without case, spaces or byte-order mark, and
+    ``Vol`` is the volume; cells stay text for ``type_price_quotes``.
+    """
+    raw = read_daily_csv(spark, path)
+    named = {c: QUOTE_HEADER_NAMES[c] for c in raw.columns if c in QUOTE_HEADER_NAMES}
+    out = raw.select(*[F.col(c).alias(n) for c, n in named.items()])
+    for column in ("quote_date", "unix_ts") + PRICE_COLUMNS:
+        if column not in out.columns:
+            out = out.withColumn(column, F.lit(None).cast("string"))
+    return out.select("quote_date", "unix_ts", *PRICE_COLUMNS)

@@ -54,3 +54,16 @@ def test_daily_csv_with_bom_crlf_and_spaced_header(spark, scratch):
     typed = {r["day"].isoformat(): r for r in type_price_quotes(quotes).collect()}
     assert typed["2018-01-02"]["volume"] == 3.25 and typed["2018-01-02"]["price"] == 1.75
     assert typed["2018-01-01"]["open"] is None and typed["2018-01-01"]["volume"] is None
+
+
+def test_quote_csv_round_trip_through_the_load(spark, scratch):
+    from ledgerlens.plans import ingest
+    from conftest import data_dir
+    path = os.path.join(scratch, "quotes.csv")
+    # Made-up quotes in download form; the second day appears twice with different prices.
+    with open(path, "wb") as fh:
+        fh.write("\ufeffDate, Timestamp, Open, High, Low, Vol, Price\r\n".encode("utf-8"))
+        fh.write(b"03/01/2018,1514937600,1,2,1,3,1.5\r\n02/01/2018,1514851200,1,2,1,3,1.5\r\n")
+        fh.write(b"02/01/2018,1514851200,1,2,1,3,1.6\r\nnot a day,0,1,1,1,1,1\r\n")
+    loaded = ingest.ingest_price_quotes(spark, data_dir("sf0.001"), out_dir=f"{scratch}/q", quotes_csv=path)
+    assert [r["day"].isoformat() for r in loaded.collect()] == ["2018-01-03"]
