@@ -48,16 +48,37 @@ RULE_COLUMNS = {
 }
 
 
+PARSED_COLUMNS = ("raw_line", "n_fields") + tuple(TX_PARSERS)
+
+
+def is_parsed(lines: DataFrame) -> bool:
+    """True for a table already holding the parsed columns (see ``parsed_lines``)."""
+    return set(PARSED_COLUMNS) <= set(lines.columns)
+
+
 def parse_transaction_lines(lines: DataFrame, columns=None) -> DataFrame:
     """One row per line with its field count and the parsed ``columns``.
 
     Unparseable fields are NULL; nothing is filtered here.  Each job asks for
-    the columns it reads, so no other field is matched.
+    the columns it reads, so no other field is matched.  A table written by
+    ``parsed_lines`` is used as it is: its columns are selected, not parsed
+    again, and a columnar scan then reads only those columns.
     """
     names = list(TX_PARSERS) if columns is None else [c for c in TX_PARSERS if c in set(columns)]
+    if is_parsed(lines):
+        return lines.select("raw_line", "n_fields", *names)
     return fx.parse_lines(lines, {n: TX_PARSERS[n] for n in names})
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with all parsed fields: the table to write once and reuse.
+
+    Every rule reads its fields from this table exactly as it would from the
+    raw lines, so jobs over it give the same results without any parsing.
+    """
+    return parse_transaction_lines(lines).select(*PARSED_COLUMNS)
+
+
 def _seven(parsed: DataFrame) -> Column:
     return parsed["n_fields"] == 7
 

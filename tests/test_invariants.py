@@ -68,3 +68,20 @@ def test_bucketed_top_k_equals_plain_ranking(spark):
     plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))) \
         .where(F.col("rank") <= 10)
     assert same(got.select("g", "key", "v", "rank"), plain.select("g", "key", "v", "rank"))
+
+
+def test_parsed_table_gives_the_same_results(spark, scratch):
+    from ledgerlens.functions import rules
+    from ledgerlens.operators import approx, insights, transactions
+    from ledgerlens.plans import ingest
+    parsed = ingest.parse_transaction_table(spark, data_dir("sf0.01"), out_dir=f"{scratch}/parsed")
+    raw = LedgerTables(spark, data_dir("sf0.01")).tx_lines()
+    reg = LedgerTables(spark, data_dir("sf0.01")).scam_registry()
+    assert rules.is_parsed(parsed) and parsed.count() == raw.count()
+    for job in (contracts.value_by_recipient, activity.monthly_activity, activity.daily_gas,
+                transactions.transaction_line_quality, transactions.rejected_transaction_lines,
+                transactions.scan_transactions):
+        assert same(job(parsed), job(raw)), job.__name__
+    assert same(scams.monthly_scam_value(parsed, reg), scams.monthly_scam_value(raw, reg))
+    assert same(insights.monthly_overview(parsed, reg), insights.monthly_overview(raw, reg))
+    assert same(approx.approx_heavy_recipients(parsed), approx.approx_heavy_recipients(raw))
