@@ -98,3 +98,21 @@ def sampled_monthly_activity(tx_lines: DataFrame, fraction: float = 0.01,
     return grouped.select(
         "month", F.round(F.col("_n") / F.lit(fraction)).cast("bigint").alias("tx_count_estimate"),
         (F.col("_sum").cast("string").cast("double") / F.col("_n")).alias("mean_value_wei"))
+
+
+def gas_price_outlier_days(tx_lines: DataFrame, ratio: float = 3.0) -> DataFrame:
+    """Days whose mean gas price is at least ``ratio`` times their median.
+
+    The mean is exact; the median comes from the bounded-memory quantile
+    sketch (exact for small days).  A high ratio marks a day lifted by a few
+    extreme prices rather than by a broad rise in prices.
+    """
+    rows = rules.gas_rows(tx_lines)
+    daily = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum(F.col("gas_price_wei").cast(fx.WEI)).cast("double") / F.count(F.lit(1))).alias("mean_gas_price_wei"),
+        F.percentile_approx("gas_price_wei", 0.5, QUANTILE_ACCURACY).alias("median_gas_price_wei"),
+        F.max("gas_price_wei").alias("max_gas_price_wei"))
+    with_ratio = daily.withColumn(
+        "mean_to_median", F.try_divide(F.col("mean_gas_price_wei"), F.col("median_gas_price_wei").cast("double")))
+    return with_ratio.where(F.col("mean_to_median") >= F.lit(ratio))

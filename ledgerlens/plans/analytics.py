@@ -56,6 +56,11 @@ def approx_heavy_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_recipients(_tables(spark, data_dir).tx_lines())
 
 
+def gas_price_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose mean gas price is three or more times their median."""
+    return approx.gas_price_outlier_days(_tables(spark, data_dir).tx_lines())
+
+
 def sampled_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity estimated from a one-percent sample of lines."""
     return approx.sampled_monthly_activity(_tables(spark, data_dir).tx_lines())

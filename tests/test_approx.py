@@ -86,3 +86,20 @@ def test_sample_is_repeatable_and_near_the_truth(spark):
     ok = sum(abs(r["tx_count_estimate"] - exact[r["month"]]) <= 4 * math.sqrt(99 * exact[r["month"]])
              for r in a)
     assert ok >= 0.99 * len(a)
+
+
+def test_gas_price_outlier_days_match_exact_medians(spark):
+    tx = _tx(spark)
+    prices = {}
+    for r in rules.gas_rows(tx).collect():
+        prices.setdefault(r["day"], []).append(r["gas_price_wei"])
+    expected = set()
+    for day, ps in prices.items():
+        ps.sort()
+        median = ps[math.ceil(0.5 * len(ps)) - 1]
+        if median and sum(ps) / len(ps) / median >= 3.0:
+            expected.add(day)
+    got = {r["day"]: r for r in approx.gas_price_outlier_days(tx).collect()}
+    assert set(got) == expected and expected
+    for day, row in got.items():
+        assert row["max_gas_price_wei"] == max(prices[day]) and row["n"] == len(prices[day])
