@@ -30,14 +30,14 @@ def scan_mixed_lines(lines: DataFrame) -> DataFrame:
     Seven fields with an integer value make a 'transfer' to field 2; five
     fields make a 'contract' at field 0; other lines give nothing.
     """
-    f = fx.split_fields("raw_line")
-    split = lines.select(f.alias("_f"))
-    n = F.size("_f")
-    value = fx.as_wei(fx.field("_f", 3))
-    kind = F.when((n == 7) & value.isNotNull(), F.lit("transfer")).when(n == 5, F.lit("contract"))
-    address = F.when(n == 7, fx.field("_f", 2)).otherwise(fx.field("_f", 0))
-    return (split.select(kind.alias("kind"), address.alias("address"),
-                         F.when(n == 7, value).alias("value_wei"))
+    p = fx.parse_lines(lines, {"transfer_to": lambda f: fx.field(f, 2),
+                               "named": lambda f: fx.field(f, 0),
+                               "value": lambda f: fx.as_wei(fx.field(f, 3))})
+    n = F.col("n_fields")
+    kind = F.when((n == 7) & F.col("value").isNotNull(), F.lit("transfer")).when(n == 5, F.lit("contract"))
+    address = F.when(n == 7, F.col("transfer_to")).otherwise(F.col("named"))
+    return (p.select(kind.alias("kind"), address.alias("address"),
+                     F.when(n == 7, F.col("value")).alias("value_wei"))
             .where(F.col("kind").isNotNull()))
 
 
