@@ -96,3 +96,34 @@ def test_stream_sink_compaction_keeps_the_state(spark, scratch, landing):
     got = run.sink.latest(jobs.DAILY_ACTIVITY_SCHEMA, ["day"]).select("day", "tx_count")
     expected = activity.daily_activity(LedgerTables(spark, data_dir("sf0.01")).tx_lines()).select("day", "tx_count")
     assert same(got, expected)
+
+
+def test_scam_alerts_exactly_once_across_restart(spark, scratch, landing):
+    from ledgerlens.operators import scams
+    folder, table = landing
+    registry = os.path.join(data_dir("sf0.01"), "scam_registry.parquet")
+    pq.write_table(pq.read_table(registry), os.path.join(folder, "scam_registry.parquet"))
+    arrive(folder, table, 0, 2)
+    out = os.path.join(scratch, "alerts")
+    jobs.stream_scam_alerts(spark, folder, out_dir=out)
+    jobs.stream_scam_alerts(spark, folder, out_dir=out)
+    arrive(folder, table, 1, 2)
+    alerts = jobs.stream_scam_alerts(spark, folder, out_dir=out)
+    t = LedgerTables(spark, data_dir("sf0.01"))
+    transfers = scams.scam_rule_transfers(t.tx_lines()).join(
+        scams.listed_addresses(t.scam_registry()).withColumnRenamed("address", "recipient"), "recipient",
+        "left_semi")
+    assert alerts.count() == transfers.count()
+    assert alerts.where("size(scam_ids) = 0").count() == 0
+
+
+def test_uncommitted_batch_is_ignored_and_rewritten(spark, scratch):
+    from ledgerlens.sources.store import ChangelogTable
+    log = ChangelogTable(spark, os.path.join(scratch, "log"))
+    df = spark.createDataFrame([("a", 1)], "k string, v bigint")
+    # A batch folder left by a run stopped after writing and before committing.
+    df.selectExpr("k", "v", "CAST(0 AS BIGINT) AS batch_id") \
+        .write.parquet(os.path.join(scratch, "log", "batch-00000000000000000000-stopped"))
+    assert log.read_all(df.schema).count() == 0
+    assert log.append(df, 0)
+    assert log.read_all(df.schema).count() == 1
