@@ -32,26 +32,28 @@ def low_feature_rows(price_quotes: DataFrame) -> DataFrame:
     return fe.complete_rows(type_price_quotes(price_quotes))
 
 
-def _save_model(spark: SparkSession, model: LinearRegressionModel, name: str) -> str:
-    path = os.path.join(fresh_dir(spark, "price_models"), name)
+def _save_model(spark: SparkSession, model: LinearRegressionModel, name: str,
+                out_dir: str | None = None) -> str:
+    """Save a fitted model into a new folder (never over an existing one)."""
+    path = os.path.join(out_dir or fresh_dir(spark, "price_models"), name)
     model.write().save(path)
     return path
 
 
-def fit_high_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_high_feature_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Six-feature model to the cutoff; lists its coefficients and saves it."""
     t = LedgerTables(spark, data_dir)
     rows = high_feature_rows(t.price_quotes(), t.tx_lines())
     model = rg.fit(rows, fe.HIGH_FEATURES)
-    _save_model(spark, model, "high")
+    _save_model(spark, model, "high", out_dir)
     return rg.coefficients(model, fe.HIGH_FEATURES, spark)
 
 
-def fit_low_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_low_feature_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two-feature model on all quote days; lists its coefficients and saves it."""
     rows = low_feature_rows(LedgerTables(spark, data_dir).price_quotes())
     model = rg.fit(rows, fe.LOW_FEATURES)
-    _save_model(spark, model, "low")
+    _save_model(spark, model, "low", out_dir)
     return rg.coefficients(model, fe.LOW_FEATURES, spark)
 
 

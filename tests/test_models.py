@@ -83,3 +83,12 @@ def test_next_day_forecast_uses_only_known_values(spark):
     out = pricing.price_forecast_next_day(spark, data_dir("sf0.01"))
     rows = out.where(F.col("next_price").isNotNull()).collect()
     assert rows and all(math.isfinite(r["forecast"]) for r in rows)
+
+
+def test_saved_model_scores_like_the_fit(spark, scratch):
+    from pyspark.ml.regression import LinearRegressionModel
+    coef = {r["feature"]: r["coefficient"]
+            for r in pricing.fit_low_feature_model(spark, data_dir("sf0.001"), out_dir=f"{scratch}/m").collect()}
+    model = LinearRegressionModel.load(f"{scratch}/m/low")
+    assert model.intercept == pytest.approx(coef["intercept"], rel=1e-12)
+    assert list(model.coefficients.toArray()) == pytest.approx([coef["unix_ts"], coef["volume"]], rel=1e-12)
