@@ -127,3 +127,20 @@ def test_uncommitted_batch_is_ignored_and_rewritten(spark, scratch):
     assert log.read_all(df.schema).count() == 0
     assert log.append(df, 0)
     assert log.read_all(df.schema).count() == 1
+
+
+def test_continuous_run_picks_up_new_files(spark, scratch, landing):
+    folder, table = landing
+    arrive(folder, table, 0, 2)
+    run = jobs.StreamRun(spark, os.path.join(scratch, "live"))
+    query = run.start(jobs.daily_activity_stream(jobs.line_stream(spark, folder, "tx_lines*.parquet")),
+                      "update", every="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(folder, table, 1, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = run.sink.latest(jobs.DAILY_ACTIVITY_SCHEMA, ["day"]).select("day", "tx_count")
+    expected = activity.daily_activity(LedgerTables(spark, data_dir("sf0.01")).tx_lines()).select("day", "tx_count")
+    assert same(got, expected)
