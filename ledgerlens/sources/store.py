@@ -234,14 +234,17 @@ class ChangelogTable:
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
-    def newest_groups(self, schema, keys: list[str]) -> DataFrame:
+    def newest_groups(self, schema, keys: list[str], only: DataFrame | None = None) -> DataFrame:
         """All rows written by the newest batch of every key.
 
         For sinks where a batch rewrites every row of the keys it touches
-        (for example all sessions of a sender).
+        (for example all sessions of a sender).  ``only`` (a frame of keys)
+        restricts the result to those keys before anything is shuffled.
         """
         from pyspark.sql import functions as F
         rows = self.read_all(schema)
+        if only is not None:
+            rows = rows.join(only.select(*keys).distinct(), list(keys), "left_semi")
         newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
         return (rows.join(newest, list(keys)).where(F.col("batch_id") == F.col("_newest"))
                 .select(*[f.name for f in schema.fields]))
