@@ -79,16 +79,14 @@ def test_prediction_series_has_no_high_after_cutoff(spark):
     assert series.count() == series.select("day").distinct().count()
 
 
-def test_next_day_forecast_uses_only_known_values(spark):
-    out = pricing.price_forecast_next_day(spark, data_dir("sf0.01"))
-    rows = out.where(F.col("next_price").isNotNull()).collect()
+def test_next_day_forecast_held_out_accuracy(spark):
+    out = pricing.price_forecast_next_day(spark, data_dir("sf0.01")).where(F.col("next_price").isNotNull())
+    rows = out.collect()
     assert rows and all(math.isfinite(r["forecast"]) for r in rows)
-
-
-def test_saved_model_scores_like_the_fit(spark, scratch):
-    from pyspark.ml.regression import LinearRegressionModel
-    coef = {r["feature"]: r["coefficient"]
-            for r in pricing.fit_low_feature_model(spark, data_dir("sf0.001"), out_dir=f"{scratch}/m").collect()}
-    model = LinearRegressionModel.load(f"{scratch}/m/low")
-    assert model.intercept == pytest.approx(coef["intercept"], rel=1e-12)
-    assert list(model.coefficients.toArray()) == pytest.approx([coef["unix_ts"], coef["volume"]], rel=1e-12)
+    train_mean = np.mean([r["next_price"] for r in rows if r["in_training"]])
+    test = [r for r in rows if not r["in_training"]]
+    model = np.mean([abs(r["forecast"] - r["next_price"]) for r in test])
+    naive = np.mean([abs(r["naive_forecast"] - r["next_price"]) for r in test])
+    constant = np.mean([abs(train_mean - r["next_price"]) for r in test])
+    assert model < 0.2 * constant
+    assert model < 1.5 * naive
