@@ -51,3 +51,23 @@ def test_mixed_scan_aggregates_in_one_shuffle(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_top_miners_is_a_top_k(spark):
+    from ledgerlens.operators import miners
+    df = miners.top_miners(LedgerTables(spark, data_dir("sf0.001")).block_lines())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_monthly_ranking_cuts_candidates_before_the_month_window(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(batch.monthly_top_contracts(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Window [") == 2
