@@ -52,3 +52,15 @@ def test_command_line_lists_every_job():
     for name in ("top_contracts_report", "monthly_overview", "ingest_transactions",
                  "stream_daily_activity", "address_pagerank", "price_model_report"):
         assert name in jobs
+
+
+def test_command_line_saves_a_result(spark, scratch):
+    import pytest as _pytest
+    from conftest import data_dir
+    from ledgerlens.__main__ import main
+    out = f"{scratch}/miners"
+    main(["top_miners_report", data_dir("sf0.001"), "--out", out, "--format", "csv"])
+    saved = spark.read.option("header", "true").csv(out)
+    assert saved.columns == ["rank", "miner", "total_size"] and saved.count() == 10
+    with _pytest.raises(Exception):
+        main(["top_miners_report", data_dir("sf0.001"), "--out", out])
