@@ -93,7 +93,9 @@ def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit both models and report five evaluations, saving two scored sets.
 
     The daily activity and gas tables are first saved as headed files and
-    read back as text, as the model's inputs are exchanged between jobs.  The
+    read back as text, as the model's inputs are exchanged between jobs; both
+    come from one scan of the lines (one row per day, cached while the two
+    files are written).  The
     two model row sets hold one row per quote day, so they are cached while
     both models are fitted, scored and evaluated; the five evaluation rows
     are returned as a small table.  ``quotes_csv`` reads the quotes from
@@ -101,9 +103,14 @@ def price_model_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     t = LedgerTables(spark, data_dir)
     root = out_dir or fresh_dir(spark, "price_model_report")
-    tx = t.tx_lines()
-    write_report(activity.daily_activity(tx), f"{root}/daily_activity")
-    write_report(activity.daily_gas(tx), f"{root}/daily_gas")
+    per_day = activity.activity_and_gas(t.tx_lines(), "day").persist()
+    try:
+        write_report(per_day.where(F.col("tx_count").isNotNull())
+                     .select("day", "tx_count", "mean_value_wei"), f"{root}/daily_activity")
+        write_report(per_day.where(F.col("gas_lines").isNotNull())
+                     .select("day", "mean_gas", "mean_gas_price_wei"), f"{root}/daily_gas")
+    finally:
+        per_day.unpersist()
     daily = _typed_daily(read_daily_csv(spark, VersionedTable(spark, f"{root}/daily_activity").current_path()),
                          {"day": "date", "tx_count": "bigint", "mean_value_wei": "double"})
     gas = _typed_daily(read_daily_csv(spark, VersionedTable(spark, f"{root}/daily_gas").current_path()),
