@@ -114,6 +114,36 @@ def activity_and_gas(tx_lines: DataFrame, period: str = "day") -> DataFrame:
         (F.col("_price").cast("double") / gas_n).alias("mean_gas_price_wei"))
 
 
+def daily_active_addresses(tx_lines: DataFrame) -> DataFrame:
+    """Per UTC day: transfers and exact distinct senders, recipients and addresses.
+
+    Transfers: exactly 7 fields with integer value and timestamp.  Addresses are
+    compared as written; the empty recipient of contract creations is not an
+    address.  Each line is offered once per side (plus once to count it), the
+    (day, address) pairs are de-duplicated by one shuffle, and a second small
+    aggregation counts them per day: one scan, and no task ever holds a day's
+    set of addresses.
+    """
+    t = rules.transfers(tx_lines, positive=False, timed=True)
+    none = F.lit(None).cast("string")
+    sides = F.array(F.struct(F.lit("t").alias("side"), none.alias("address")),
+                    F.struct(F.lit("s").alias("side"), F.col("sender").alias("address")),
+                    F.struct(F.lit("r").alias("side"), F.col("recipient").alias("address")))
+    ends = t.select("day", F.inline(sides)).where((F.col("side") == "t") | (F.col("address") != ""))
+    per_key = ends.groupBy("day", "address").agg(
+        F.count_if(F.col("side") == "t").alias("_transfers"),
+        F.max((F.col("side") == "s").cast("int")).alias("_sends"),
+        F.max((F.col("side") == "r").cast("int")).alias("_receives"))
+    return per_key.groupBy("day").agg(
+        F.sum("_transfers").cast("bigint").alias("transfers"),
+        F.sum(F.when(F.col("address").isNotNull(), F.col("_sends"))).alias("_s"),
+        F.sum(F.when(F.col("address").isNotNull(), F.col("_receives"))).alias("_r"),
+        F.count("address").alias("addresses")
+    ).select("day", "transfers", F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("senders"),
+             F.coalesce(F.col("_r"), F.lit(0)).cast("bigint").alias("recipients"),
+             F.col("addresses").cast("bigint").alias("addresses"))
+
+
 DAILY_ACTIVITY_SQL = f"""WITH {R.ACTIVITY_ROWS}
 SELECT day, count(*) AS tx_count, {R.mean('sum(value_wei)', 'count(*)')} AS mean_value_wei
 FROM activity GROUP BY day"""
@@ -132,3 +162,16 @@ MONTHLY_GAS_SQL = f"""WITH {R.GAS_ROWS}
 SELECT {R.month('day')} AS month, CAST(sum(CAST(gas AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS mean_gas,
        CAST(sum(CAST(gas_price_wei AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS mean_gas_price_wei
 FROM gas_rows GROUP BY 1"""
+
+DAILY_ACTIVE_ADDRESSES_SQL = f"""WITH {R.TX_PARSED},
+t AS (SELECT {R.day('epoch')} AS day, from_address, to_address FROM tx_parsed WHERE {R.TIMED_TRANSFER}),
+ends AS (SELECT day, from_address AS address FROM t WHERE from_address <> ''
+         UNION ALL SELECT day, to_address FROM t WHERE to_address <> '')
+SELECT t.day, t.transfers, coalesce(s.senders, 0) AS senders, coalesce(r.recipients, 0) AS recipients,
+       coalesce(a.addresses, 0) AS addresses
+FROM (SELECT day, count(*) AS transfers FROM t GROUP BY day) t
+LEFT JOIN (SELECT day, count(DISTINCT from_address) AS senders FROM t WHERE from_address <> '' GROUP BY day) s
+  ON t.day = s.day
+LEFT JOIN (SELECT day, count(DISTINCT to_address) AS recipients FROM t WHERE to_address <> '' GROUP BY day) r
+  ON t.day = r.day
+LEFT JOIN (SELECT day, count(DISTINCT address) AS addresses FROM ends GROUP BY day) a ON t.day = a.day"""

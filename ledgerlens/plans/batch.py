@@ -287,3 +287,8 @@ def contract_creation_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_miner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: share of mined size taken by the largest 1, 5 and 25 miners."""
     return miners.daily_miner_concentration(_tables(spark, data_dir).block_lines())
+
+
+def daily_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: transfers and exact distinct senders, recipients and addresses."""
+    return activity.daily_active_addresses(_tables(spark, data_dir).tx_lines())
