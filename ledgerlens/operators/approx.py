@@ -78,11 +78,12 @@ SAMPLE_SEED = 42
 def sample_lines(lines: DataFrame, fraction: float, seed: int = SAMPLE_SEED) -> DataFrame:
     """Keep each line occurrence independently with probability ``fraction``.
 
-    The draw is a hash of the seed and the line's file and row position, so
-    it repeats exactly for a fixed seed whatever the partitioning, and two
-    copies of the same text are drawn independently.
+    The draw is a hash of the seed and the line's file path and row position,
+    so it repeats exactly for a fixed seed whatever the partitioning, and two
+    copies of the same text, or same-named files in different folders, are
+    drawn independently.
     """
-    position = lines.select("raw_line", F.col("_metadata.file_name").alias("_file"),
+    position = lines.select("raw_line", F.col("_metadata.file_path").alias("_file"),
                             F.col("_metadata.row_index").alias("_row"))
     h = F.xxhash64(F.lit(seed), F.col("_file"), F.col("_row"))
     uniform = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
