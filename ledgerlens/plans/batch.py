@@ -292,3 +292,8 @@ def daily_miner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: transfers and exact distinct senders, recipients and addresses."""
     return activity.daily_active_addresses(_tables(spark, data_dir).tx_lines())
+
+
+def block_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many block lines each block rule keeps and drops."""
+    return miners.block_line_quality(_tables(spark, data_dir).block_lines())
