@@ -43,33 +43,48 @@ def undirected_edges(tx_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, nodes
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected group.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label.  Labels only shrink and stay inside the group, so at the fixed
-    point every group carries its minimum.  Returns (node, component).
+    Each round every node points to its smallest smaller neighbour, pointers
+    are followed to their roots, and the edges are rewritten between roots.
+    Groups merge by a constant factor a round, so the edge table shrinks
+    quickly and the loop runs until no edge is left, whatever the shape of the
+    graph.  The smallest node of a group never points away, hence it remains.
+    ``edges`` has columns a and b, ``nodes`` has node.  Returns (node, component).
     """
-    both = _checkpoint(edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))))
-    labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "lv"), "v") \
-            .select(F.col("u").alias("node"), F.col("lv").alias("label"), F.lit(None).alias("old"))
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        hooked = own.unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"), F.min("old").alias("old"))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-            "old")
-        jumped = _checkpoint(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("node"), F.col("label").alias("component"))
+    labels = nodes.select("node", F.col("node").alias("component"))
+    links = _checkpoint(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        roots = _follow_pointers(both.groupBy("a").agg(F.min("b").alias("root"))
+                                 .where(F.col("root") < F.col("a")).withColumnRenamed("a", "moved"))
+        for end in ("a", "b"):
+            links = _move(links, end, roots)
+        links = _checkpoint(links.where(F.col("a") != F.col("b")).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        labels = _checkpoint(_move(labels, "component", roots))
+    return labels
+
+
+def _move(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace a column's moved nodes by their roots."""
+    joined = df.join(roots.select(F.col("moved").alias(column), "root"), column, "left")
+    return joined.select(*[F.coalesce("root", c).alias(c) if c == column else c for c in df.columns])
+
+
+def _follow_pointers(pointers: DataFrame) -> DataFrame:
+    """(moved, root) with every chain of pointers replaced by its end.
+
+    Pointers lead to ever smaller nodes, so chains end; each pass halves them.
+    """
+    while True:
+        pointers = _checkpoint(pointers)
+        onward = pointers.select(F.col("moved").alias("root"), F.col("root").alias("next"))
+        step = pointers.join(onward, "root", "left")
+        if step.where(F.col("next").isNotNull()).isEmpty():
+            return pointers
+        pointers = step.select("moved", F.coalesce("next", "root").alias("root"))
 
 
 def transfer_graph_components(tx_lines: DataFrame) -> DataFrame:
