@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.textbytes import Block, character_grams, mix, text_blocks
+from ledgerlens.llm.textbytes import Block, character_grams, text_blocks
 
 GRAM_SIZES = (3, 4)
 UNDETERMINED = "und"
@@ -39,19 +39,16 @@ class LanguageFilters(NamedTuple):
     false_rates: np.ndarray
 
 
-def _grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of the n-grams that contain a letter."""
-    block = Block(_GAPS[block.data], block.bounds)
-    pairs = list(character_grams(block, GRAM_SIZES))
-    return (np.concatenate([r for r, _ in pairs] or [np.zeros(0, np.int64)]),
-            np.concatenate([g for _, g in pairs] or [np.zeros(0, np.uint64)]))
+def _grams(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text, hash) of all n-grams of each size, with everything but letters read as gaps."""
+    return character_grams(Block(_GAPS[block.data], block.bounds), GRAM_SIZES)
 
 
 def _slots(grams: np.ndarray, probe: int) -> np.ndarray:
-    return (mix(grams + np.uint64(probe)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    return ((grams >> np.uint64(probe * _TABLE_BITS)) & np.uint64((1 << _TABLE_BITS) - 1)).view(np.int64)
 
 
-def fit_language_filters(docs: DataFrame, max_texts: int = 3_000, max_grams: int = 8_000) -> LanguageFilters:
+def fit_language_filters(docs: DataFrame, max_texts: int = 2_000, max_grams: int = 8_000) -> LanguageFilters:
     """Learn the filters from ``docs`` (text, lang); NULL languages are ignored.
 
     About ``max_texts`` texts of each language are used, chosen by the hash of
@@ -74,11 +71,12 @@ def fit_language_filters(docs: DataFrame, max_texts: int = 3_000, max_grams: int
         for batch in batches:
             lang, done = np.array([number[x] for x in batch.column("lang").to_pylist()], np.uint64), 0
             for block in text_blocks(pc.utf8_lower(batch.column("text"))):
-                rows, grams = _grams(block)
-                for bit in np.unique(lang[done:done + block.rows]).tolist():
-                    names, n = np.unique(grams[lang[done:done + block.rows][rows] == bit], return_counts=True)
-                    yield pa.record_batch({"bit": np.full(len(names), bit, np.int32),
-                                           "gram": names.view(np.int64), "n": n})
+                here = lang[done:done + block.rows]
+                for rows, grams in _grams(block):
+                    for bit in np.unique(here).tolist():
+                        names, n = np.unique(grams[here[rows] == bit], return_counts=True)
+                        yield pa.record_batch({"bit": np.full(len(names), bit, np.int32),
+                                               "gram": names.view(np.int64), "n": n})
                 done += block.rows
 
     frequent = (sample.mapInArrow(count, "bit int, gram long, n long")
@@ -110,16 +108,17 @@ def language(filters: LanguageFilters, text: Column | str) -> Column:
             chosen, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             for block in text_blocks(pc.utf8_lower(texts)):
-                rows, grams = _grams(block)
-                found = masks[_slots(grams, 0)]
-                for probe in range(1, _PROBES):
-                    found &= masks[_slots(grams, probe)]
-                total = np.maximum(np.bincount(rows, minlength=block.rows), 1)
-                shares = np.zeros((block.rows, max(len(languages), 1)))
-                for bit, false_rate in enumerate(false_rates):
-                    has = ((found >> np.uint64(bit)) & np.uint64(1)).astype(np.float64)
-                    hits = np.bincount(rows, weights=has, minlength=block.rows) / total
-                    shares[:, bit] = np.clip((hits - false_rate) / (1 - false_rate), 0, 1)
+                total, hits = np.zeros((block.rows, 1)), np.zeros((block.rows, max(len(languages), 1)))
+                for rows, grams in _grams(block):
+                    found = masks[_slots(grams, 0)]
+                    for probe in range(1, _PROBES):
+                        found &= masks[_slots(grams, probe)]
+                    bounds = np.searchsorted(rows, np.arange(block.rows + 1))
+                    total[:, 0] += np.diff(bounds)
+                    for bit in range(len(languages)):
+                        has = np.cumsum((found >> np.uint64(bit)) & np.uint64(1))
+                        hits[:, bit] += np.diff(np.concatenate([[0], has])[bounds])
+                shares = np.clip((hits / np.maximum(total, 1) - false_rates) / (1 - false_rates), 0, 1) if languages else hits
                 chosen.append(shares.argmax(axis=1))
                 scores.append(shares.max(axis=1))
             best, score = np.concatenate(chosen), np.concatenate(scores)

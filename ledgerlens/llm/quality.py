@@ -117,7 +117,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, tree
     rows = sample.select("label", "s.*").toPandas()
     if rows["label"].nunique() < 2:
         return QualityModel([], 0.0 if rows.empty else 20.0 if rows["label"].iloc[0] == 1 else -20.0)
-    stats = docs.sparkSession.createDataFrame(rows)
+    stats = docs.sparkSession.createDataFrame(rows).coalesce(1)  # a bounded sample of numbers: one small task
     vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(stats)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird",
                                     subsamplingRate=0.7).fit(vectors)
@@ -125,7 +125,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, tree
     member = stats.select("label", F.struct(*STATISTICS).alias("s")).select(
         "label", *[_holds(terms, F.col("s")).cast("double").alias(f"r{i}") for i, terms in enumerate(candidates)])
     features = VectorAssembler(inputCols=member.columns[1:], outputCol="features").transform(member)
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=100, standardization=False).fit(features)
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=50, standardization=False).fit(features)
     rules = [Rule(terms, float(w)) for terms, w in zip(candidates, lasso.coefficients.toArray()) if w != 0]
     return QualityModel(rules, float(lasso.intercept))
 

@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
+BLOCK_ROWS = 1 << 16
 # Odd 64-bit base of the polynomial hash, and its inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -45,7 +46,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Blo
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + BLOCK_ROWS, len(texts))
         yield Block(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.textbytes import Block, character_grams, text_blocks
 
 GRAM_SIZES = (4, 5)
-_FILTER_BITS = 22
+_GRAM_BITS = np.uint64(48)  # of an n-gram's hash; the rest of a sort key holds the text's place in its block
+_FILTER_BITS = np.uint64(20)
 _GAPS = np.arange(256, dtype=np.uint8)
 _GAPS[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
@@ -44,16 +45,13 @@ def _grams(texts: pa.Array):
     for block in text_blocks(pc.utf8_lower(texts)):
         pairs = list(character_grams(Block(_GAPS[block.data], block.bounds), GRAM_SIZES))
         rows = np.concatenate([r for r, _ in pairs] or [np.zeros(0, np.int64)])
-        grams = np.concatenate([g for _, g in pairs] or [np.zeros(0, np.uint64)])
+        grams = np.concatenate([g for _, g in pairs] or [np.zeros(0, np.uint64)]) >> (np.uint64(64) - _GRAM_BITS)
         yield block.rows, rows, grams
 
 
 def _distinct(rows: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((grams, rows))
-    rows, grams = rows[order], grams[order]
-    new = np.ones(len(rows), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (grams[1:] != grams[:-1])
-    return rows[new], grams[new]
+    keys = np.unique((rows.astype(np.uint64) << _GRAM_BITS) | grams.astype(np.uint64))
+    return (keys >> _GRAM_BITS).astype(np.int64), keys & ((np.uint64(1) << _GRAM_BITS) - np.uint64(1))
 
 
 class _Lookup:
@@ -61,18 +59,19 @@ class _Lookup:
 
     def __init__(self, grams: np.ndarray):
         self.grams = grams
-        self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.maybe[(grams >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
+        self.maybe = np.zeros(1 << int(_FILTER_BITS), dtype=bool)
+        self.maybe[grams >> (_GRAM_BITS - _FILTER_BITS)] = True
 
     def hits(self, rows: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct (text, position of the n-gram in the model)."""
         if len(self.grams) == 0:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        near = np.flatnonzero(self.maybe[(grams >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
+        near = np.flatnonzero(self.maybe[grams >> (_GRAM_BITS - _FILTER_BITS)])
         rows, grams = rows[near], grams[near]
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
         known = self.grams[at] == grams
-        return _distinct(rows[known], at[known])
+        rows, at = _distinct(rows[known], at[known])
+        return rows, at.astype(np.int64)
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -89,7 +88,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
-                 max_features: int = 20_000, min_score: float = 4.0) -> ToxicityModel:
+                 max_features: int = 4_000, min_score: float = 5.0) -> ToxicityModel:
     """Fit on labelled texts; ``labels`` has columns doc_id and label (1: toxic).
 
     N-grams are kept when their document frequencies differ between the classes
@@ -103,12 +102,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
             label, done = batch.column("label").to_numpy(zero_copy_only=False), 0
             for n, rows, grams in _grams(batch.column("text")):
                 rows, grams = _distinct(rows, grams)
-                names, place = np.unique(grams, return_inverse=True)
-                toxic = np.bincount(place, weights=label[done:done + n][rows], minlength=len(names))
-                total = np.bincount(place, minlength=len(names))
+                toxic = label[done:done + n][rows] == 1
                 done += n
-                yield pa.record_batch({"gram": names.view(np.int64), "toxic": toxic.astype(np.int64),
-                                       "total": total.astype(np.int64)})
+                for kind, members in ((1, grams[toxic]), (0, grams[~toxic])):
+                    names, number = np.unique(members, return_counts=True)
+                    yield pa.record_batch({"gram": names.view(np.int64), "toxic": number * kind, "total": number})
 
     classes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic_docs, clean_docs = classes.get(1, 0), classes.get(0, 0)
@@ -148,7 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
 
 
 def _fit_logistic(at: list[np.ndarray], label: np.ndarray, ratios: np.ndarray,
-                  penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
+                  penalty: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:
     """L2-penalised logistic regression by accelerated gradient descent."""
     n = len(at)
     row = np.repeat(np.arange(n), [len(a) for a in at])
