@@ -15,6 +15,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,35 +27,82 @@ from ledgerlens.llm.rows import materialised
 from ledgerlens.operators.joins import broadcast_if_small
 
 END_OF_DOCUMENT = 1
-_MARK = "<|endoftext|>"
-_CACHED_WORDS = 400_000
+_END = "\n"  # stands for the end of a document among its words
+_CACHED_WORDS = 250_000
+# Characters that may follow a word's letters; those of special tokens are left out.
+_MARKS = ".,!?;:*%#&$)\"'"
+
+
+def _is_letters(word: str) -> bool:
+    """Whether the tokenizer, which lower-cases first, sees nothing but letters."""
+    return word.lower().isalpha()
 
 
 class _WordTokens:
-    """Token ids by word.  Words repeat a lot, and this tokenizer never joins across white space."""
+    """Token ids by word.  Words repeat a lot, and this tokenizer never joins across white space.
+
+    ``known`` numbers the words; word i has the ids ``ids[starts[i]:starts[i + 1]]``.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self.tokenizer.token_to_id(_MARK)
-        self.known: dict[str, np.ndarray] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words in one call, separated by a special token that splits the result."""
-        plain = [w for w in words if "<|" not in w]
-        ids = np.array(self.tokenizer.encode(_MARK.join([*plain, ""]), add_special_tokens=False).ids, np.int32)
-        ends = np.flatnonzero(ids == self.mark)
-        self.known.update(zip(plain, np.split(np.delete(ids, ends), ends - np.arange(len(ends)))))
-        for word in set(words).difference(plain):
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _add_each(self, words: list[str]) -> None:
+        """Encode words of any kind one by one."""
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self._add(words, np.fromiter(chain.from_iterable(lists), np.int32), np.cumsum([len(x) for x in lists], dtype=np.int64))
+
+    def _add_letters(self, words: list[str]) -> None:
+        """Encode runs of letters in one call: each ends with its only word-ending token."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            self._add(words, ids, ends)
+        else:
+            self._add_each(words)
+
+    def _laid_out(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered words end to end, and the bounds of each word."""
+        begins, sizes = self.starts[words], self.starts[words + 1] - self.starts[words]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(bounds[-1]) + np.repeat(begins - bounds[:-1], sizes)], bounds
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words; marks after letters are looked up apart, as the tokenizer parts them too."""
+        parts = {w: w.rstrip(_MARKS) for w in words if not _is_letters(w)}
+        marked = {w: letters for w, letters in parts.items() if _is_letters(letters)}
+        self._add_letters(list((words - parts.keys()).union(marked.values()).difference(self.known)))
+        tails = {w[len(letters):] for w, letters in marked.items()}
+        self._add_each(list(tails.union(parts.keys() - marked.keys()).difference(self.known)))
+        pairs = [self.known[p] for w, letters in marked.items() for p in (letters, w[len(letters):])]
+        ids, bounds = self._laid_out(np.array(pairs, np.int64))
+        self._add(list(marked), ids, bounds[2::2])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds) of the texts laid end to end, each closed by the end-of-document id."""
         if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        known = self.known
-        self.learn([w for w in set().union(*split) if w not in known])
-        return [np.concatenate([known[w] for w in row]) for row in split]
+            self.forget()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*split).difference(self.known))
+        if _END not in self.known:
+            self._add([_END], np.array([END_OF_DOCUMENT], np.int32), np.array([1]))
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable((*row, _END) for row in split)), np.int64)
+        ids, bounds = self._laid_out(words)
+        return ids, bounds[np.cumsum([0, *[len(row) + 1 for row in split]])]
 
 
 @lru_cache(maxsize=2)
@@ -67,12 +115,12 @@ def token_ids(text: Column | str, tokenizer_path: str) -> Column:
     """The ids of each whole text, ended by the end-of-document id; NULL reads as empty."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder, out = _word_tokens(tokenizer_path), []
-        values = texts.fill_null("").to_pylist()
-        for first in range(0, len(values), 200):
-            out += [np.append(row, np.int32(END_OF_DOCUMENT)) for row in encoder.encode(values[first:first + 200])]
-        bounds = np.cumsum([0, *map(len, out)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*out, np.zeros(0, np.int32)])))
+        encoder, parts, bounds = _word_tokens(tokenizer_path), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for first in range(0, len(texts), 200):
+            found, ends = encoder.encode(texts[first:first + 200].fill_null("").to_pylist())
+            parts.append(found)
+            bounds.append(bounds[-1][-1] + ends[1:])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(bounds).astype(np.int32)), pa.array(np.concatenate(parts)))
     return ids(text)
 
 
