@@ -26,7 +26,9 @@ NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)
 CANONICAL_ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
 
 WEI = "decimal(38,0)"
-# Epoch seconds that a Spark timestamp can hold (years 0001 to 9999).
+# A number whose digits before any exponent are all zero.
+ZERO_PATTERN = r"^[+-]?[0.]+(?:[eE]|$)"
+# Epoch seconds of the years 0001 to 9999, which every client can show as a date.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
@@ -81,9 +83,11 @@ def as_rounded_wei(text: Column) -> Column:
     """Any decimal or exponent number rounded half away from zero to whole Wei.
 
     NULL when the text is no number or the rounded value needs more than 38
-    digits.  NaN and infinities are not numbers here.
+    digits.  NaN and infinities are not numbers here.  Zero is zero with any
+    exponent, also where the cast would run out of digits (``0e38``).
     """
-    return _matched(text, NUMBER_PATTERN).try_cast(WEI)
+    number = _matched(text, NUMBER_PATTERN)
+    return F.coalesce(number.try_cast(WEI), F.when(number.rlike(ZERO_PATTERN), F.lit(0).cast(WEI)))
 
 
 def as_finite_double(text: Column) -> Column:
@@ -93,9 +97,8 @@ def as_finite_double(text: Column) -> Column:
 
 
 def as_finite_epoch(text: Column) -> Column:
-    """A finite number of epoch seconds inside the timestamp range, else NULL."""
-    seconds = _matched(text, NUMBER_PATTERN).try_cast("double")
-    return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)
+    """A finite number of epoch seconds, else NULL."""
+    return as_finite_double(text)
 
 
 def as_plain_double(text: Column) -> Column:
@@ -104,19 +107,28 @@ def as_plain_double(text: Column) -> Column:
 
 
 def as_epoch_seconds(text: Column) -> Column:
-    """An integer timestamp that a Spark timestamp can represent, else NULL."""
-    seconds = as_long(text)
+    """An integer timestamp of any year, else NULL."""
+    return as_long(text)
+
+
+def _in_calendar(seconds: Column) -> Column:
     return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)
 
 
 def epoch_to_time(seconds: Column) -> Column:
-    """Epoch seconds (whole or fractional) as a timestamp instant."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds (whole or fractional) as a timestamp instant.
+
+    NULL outside the years 1 to 9999: such a line counts, but has no time to show.
+    """
+    return F.timestamp_seconds(_in_calendar(seconds))
 
 
 def epoch_to_day(seconds: Column) -> Column:
-    """The UTC calendar date of epoch seconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
+    """The UTC calendar date of epoch seconds, independent of the session zone.
+
+    NULL outside the years 1 to 9999, so those lines form a day of their own.
+    """
+    return F.date_from_unix_date(F.floor(_in_calendar(seconds) / F.lit(86400)).try_cast("int"))
 
 
 def month_of(day: Column) -> Column:

@@ -25,7 +25,8 @@ def wei(x: str) -> str:
 
 
 def rounded_wei(x: str) -> str:
-    return f"TRY_CAST({matched(x, NUMBER)} AS DECIMAL(38,0))"
+    zero = f"CASE WHEN regexp_matches({matched(x, NUMBER)}, '^[+-]?[0.]+([eE]|$)') THEN 0 END"
+    return f"COALESCE(TRY_CAST({matched(x, NUMBER)} AS DECIMAL(38,0)), {zero})"
 
 
 def plain_double(x: str) -> str:
@@ -33,17 +34,21 @@ def plain_double(x: str) -> str:
 
 
 def epoch(x: str) -> str:
-    v = long_(x)
-    return f"CASE WHEN {v} BETWEEN {MIN_EPOCH} AND {MAX_EPOCH} THEN {v} END"
+    return long_(x)
 
 
 def finite_epoch(x: str) -> str:
     v = f"TRY_CAST({matched(x, NUMBER)} AS DOUBLE)"
-    return f"CASE WHEN isfinite({v}) AND {v} BETWEEN {MIN_EPOCH} AND {MAX_EPOCH} THEN {v} END"
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+def in_calendar(e: str) -> str:
+    """Epoch seconds of the years 1 to 9999, else NULL."""
+    return f"(CASE WHEN {e} BETWEEN {MIN_EPOCH} AND {MAX_EPOCH} THEN {e} END)"
 
 
 def day(e: str) -> str:
-    return f"(DATE '1970-01-01' + CAST(floor({e} / 86400) AS INTEGER))"
+    return f"(DATE '1970-01-01' + CAST(floor({in_calendar(e)} / 86400) AS INTEGER))"
 
 
 def month(d: str) -> str:
@@ -51,7 +56,7 @@ def month(d: str) -> str:
 
 
 def time(e: str) -> str:
-    return f"make_timestamp(CAST({e} AS BIGINT) * 1000000)"
+    return f"make_timestamp(CAST({in_calendar(e)} AS BIGINT) * 1000000)"
 
 
 def mean(total: str, count: str) -> str:

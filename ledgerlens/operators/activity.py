@@ -21,7 +21,7 @@ def exact_mean(total: Column, count: Column) -> Column:
 
 def _activity_by(rows: DataFrame, period: Column, name: str) -> DataFrame:
     grouped = rows.groupBy(period.alias(name)).agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum("value_wei").alias("total_value_wei"))
+        F.count(F.lit(1)).alias("tx_count"), F.try_sum("value_wei").alias("total_value_wei"))
     return grouped.select(name, "tx_count",
                           exact_mean(F.col("total_value_wei"), F.col("tx_count")).alias("mean_value_wei"),
                           "total_value_wei")
@@ -45,8 +45,8 @@ def monthly_activity(tx_lines: DataFrame) -> DataFrame:
 
 def _gas_by(rows: DataFrame, period: Column, name: str) -> DataFrame:
     grouped = rows.groupBy(period.alias(name)).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("gas").alias("_gas"),
-        F.sum("gas_price_wei").alias("_price"))
+        F.count(F.lit(1)).alias("_n"), F.try_sum("gas").alias("_gas"),
+        F.try_sum("gas_price_wei").alias("_price"))
     return grouped.select(
         name,
         (F.col("_gas").cast("double") / F.col("_n")).alias("mean_gas"),
@@ -100,9 +100,9 @@ def activity_and_gas(tx_lines: DataFrame, period: str = "day") -> DataFrame:
     is_a = F.col("rule") == "a"
     is_g = F.col("rule") == "g"
     grouped = rows.groupBy("period").agg(
-        F.count_if(is_a).alias("tx_count"), F.sum("value_wei").alias("total_value_wei"),
-        F.count_if(is_g).alias("gas_lines"), F.sum("gas").alias("_gas"),
-        F.sum("gas_price_wei").alias("_price"))
+        F.count_if(is_a).alias("tx_count"), F.try_sum("value_wei").alias("total_value_wei"),
+        F.count_if(is_g).alias("gas_lines"), F.try_sum("gas").alias("_gas"),
+        F.try_sum("gas_price_wei").alias("_price"))
     gas_n = F.nullif(F.col("gas_lines"), F.lit(0))
     return grouped.select(
         F.col("period").alias(period),
@@ -135,9 +135,9 @@ def daily_active_addresses(tx_lines: DataFrame) -> DataFrame:
         F.max((F.col("side") == "s").cast("int")).alias("_sends"),
         F.max((F.col("side") == "r").cast("int")).alias("_receives"))
     return per_key.groupBy("day").agg(
-        F.sum("_transfers").cast("bigint").alias("transfers"),
-        F.sum(F.when(F.col("address").isNotNull(), F.col("_sends"))).alias("_s"),
-        F.sum(F.when(F.col("address").isNotNull(), F.col("_receives"))).alias("_r"),
+        F.try_sum("_transfers").cast("bigint").alias("transfers"),
+        F.try_sum(F.when(F.col("address").isNotNull(), F.col("_sends"))).alias("_s"),
+        F.try_sum(F.when(F.col("address").isNotNull(), F.col("_receives"))).alias("_r"),
         F.count("address").alias("addresses")
     ).select("day", "transfers", F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("senders"),
              F.coalesce(F.col("_r"), F.lit(0)).cast("bigint").alias("recipients"),

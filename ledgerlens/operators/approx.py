@@ -7,6 +7,8 @@ that Spark builds per partition and combines after the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,11 @@ def approx_heavy_recipients(tx_lines: DataFrame, share: float = 0.01) -> DataFra
     heavy recipient and nothing below 90% of the threshold.
     """
     t = rules.transfers(tx_lines, positive=False, timed=True)
-    sketch = F.expr(f"approx_top_k(recipient, {HEAVY_CANDIDATES}, {HEAVY_ITEMS_TRACKED})")
+    # At most 1 / (0.9 * share) recipients can reach the reported level.
+    candidates = max(HEAVY_CANDIDATES, math.ceil(1.2 / share))
+    if candidates > HEAVY_ITEMS_TRACKED:
+        raise ValueError(f"share must be at least {1.2 / HEAVY_ITEMS_TRACKED:.5f}")
+    sketch = F.expr(f"approx_top_k(recipient, {candidates}, {HEAVY_ITEMS_TRACKED})")
     summary = t.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
     items = summary.select("n", F.explode("top").alias("item"))
     return (items.select(F.col("item.item").alias("recipient"),
@@ -95,7 +101,7 @@ def sampled_monthly_activity(tx_lines: DataFrame, fraction: float = 0.01,
     """Monthly count and mean value estimated from a random sample of lines."""
     kept = rules.activity_rows(sample_lines(tx_lines, fraction, seed))
     grouped = kept.groupBy(fx.month_of(F.col("day")).alias("month")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("value_wei").alias("_sum"))
+        F.count(F.lit(1)).alias("_n"), F.try_sum("value_wei").alias("_sum"))
     return grouped.select(
         "month", F.round(F.col("_n") / F.lit(fraction)).cast("bigint").alias("tx_count_estimate"),
         (F.col("_sum").cast("string").cast("double") / F.col("_n")).alias("mean_value_wei"))
@@ -111,7 +117,7 @@ def gas_price_outlier_days(tx_lines: DataFrame, ratio: float = 3.0) -> DataFrame
     rows = rules.gas_rows(tx_lines)
     daily = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),
-        (F.sum(F.col("gas_price_wei").cast(fx.WEI)).cast("double") / F.count(F.lit(1))).alias("mean_gas_price_wei"),
+        (F.try_sum(F.col("gas_price_wei").cast(fx.WEI)).cast("double") / F.count(F.lit(1))).alias("mean_gas_price_wei"),
         F.percentile_approx("gas_price_wei", 0.5, QUANTILE_ACCURACY).alias("median_gas_price_wei"),
         F.max("gas_price_wei").alias("max_gas_price_wei"))
     with_ratio = daily.withColumn(

@@ -48,7 +48,7 @@ def value_by_recipient(tx_lines: DataFrame) -> DataFrame:
     """
     t = rules.transfers(tx_lines, positive=True, timed=False)
     return t.groupBy(F.col("recipient")).agg(
-        F.sum("value_wei").alias("total_wei"),
+        F.try_sum("value_wei").alias("total_wei"),
         F.count(F.lit(1)).alias("transfer_count"))
 
 
@@ -61,7 +61,7 @@ def _receipts_from_mixed(mixed: DataFrame) -> DataFrame:
     """
     positive = (F.col("kind") == "transfer") & (F.col("value_wei") > 0)
     grouped = mixed.groupBy("address").agg(
-        F.sum(F.when(positive, F.col("value_wei"))).alias("total_wei"),
+        F.try_sum(F.when(positive, F.col("value_wei"))).alias("total_wei"),
         F.max((F.col("kind") == "contract").cast("int")).alias("_contract"))
     return (grouped.where((F.col("_contract") == 1) & F.col("total_wei").isNotNull())
             .select("address", "total_wei"))
@@ -96,7 +96,7 @@ def monthly_top_contracts(tx_lines: DataFrame, contract_lines: DataFrame, k: int
     t = rules.transfers(tx_lines, positive=True, timed=True)
     monthly = t.groupBy(fx.month_of(F.col("day")).alias("month"),
                         F.col("recipient").alias("address")).agg(
-        F.sum("value_wei").alias("total_wei"))
+        F.try_sum("value_wei").alias("total_wei"))
     contracts = scan_contracts(contract_lines).distinct()
     known = monthly.join(contracts, "address", "left_semi")
     ranked = top_k_per_group(known, ["month"], rank_order(), k, spread=["address"])
@@ -109,12 +109,12 @@ def contract_value_share(tx_lines: DataFrame, contract_lines: DataFrame, k: int
     The grand total is a scalar subquery, so no row is paired with every other.
     """
     receipts = contract_receipts(tx_lines, contract_lines)
-    grand = receipts.agg(F.sum("total_wei").cast("double")).scalar()
+    grand = receipts.agg(F.try_sum("total_wei").cast("double")).scalar()
     ranked = top_k(receipts, rank_order(), k)
     share = F.col("total_wei").cast("double") / grand
     running = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (ranked.withColumn("share", share)
-            .withColumn("cumulative_share", F.sum("share").over(running))
+            .withColumn("cumulative_share", F.try_sum("share").over(running))
             .select(F.col("rank").cast("int"), "address", "total_wei", "share", "cumulative_share"))
 
 

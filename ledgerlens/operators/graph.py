@@ -149,6 +149,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
             checked = ranks
             if change is None or change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds")
     ranks = _checkpoint(ranks)
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select(F.col("node").alias("address"), (F.col("rank") / total).alias("rank"))

@@ -70,7 +70,7 @@ def _listed_daily_receipts(tx_lines: DataFrame, registry: DataFrame, mark=None)
     t = scam_rule_transfers(tx_lines)
     kept = t.join(listed, t["recipient"] == listed["address"], "left_semi")
     return kept.groupBy("recipient", "day").agg(
-        F.sum("value_wei").alias("value_wei"), F.count(F.lit(1)).alias("transfer_rows"),
+        F.try_sum("value_wei").alias("value_wei"), F.count(F.lit(1)).alias("transfer_rows"),
         F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"))
 
 
@@ -91,7 +91,7 @@ def scam_matches(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _value_by(matches: DataFrame, *keys: Column | str) -> DataFrame:
-    return matches.groupBy(*keys).agg(F.sum("value_wei").alias("value_wei"))
+    return matches.groupBy(*keys).agg(F.try_sum("value_wei").alias("value_wei"))
 
 
 def monthly_scam_value(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -120,21 +120,21 @@ def scams_by_address(registry: DataFrame) -> DataFrame:
 def scam_totals(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """All-time value and matched transfer rows per category."""
     return scam_matches(tx_lines, registry).groupBy("category").agg(
-        F.sum("value_wei").alias("value_wei"),
-        F.sum("transfer_rows").cast("bigint").alias("transfer_rows"))
+        F.try_sum("value_wei").alias("value_wei"),
+        F.try_sum("transfer_rows").cast("bigint").alias("transfer_rows"))
 
 
 def scam_value_by_status(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """All-time value and matched rows per category and reported status."""
     return scam_matches(tx_lines, registry).groupBy("category", "status").agg(
-        F.sum("value_wei").alias("value_wei"),
-        F.sum("transfer_rows").cast("bigint").alias("transfer_rows"))
+        F.try_sum("value_wei").alias("value_wei"),
+        F.try_sum("transfer_rows").cast("bigint").alias("transfer_rows"))
 
 
 def scam_shares(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Each category's share of all scam value (NULL when the total is zero)."""
     totals = scam_totals(tx_lines, registry)
-    grand = totals.agg(F.sum("value_wei").cast("string").cast("double")).scalar()
+    grand = totals.agg(F.try_sum("value_wei").cast("string").cast("double")).scalar()
     share = F.try_divide(F.col("value_wei").cast("string").cast("double"), grand)
     return totals.select("category", "value_wei", share.alias("share"))
 
@@ -162,15 +162,15 @@ def scam_activity_span(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     return m.groupBy("scam_id", "category").agg(
         fx.epoch_to_time(F.min("first_epoch")).alias("first_seen"),
         fx.epoch_to_time(F.max("last_epoch")).alias("last_seen"),
-        F.sum("value_wei").alias("value_wei"),
-        F.sum("transfer_rows").cast("bigint").alias("transfer_rows"))
+        F.try_sum("value_wei").alias("value_wei"),
+        F.try_sum("transfer_rows").cast("bigint").alias("transfer_rows"))
 
 
 def top_scam_recipients(tx_lines: DataFrame, registry: DataFrame, k: int = 20) -> DataFrame:
     """The k listed addresses that received the most value (once per transfer)."""
     mark = broadcast_marker(listings(registry))
     received = _listed_daily_receipts(tx_lines, registry, mark).groupBy("recipient").agg(
-        F.sum("value_wei").alias("received_wei"))
+        F.try_sum("value_wei").alias("received_wei"))
     listed = mark(listed_addresses(registry))
     joined = received.join(listed, received["recipient"] == listed["address"]).select(
         "address", "received_wei", "scams")
@@ -193,7 +193,7 @@ def scam_pivot(long: DataFrame, period: str, categories=PIVOT_CATEGORIES,
 
     Periods matched only by other categories are rows of zeros.
     """
-    wide = long.groupBy(period).pivot("category", list(categories)).agg(F.sum("value_wei"))
+    wide = long.groupBy(period).pivot("category", list(categories)).agg(F.try_sum("value_wei"))
     return wide.select(period, *[F.coalesce(F.col(f"`{c}`"), F.lit(0).cast(fx.WEI)).alias(n)
                                  for c, n in zip(categories, names)])
 

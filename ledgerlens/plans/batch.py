@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.models import features
 from ledgerlens.operators import activity, contracts, insights, miners, scams, transactions
+from ledgerlens.session import job_dir
 from ledgerlens.sources.lines import LedgerTables
 from ledgerlens.sources.prices import type_price_quotes
+from ledgerlens.sources.store import VersionedTable
 
 
 def _tables(spark: SparkSession, data_dir: str) -> LedgerTables:
@@ -27,9 +29,14 @@ def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.scan_transactions(_tables(spark, data_dir).tx_lines())
 
 
-def rejected_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction lines the strict scan rejects, with the first failing check."""
-    return transactions.rejected_transaction_lines(_tables(spark, data_dir).tx_lines())
+def rejected_transaction_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transaction lines the strict scan rejects, with the first failing check.
+
+    They are written to a quarantine folder, replacing the previous run's, and read back.
+    """
+    quarantine = VersionedTable(spark, out_dir or job_dir(spark, "rejected_transaction_lines", data_dir))
+    quarantine.publish(transactions.rejected_transaction_lines(_tables(spark, data_dir).tx_lines()))
+    return quarantine.read()
 
 
 def transaction_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

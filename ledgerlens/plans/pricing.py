@@ -162,28 +162,33 @@ def next_day_rows(price_quotes: DataFrame, tx_lines: DataFrame) -> DataFrame:
             .withColumn("price_change", F.col("price") - F.col("prev_price")))
 
 
+TRAINING_SHARE = 0.7
 NEXT_DAY_FEATURES = ("price", "volume", "price_change", "tx_count", "mean_gas_price_wei")
 
 
 def price_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next day's close from what is known at the end of each day.
 
-    A linear model (same estimator as the price models) is fitted on training
-    days with ledger features and a known next close, then applied to every
-    day with complete features, including the last (whose next close is not
-    known yet).  ``naive_forecast`` (tomorrow = today) is the baseline to beat.
+    A linear model (same estimator as the price models) is fitted on the first
+    ``TRAINING_SHARE`` of the days with complete features and a known next close.
+    It forecasts only later days, up to the last one, whose next close is not
+    known yet.  ``naive_forecast`` (tomorrow = today) is the baseline to beat.
     """
     t = LedgerTables(spark, data_dir)
     rows = next_day_rows(t.price_quotes(), t.tx_lines())
     usable = rows.na.drop(subset=list(NEXT_DAY_FEATURES))
     labelled = usable.where(F.col("next_price").isNotNull()).withColumn("label_price", F.col("next_price"))
-    train = rg.assemble_features(labelled.where(fe.in_training()), NEXT_DAY_FEATURES).select(
+    last_training_day = labelled.agg(F.date_from_unix_date(
+        F.percentile_approx(F.unix_date("day"), TRAINING_SHARE))).first()[0]
+    # A day's label is the next day's close, so that day must lie in the past as well.
+    known = labelled.where(F.col("day") < F.lit(last_training_day))
+    train = rg.assemble_features(known, NEXT_DAY_FEATURES).select(
         "features", F.col("label_price").alias(rg.LABEL)).persist()
     try:
         model = rg.estimator().fit(train)
     finally:
         train.unpersist()
-    scored = rg.predict_prices(model, usable, NEXT_DAY_FEATURES)
+    scored = rg.predict_prices(model, usable.where(F.col("day") >= F.lit(last_training_day)), NEXT_DAY_FEATURES)
     return scored.select(
         "day", "price", "next_price", F.col("prediction").alias("forecast"),
-        F.col("price").alias("naive_forecast"), fe.in_training().alias("in_training"))
+        F.col("price").alias("naive_forecast"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -28,6 +29,8 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Iterative jobs write checkpoints; Spark removes those no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (days, recipients, seen lines) lives in RocksDB, off the heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -75,3 +78,10 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "ledgerlens", job, uuid.uuid4().hex)
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder that every run of ``job`` over ``data_dir`` shares, so a new run
+    replaces the result of the one before."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "ledgerlens", job, source)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.sources.store import VersionedTable
 
-CSV_OPTIONS = {"header": "true", "sep": ","}
+# Text is kept as written: no trimming, and NULL differs from an empty text.
+CSV_OPTIONS = {"header": "true", "sep": ",", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
 
 
 def write_report(df: DataFrame, root: str, header: bool = True, sep: str = ",") -> DataFrame:
@@ -16,7 +18,7 @@ def write_report(df: DataFrame, root: str, header: bool = True, sep: str = ",")
     in one commit, so readers never see a mix of two runs.  Returns the report
     read back with the result's schema.
     """
-    options = {"header": str(header).lower(), "sep": sep}
+    options = CSV_OPTIONS | {"header": str(header).lower(), "sep": sep}
     table = VersionedTable(df.sparkSession, root)
     table.publish(df, fmt="csv", options=options)
     return table.read(schema=df.schema)

@@ -10,6 +10,7 @@ from ledgerlens.models import features as fe
 from ledgerlens.models import regression as rg
 from ledgerlens.plans import pricing
 from ledgerlens.sources.lines import LedgerTables
+from ledgerlens.sources.prices import type_price_quotes
 from pyspark.sql import functions as F
 
 
@@ -83,10 +84,12 @@ def test_next_day_forecast_held_out_accuracy(spark):
     out = pricing.price_forecast_next_day(spark, data_dir("sf0.01")).where(F.col("next_price").isNotNull())
     rows = out.collect()
     assert rows and all(math.isfinite(r["forecast"]) for r in rows)
-    train_mean = np.mean([r["next_price"] for r in rows if r["in_training"]])
-    test = [r for r in rows if not r["in_training"]]
-    model = np.mean([abs(r["forecast"] - r["next_price"]) for r in test])
-    naive = np.mean([abs(r["naive_forecast"] - r["next_price"]) for r in test])
-    constant = np.mean([abs(train_mean - r["next_price"]) for r in test])
+    # Every forecast day lies after the days that the model has learnt from.
+    first = min(r["day"] for r in rows)
+    quotes = type_price_quotes(LedgerTables(spark, data_dir("sf0.01")).price_quotes())
+    train_mean = quotes.where(F.col("day") < F.lit(first)).agg(F.avg("price")).first()[0]
+    model = np.mean([abs(r["forecast"] - r["next_price"]) for r in rows])
+    naive = np.mean([abs(r["naive_forecast"] - r["next_price"]) for r in rows])
+    constant = np.mean([abs(train_mean - r["next_price"]) for r in rows])
     assert model < 0.2 * constant
     assert model < 1.5 * naive
