@@ -28,7 +28,7 @@ from ledgerlens.operators.joins import broadcast_if_small
 
 END_OF_DOCUMENT = 1
 _END = "\n"  # stands for the end of a document among its words
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 500_000
 # Characters that may follow a word's letters; those of special tokens are left out.
 _MARKS = ".,!?;:*%#&$)\"'"
 

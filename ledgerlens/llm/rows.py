@@ -25,7 +25,8 @@ def materialised(df: DataFrame) -> DataFrame:
 
 
 def _match(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    named = named.select(F.col("doc_id").alias("_named_id"), F.col("text_key").alias("_named_text")).distinct()
+    named = materialised(
+        named.select(F.col("doc_id").alias("_named_id"), F.col("text_key").alias("_named_text")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("_named_id")) & (text_key() == F.col("_named_text"))
     return docs.join(broadcast_if_small(named), same, how)
 

@@ -139,7 +139,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 160) -> DataFrame
     Adds ``removed_spans``, the byte ranges cut from the original text (empty for
     most).  A text that repeats elsewhere as a whole becomes empty; NULL stays NULL.
     """
-    spans = broadcast_if_small(repeated_spans(docs, min_bytes).select(
+    spans = broadcast_if_small(materialised(repeated_spans(docs, min_bytes)).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("removed_spans")), 500_000)
     joined = docs.drop("removed_spans").join(
         spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left").drop("_id", "_key")
