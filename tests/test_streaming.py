@@ -89,7 +89,7 @@ def test_stream_sink_compaction_keeps_the_state(spark, scratch, landing):
     for part in range(3):
         arrive(folder, table, part, 3)
     run = jobs.StreamRun(spark, os.path.join(scratch, "job"), compact_after=1)
-    run.run_available(jobs.daily_activity_stream(jobs.line_stream(spark, folder, "tx_lines*.parquet")), "update")
+    run.run_available(jobs.daily_activity_stream(jobs.line_stream(spark, folder, "tx_lines*.parquet", 1)), "update")
     assert run.sink.pending_batches() == 3
     run.settle(jobs.DAILY_ACTIVITY_SCHEMA, ["day"])
     assert run.sink.pending_batches() == 0
