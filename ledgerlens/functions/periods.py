@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.fields import epoch_to_day, month_of
+from ledgerlens.functions.fields import epoch_to_day, epoch_to_time, month_of
 
 # The four label styles of the reports: day, month, short day, short month.
 LABEL_FORMATS = {"day": "dd/MM/yyyy", "month": "MM/yyyy", "short_day": "dd/MMM/yy",
@@ -20,7 +20,7 @@ def local_day(epoch: Column, tz: str = "UTC") -> Column:
     """The calendar date of epoch seconds in time zone ``tz``."""
     if tz == "UTC":
         return epoch_to_day(epoch)
-    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(epoch), tz))
+    return F.to_date(F.from_utc_timestamp(epoch_to_time(epoch), tz))
 
 
 def period_labels(df: DataFrame, epoch: str = "epoch", tz: str = "UTC") -> DataFrame:

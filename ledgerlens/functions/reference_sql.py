@@ -64,9 +64,10 @@ def mean(total: str, count: str) -> str:
     return f"CAST(CAST({total} AS VARCHAR) AS DOUBLE) / {count}"
 
 
-# Every transaction line with its field count and every field parsed.
-TX_PARSED = f"""
-tx_split AS (SELECT raw_line, string_split(raw_line, ',') AS f FROM tx_lines),
+def tx_parsed(source: str) -> str:
+    """Every transaction line of ``source`` with its field count and every field parsed."""
+    return f"""
+tx_split AS (SELECT raw_line, string_split(raw_line, ',') AS f FROM {source}),
 tx_parsed AS (
   SELECT raw_line, len(f) AS n_fields,
          {long_('f[1]')} AS block_number, f[2] AS from_address, f[3] AS to_address,
@@ -75,6 +76,9 @@ tx_parsed AS (
          {epoch('f[7]')} AS epoch, {finite_epoch('f[7]')} AS epoch_number
   FROM tx_split)"""
 
+
+TX_PARSED = tx_parsed("tx_lines")
+
 STRICT = ("n_fields = 7 AND block_number IS NOT NULL AND value_wei IS NOT NULL AND gas IS NOT NULL"
           " AND gas_price_wei IS NOT NULL AND epoch IS NOT NULL")
 ACTIVITY = "n_fields = 7 AND value_rounded_wei IS NOT NULL AND epoch_number IS NOT NULL"

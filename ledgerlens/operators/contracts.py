@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import fields as fx
 from ledgerlens.functions import reference_sql as R
 from ledgerlens.functions import rules
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ranking import top_k, top_k_per_group
 
 
@@ -186,3 +187,40 @@ LABELLED_TOP_CONTRACTS_SQL = f"""WITH {MIXED_RANKED}
 SELECT CAST(r.rank AS INTEGER) AS rank, r.address, r.total_wei, l.contract_name, l.contract_kind
 FROM ranked r LEFT JOIN contract_labels l ON r.address = l.address
 WHERE r.rank <= 10"""
+
+
+def contract_gas_trend(tx_lines: DataFrame, contract_lines: DataFrame, k: int = 10) -> DataFrame:
+    """Monthly transactions, mean gas and share of gas by kind of recipient.
+
+    Kinds: ``top`` for the k contracts that received the most value of all, other
+    ``contract``s, ``creation`` for no recipient, and ``other`` addresses.  Gas is
+    summed per recipient before recipients are looked up.
+    """
+    p = rules.parse_transaction_lines(tx_lines, (*rules.RULE_COLUMNS["gas"], "to_address"))
+    per_recipient = p.where(rules.rule_predicate(p, "gas")).groupBy(
+        fx.month_of(fx.epoch_to_day(F.col("epoch"))).alias("month"), F.col("to_address").alias("address")).agg(
+        F.count(F.lit(1)).alias("n"), F.try_sum(F.col("gas").cast(fx.WEI)).alias("gas"))
+    known = broadcast_if_small(scan_contracts(contract_lines).distinct().withColumn("known", F.lit(True)))
+    top = top_contracts(tx_lines.select("raw_line").unionByName(contract_lines), k).select("address", F.lit(True).alias("top"))
+    group = (F.when(F.col("top"), "top").when(F.col("known"), "contract")
+             .when(F.col("address") == "", "creation").otherwise("other"))
+    groups = per_recipient.join(known, "address", "left").join(F.broadcast(top), "address", "left").groupBy(
+        "month", group.alias("recipient_group")).agg(F.sum("n").alias("tx_count"), F.try_sum("gas").alias("gas"))
+    month_gas = F.try_sum("gas").over(Window.partitionBy("month")).cast("double")
+    total = F.col("gas").cast("double")
+    return groups.select("month", "recipient_group", "tx_count", (total / F.col("tx_count")).alias("mean_gas"),
+                         F.try_divide(total, month_gas).alias("gas_share"))
+
+
+CONTRACT_GAS_TREND_SQL = f"""WITH {R.RECIPIENT_TOTALS}, {R.CONTRACT_ADDRESSES},
+top AS (SELECT recipient FROM recipient_totals WHERE recipient IN (SELECT address FROM contract_addresses)
+        ORDER BY total_wei DESC, recipient LIMIT 10),
+lines AS (SELECT {R.month(R.day('epoch'))} AS month, CAST(gas AS DECIMAL(38,0)) AS gas,
+                 CASE WHEN to_address IN (SELECT recipient FROM top) THEN 'top'
+                      WHEN to_address IN (SELECT address FROM contract_addresses) THEN 'contract'
+                      WHEN to_address = '' THEN 'creation' ELSE 'other' END AS recipient_group
+          FROM tx_parsed WHERE {R.GAS}),
+months AS (SELECT month, sum(gas) AS month_gas FROM lines GROUP BY month)
+SELECT month, recipient_group, count(*) AS tx_count, CAST(sum(gas) AS DOUBLE) / count(*) AS mean_gas,
+       CAST(sum(gas) AS DOUBLE) / nullif(CAST(any_value(month_gas) AS DOUBLE), 0) AS gas_share
+FROM lines JOIN months USING (month) GROUP BY month, recipient_group"""

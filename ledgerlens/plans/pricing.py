@@ -83,6 +83,18 @@ def prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "price", "low_prediction", "high_prediction")
 
 
+def forecast_after_cutoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prices after the cutoff, forecast by a two-feature model of the days up to it.
+
+    The model is saved, and only the loaded copy scores.  A negative forecast becomes 0.
+    """
+    rows = low_feature_rows(LedgerTables(spark, data_dir).price_quotes())
+    fitted = rg.estimator().fit(rg.assemble_features(fe.until(rows), fe.LOW_FEATURES))
+    model = LinearRegressionModel.load(_save_model(spark, fitted, "until_cutoff", out_dir))
+    later = rows.where(F.col("day") > F.lit(fe.FEATURE_CUTOFF))
+    return rg.predict_prices(model, later, fe.LOW_FEATURES, floor=0.0).select("day", "volume", "price", "prediction")
+
+
 def _typed_daily(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast cells of a headed daily file; bad cells become NULL."""
     return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in types.items()])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import use_utc
 
-LINE_TABLES = ("tx_lines", "block_lines", "contract_lines")
-TABLES = LINE_TABLES + ("scam_registry", "price_quotes", "contract_labels")
+LINE_TABLES = ("tx_lines", "block_lines", "contract_lines", "internal_lines")
+TABLES = LINE_TABLES + ("scam_registry", "price_quotes", "market_quotes", "contract_labels")
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -18,6 +18,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     Parquet inputs must carry a ``raw_line`` string column; anything else is
     read as text, one row per line, with the layout fixed rather than inferred.
+    Only a line feed ends a line; a carriage return belongs to its last field.
     """
     paths = [path] if isinstance(path, str) else list(path)
     parquet = [p for p in paths if p.rstrip("/").endswith(".parquet")]
@@ -26,7 +27,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     if parquet:
         frames.append(spark.read.schema("raw_line string").parquet(*parquet))
     if text:
-        frames.append(spark.read.text(text).select(F.col("value").alias("raw_line")))
+        frames.append(spark.read.text(text, lineSep="\n").select(F.col("value").alias("raw_line")))
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other)
@@ -40,7 +41,7 @@ def scan_transactions(spark: SparkSession, path: str | list[str], profile: str =
 
 
 class LedgerTables:
-    """The six ledger tables stored as ``<name>.parquet`` in one folder."""
+    """The ledger tables stored as ``<name>.parquet`` in one folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         use_utc(spark)
@@ -64,6 +65,14 @@ class LedgerTables:
     def contract_lines(self) -> DataFrame:
         return self.read("contract_lines")
 
+    def all_transfer_lines(self) -> DataFrame:
+        """Transaction lines together with internal transfers, which have the same form."""
+        return self.tx_lines().unionByName(self.read("internal_lines"))
+
+    def market_quotes(self) -> DataFrame:
+        return self.spark.read.schema("source string, day date, currency string, close double").parquet(
+            self.path("market_quotes"))
+
     def scam_registry(self) -> DataFrame:
         from ledgerlens.sources.registry import read_registry_table
         return read_registry_table(self.spark, self.path("scam_registry"))
@@ -76,3 +85,25 @@ class LedgerTables:
         return self.spark.read.schema(
             "address string, contract_name string, contract_kind string"
         ).parquet(self.path("contract_labels"))
+
+
+class LedgerFiles:
+    """Exported text folders and a JSON registry, read like the tables of ``LedgerTables``."""
+
+    def __init__(self, spark: SparkSession, tx: str, blocks: str, contracts: str, registry: str):
+        use_utc(spark)
+        self.spark = spark
+        self.tx, self.blocks, self.contracts, self.registry = tx, blocks, contracts, registry
+
+    def tx_lines(self) -> DataFrame:
+        return read_lines(self.spark, self.tx)
+
+    def block_lines(self) -> DataFrame:
+        return read_lines(self.spark, self.blocks)
+
+    def contract_lines(self) -> DataFrame:
+        return read_lines(self.spark, self.contracts)
+
+    def scam_registry(self) -> DataFrame:
+        from ledgerlens.sources.registry import read_registry_json
+        return read_registry_json(self.spark, self.registry)

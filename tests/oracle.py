@@ -6,7 +6,8 @@ import os
 
 import duckdb
 
-TABLES = ("tx_lines", "block_lines", "contract_lines", "scam_registry", "price_quotes", "contract_labels")
+TABLES = ("tx_lines", "internal_lines", "block_lines", "contract_lines", "scam_registry", "price_quotes",
+          "market_quotes", "contract_labels")
 
 
 def duck(folder: str):
