@@ -40,6 +40,12 @@ def _save_model(spark: SparkSession, model: LinearRegressionModel, name: str,
     return path
 
 
+def _saved_and_loaded(spark: SparkSession, model: LinearRegressionModel, name: str,
+                      out_dir: str | None = None) -> LinearRegressionModel:
+    """The saved copy of a model: what a later run would score with."""
+    return LinearRegressionModel.load(_save_model(spark, model, name, out_dir))
+
+
 def fit_high_feature_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Six-feature model to the cutoff; lists its coefficients and saves it."""
     t = LedgerTables(spark, data_dir)
@@ -60,7 +66,7 @@ def fit_low_feature_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 def predict_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every complete quote row scored by the two-feature model, saved as CSV."""
     rows = low_feature_rows(LedgerTables(spark, data_dir).price_quotes())
-    model = rg.fit(rows, fe.LOW_FEATURES)
+    model = _saved_and_loaded(spark, rg.fit(rows, fe.LOW_FEATURES), "low")
     scored = rg.predict_prices(model, rows, fe.LOW_FEATURES).select(
         "day", "volume", "price", "prediction")
     return write_predictions(scored, out_dir or fresh_dir(spark, "predict_prices"))
@@ -71,8 +77,8 @@ def prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LedgerTables(spark, data_dir)
     low_rows = low_feature_rows(t.price_quotes())
     high_rows = high_feature_rows(t.price_quotes(), t.tx_lines())
-    low = rg.fit(low_rows, fe.LOW_FEATURES)
-    high = rg.fit(high_rows, fe.HIGH_FEATURES)
+    low = _saved_and_loaded(spark, rg.fit(low_rows, fe.LOW_FEATURES), "low")
+    high = _saved_and_loaded(spark, rg.fit(high_rows, fe.HIGH_FEATURES), "high")
     low_scored = (rg.predict_prices(low, low_rows, fe.LOW_FEATURES)
                   .select("day", "price", F.col("prediction").alias("low_prediction"))
                   .dropDuplicates(["day"]))
@@ -90,7 +96,7 @@ def forecast_after_cutoff(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     rows = low_feature_rows(LedgerTables(spark, data_dir).price_quotes())
     fitted = rg.estimator().fit(rg.assemble_features(fe.until(rows), fe.LOW_FEATURES))
-    model = LinearRegressionModel.load(_save_model(spark, fitted, "until_cutoff", out_dir))
+    model = _saved_and_loaded(spark, fitted, "until_cutoff", out_dir)
     later = rows.where(F.col("day") > F.lit(fe.FEATURE_CUTOFF))
     return rg.predict_prices(model, later, fe.LOW_FEATURES, floor=0.0).select("day", "volume", "price", "prediction")
 
