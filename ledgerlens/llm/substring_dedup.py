@@ -1,9 +1,11 @@
 """Removing passages that repeat across documents, by content-defined chunking.
 
-A gear rolling hash over the bytes decides where a text is cut, so equal
-passages are cut alike wherever they stand and whatever was inserted before
-them.  Chunks are compared by digest.  A run of repeated chunks of at least
-``min_bytes`` is removed from every document but the one with the smallest id.
+A gear rolling hash over the bytes decides where chunks begin, so equal passages
+are chunked alike wherever they stand, whatever was inserted before them and
+whether or not their words are spaced.  Chunks half as long as the shortest
+passage overlap or touch, and every passage of ``min_bytes`` holds a whole one.
+Chunks that an earlier document has are anchors: each match is followed in that
+document's text to its true ends, and removed if it is long enough.
 """
 
 from __future__ import annotations
@@ -16,16 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.rows import materialised, text_key
-from ledgerlens.llm.textbytes import SpanHashes, byte_table, mix, text_blocks
+from ledgerlens.llm.textbytes import SpanHashes, mix, rows_of, text_blocks
 from ledgerlens.operators.joins import broadcast_if_small
 
-# A cut lies at a word start where the hash of the last 32 bytes ends in zeros,
-# about every eighth word start; no chunk is shorter or longer than these bounds.
-MIN_CHUNK, MAX_CHUNK = 32, 512
 SPANS = "array<struct<start: int, end: int>>"
-_CUT_MASK = np.uint32(7)
+# Bytes that the rolling hash looks at; no chunk is shorter.
+GEAR_BYTES = 32
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-_SPACE = byte_table(space=b" \t\n\v\f\r")
+_SPACE = b" \t\n\v\f\r"
 
 
 def _gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -36,101 +36,165 @@ def _gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def _cuts(candidates: np.ndarray, characters: np.ndarray, begin: int, end: int) -> list[int]:
-    """Chunk bounds of the text at begin:end, from the sorted candidate positions."""
-    bounds = [begin]
-    for at in [*candidates.tolist(), end]:
-        while at - bounds[-1] > MAX_CHUNK:
-            furthest = bounds[-1] + MAX_CHUNK
-            while not characters[furthest]:
-                furthest -= 1
-            bounds.append(furthest)
-        if at - bounds[-1] >= MIN_CHUNK:
-            bounds.append(at)
-    if bounds[-1] != end:
-        bounds.append(end)
-    return bounds
+def _chunk_starts(data: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Where chunks of ``size`` bytes begin: at the smallest hash of any ``size`` neighbouring places.
 
-
-def chunks(text: Column | str) -> Column:
+    The choice among neighbours depends on nothing but the ``2 * size - 1`` bytes
+    of their chunks, and the next chunk begins at most ``size`` bytes later.
+    """
+    reach = 2 * size - 1
+    if len(data) < reach:
+        return np.zeros(0, np.int64)
+    ahead = _gear_hashes(data)[GEAR_BYTES - 1:].astype(np.uint64)
+    least = (ahead << np.uint64(32)) | np.arange(len(ahead), dtype=np.uint64)
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
+    inside = np.flatnonzero(left[:len(least)] >= reach)
+    chosen = np.zeros(len(data), dtype=bool)
+    chosen[(least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    return np.flatnonzero(chosen)
+
+
+def chunks(text: Column | str, size: int) -> Column:
     """The chunks of each text by byte position; ``again`` marks repeats inside the text."""
-    return F.arrow_udf(_chunks, "array<struct<at: int, size: int, digest: long, again: boolean>>")(text)
-
-
-def _chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        columns, sizes = [], []
-        for block in text_blocks(texts):
-            data = block.data
-            characters = (data & 0xC0) != 0x80
-            word_start = np.concatenate([[False], _SPACE[data[:-1]]]) & ~_SPACE[data] if len(data) else characters
-            before = np.concatenate([[0], _gear_hashes(data)[:-1]]) if len(data) else data
-            candidates = np.flatnonzero(word_start & ((before.astype(np.uint32) >> np.uint32(20)) & _CUT_MASK == 0))
-            split = np.searchsorted(candidates, block.bounds)
-            hashes = SpanHashes(data)
-            for i in range(block.rows):
-                begin, end = int(block.bounds[i]), int(block.bounds[i + 1])
-                if begin == end:
-                    sizes.append(0)
-                    continue
-                bounds = np.array(_cuts(candidates[split[i]:split[i + 1]], characters, begin, end))
-                digest = hashes.of(bounds[:-1], bounds[1:])
-                again = np.ones(len(digest), dtype=bool)
-                again[np.unique(digest, return_index=True)[1]] = False
-                columns.append((bounds[:-1] - begin, np.diff(bounds), digest.view(np.int64), again))
-                sizes.append(len(digest))
-        flat = [np.concatenate(c) for c in zip(*columns)] or [np.zeros(0, np.int64)] * 4
-        rows = pa.StructArray.from_arrays(
-            [pa.array(flat[0].astype(np.int32)), pa.array(flat[1].astype(np.int32)), pa.array(flat[2].astype(np.int64)),
-             pa.array(flat[3].astype(bool))], names=["at", "size", "digest", "again"])
-        yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), rows)
-
-
-def repeated_spans(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
-    """(doc_id, text_key, spans): byte ranges of each text that other documents hold earlier.
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _chunks(texts, size)
+    return F.arrow_udf(found, "array<struct<at: int, digest: long, again: boolean>>")(text)
+
+
+def _chunks(texts: pa.Array, size: int) -> pa.Array:
+    columns, sizes = [[np.zeros(0, np.int64)] * 3], [np.zeros(1, np.int64)]
+    for block in text_blocks(texts):
+        starts = _chunk_starts(block.data, block.bounds, size)
+        row = rows_of(starts, block.bounds)
+        digest = SpanHashes(block.data).of(starts, starts + size)
+        again = np.ones(len(starts), dtype=bool)
+        again[np.unique(digest ^ mix(row + 1), return_index=True)[1]] = False
+        columns.append([starts - block.bounds[row], digest.view(np.int64), again])
+        sizes.append(np.bincount(row, minlength=block.rows))
+    at, digest, again = (np.concatenate(c) for c in zip(*columns))
+    rows = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(digest.astype(np.int64)),
+                                       pa.array(again.astype(bool))], names=["at", "digest", "again"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), rows)
+
+
+def _joined(size: int):
+    """Joins chunks that overlap or touch, given by their places, to (start, length) runs."""
+    def joined(lists: pa.Array) -> pa.Array:
+        out = []
+        for places in lists:
+            at = np.sort(np.array(places.as_py(), dtype=np.int64))
+            gap = np.flatnonzero(np.diff(at) > size)
+            starts, lasts = at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)]
+            out.append([{"start": int(s), "length": int(e - s + size)} for s, e in zip(starts, lasts)])
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))
+    return joined
+
+
+def repeated_runs(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
+    """(doc_id, text_key, runs): parts of each text that other documents hold earlier.
 
     A passage belongs to the document with the smallest id; a NULL id owns nothing
-    that another document has.  Repeats inside one document are left alone.
+    that another document has.  Repeats inside one document are left alone.  Each
+    run comes with the owner's ``min_bytes`` bytes before and after it.
     """
-    found = docs.select("doc_id", text_key().alias("text_key"), F.explode(chunks("text")).alias("c")).select(
+    size = min_bytes // 2
+    if size < GEAR_BYTES:
+        raise ValueError(f"min_bytes must be at least {2 * GEAR_BYTES}")
+    found = docs.select("doc_id", text_key().alias("text_key"), F.explode(chunks("text", size)).alias("c")).select(
         "doc_id", "text_key", "c.*")
     owners = materialised(found.where(~F.col("again")).groupBy("digest").agg(
-        F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("owner")).where(F.col("holders") > 1)
-        .select("digest", "owner"))
+        F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("owner"),
+        F.min_by("text_key", "doc_id").alias("owner_key"), F.min_by("at", "doc_id").alias("owner_at"))
+        .where(F.col("holders") > 1).drop("holders"))
     copied = found.join(owners, "digest").where(~F.col("doc_id").eqNullSafe(F.col("owner")))
-    # No text has more repeated chunks than chunks, so its list fits a row as the text does.
-    runs = copied.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("at", "size")).alias("spans")).select(
-        "doc_id", "text_key", F.arrow_udf(_merged, SPANS)(F.array_sort("spans")).alias("spans"))
-    long_runs = F.filter("spans", lambda s: s["end"] - s["start"] >= min_bytes)
-    return runs.select("doc_id", "text_key", long_runs.alias("spans")).where(F.size("spans") > 0)
-
-
-def _merged(lists: pa.Array) -> pa.Array:
-    """Join adjacent (at, size) chunks to (start, end) runs."""
-    out = []
-    for spans in lists.to_pylist():
-        runs: list[dict] = []
-        for s in spans:
-            if runs and runs[-1]["end"] == s["at"]:
-                runs[-1]["end"] += s["size"]
-            else:
-                runs.append({"start": s["at"], "end": s["at"] + s["size"]})
-        out.append(runs)
-    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-
-
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, gone in zip(texts, spans.to_pylist()):
-        if not gone:
-            out.append(text.as_py())
-            continue
-        raw, kept, at = text.as_py().encode(), [], 0
-        for run in gone:
-            kept.append(raw[at:run["start"]])
-            at = run["end"]
-        out.append(b"".join([*kept, raw[at:]]).decode())
-    return pa.array(out, pa.string())
+    # No text has more repeated chunks than bytes, so their places fit a row as the text does.
+    aligned = copied.groupBy("doc_id", "text_key", "owner", "owner_key", (F.col("owner_at") - F.col("at")).alias("shift")).agg(
+        F.collect_set("at").alias("places"))
+    joined = F.arrow_udf(_joined(size), "array<struct<start: int, length: int>>")("places")
+    runs = materialised(aligned.select("doc_id", "text_key", "owner", "owner_key", "shift", F.explode(joined).alias("r")).select(
+        "doc_id", "text_key", "owner", "owner_key", (F.col("r.start") + F.col("shift")).alias("owner_start"), "r.*"))
+    place = ["owner", "owner_key", "owner_start", "length"]
+    around = materialised(_surroundings(docs, runs.select(place).distinct(), min_bytes))
+    return runs.join(broadcast_if_small(around, 200_000), place).groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("start", "length", "before", "after")).alias("runs"))
+
+
+def _surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """``places`` with the ``reach`` bytes before and after each in its owner's text."""
+    held = docs.select(F.col("doc_id").alias("owner"), text_key().alias("owner_key"), F.col("text").cast("binary").alias("raw"))
+    begin, end = F.greatest(F.col("owner_start") - reach, F.lit(0)), F.col("owner_start") + F.col("length")
+    return held.join(broadcast_if_small(materialised(places)), ["owner", "owner_key"]).select(
+        *places.columns, F.substring("raw", begin + 1, F.col("owner_start") - begin).alias("before"),
+        F.substring("raw", end + 1, F.lit(reach)).alias("after"))
+
+
+def _common(a: bytes, b: bytes) -> int:
+    """How many bytes a and b have in common from their beginning."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def _letter(raw: bytes, at: int) -> bool:
+    return raw[at] >= 0x80 or chr(raw[at]).isalnum()
+
+
+def _whole_words(raw: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span without words that it holds only in part and without white space at its ends."""
+    if start > 0:
+        while start < end and _letter(raw, start - 1) and _letter(raw, start):
+            start += 1
+        while start < end and raw[start] in _SPACE:
+            start += 1
+    if end < len(raw):
+        while start < end and _letter(raw, end - 1) and _letter(raw, end):
+            end -= 1
+        while start < end and raw[end - 1] in _SPACE:
+            end -= 1
+    return start, end
+
+
+def _spans(raw: bytes, runs: list[dict], min_bytes: int) -> list[dict]:
+    """The byte ranges of a text to remove: its runs followed to their ends, if long enough."""
+    matches = []
+    for run in runs:
+        start, end = run["start"], run["start"] + run["length"]
+        end += _common(raw[end:end + min_bytes], run["after"])
+        start -= _common(raw[max(start - min_bytes, 0):start][::-1], run["before"][::-1])
+        if end - start >= min_bytes:
+            matches.append((start, end))
+    merged: list[list[int]] = []
+    for start, end in sorted(matches):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    whole = [_whole_words(raw, start, end) for start, end in merged]
+    return [{"start": start, "end": end} for start, end in whole if start < end]
+
+
+def _without(min_bytes: int):
+    """Cuts repeated passages out of texts; returns what is left and the ranges cut."""
+    def without(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        left, gone = [], []
+        for text, found in zip(texts, runs):
+            if not found.is_valid:
+                left.append(text.as_py())
+                gone.append([])
+                continue
+            raw, kept, at = text.as_py().encode(), [], 0
+            gone.append(_spans(raw, found.as_py(), min_bytes))
+            for span in gone[-1]:
+                kept.append(raw[at:span["start"]])
+                at = span["end"]
+            left.append(b"".join([*kept, raw[at:]]).decode())
+        spans = pa.array(gone, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+        return pa.StructArray.from_arrays([pa.array(left, pa.string()), spans], names=["text", "spans"])
+    return without
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
@@ -139,9 +203,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 160) -> DataFrame
     Adds ``removed_spans``, the byte ranges cut from the original text (empty for
     most).  A text that repeats elsewhere as a whole becomes empty; NULL stays NULL.
     """
-    spans = broadcast_if_small(materialised(repeated_spans(docs, min_bytes)).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("removed_spans")), 500_000)
+    runs = broadcast_if_small(materialised(repeated_runs(docs, min_bytes)).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("runs").alias("_runs")), 200_000)
     joined = docs.drop("removed_spans").join(
-        spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left").drop("_id", "_key")
-    cut = joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
-    return cut.withColumn("text", F.arrow_udf(_without, "string")("text", "removed_spans"))
+        runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left").drop("_id", "_key")
+    cut = F.arrow_udf(_without(min_bytes), f"struct<text: string, spans: {SPANS}>")("text", "_runs")
+    return joined.withColumn("_cut", cut).withColumn("text", F.col("_cut.text")).withColumn(
+        "removed_spans", F.col("_cut.spans")).drop("_runs", "_cut")

@@ -117,6 +117,20 @@ def test_repeated_passages_are_cut_once(spark):
     assert all(len(cut[i]) > len(t) - len(passage) - 1 for i, t in rows[1:6])
 
 
+def test_short_repeated_passages_go_whole(spark):
+    rng, rows, left = random.Random(5), [], {}
+    for i in range(120):
+        passage = words(rng, 51 + i % 10)
+        before, after = words(rng, 40 + i), words(rng, 40)
+        rows += [(i, " ".join([*words(rng, 70), *passage, *words(rng, 30)])), (1000 + i, " ".join([*before, *passage, *after]))]
+        left[1000 + i] = before + after
+    rows += [(2000, " ".join(w for i in range(3) for w in rows[2 * i][1].split()[70:90]))]  # three parts, each too short
+    cut = {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: cut[i].split() for i in left} == left
+    assert all(cut[i] == t for i, t in rows if i not in left)
+
+
 def test_packing_fits_and_keeps_every_token(docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
