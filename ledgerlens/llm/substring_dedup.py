@@ -10,6 +10,7 @@ document's text to its true ends, and removed if it is long enough.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,10 @@ SPANS = "array<struct<start: int, end: int>>"
 GEAR_BYTES = 32
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _SPACE = b" \t\n\v\f\r"
+# Bytes; unbroken strings beyond this are cut anywhere.
+LONGEST_WORD = 64
+# Runs, with the text around them, that may be copied to every executor.
+BROADCAST_RUNS = 100_000
 
 
 def _gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -121,7 +126,7 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
         "doc_id", "text_key", "owner", "owner_key", (F.col("r.start") + F.col("shift")).alias("owner_start"), "r.*"))
     place = ["owner", "owner_key", "owner_start", "length"]
     around = materialised(_surroundings(docs, runs.select(place).distinct(), min_bytes))
-    return runs.join(broadcast_if_small(around, 200_000), place).groupBy("doc_id", "text_key").agg(
+    return runs.join(broadcast_if_small(around, BROADCAST_RUNS), place).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "length", "before", "after")).alias("runs"))
 
 
@@ -139,20 +144,30 @@ def _common(a: bytes, b: bytes) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def _letter(raw: bytes, at: int) -> bool:
-    return raw[at] >= 0x80 or chr(raw[at]).isalnum()
+def _in_word(raw: bytes, at: int) -> bool:
+    """Whether a word goes on across ``at``; scripts from Thai onwards do not space their words."""
+    around = raw[max(at - 4, 0):at].decode(errors="ignore")[-1:] + raw[at:at + 4].decode(errors="ignore")[:1]
+    return len(around) == 2 and all(c < "\u0e00" and unicodedata.category(c)[0] in "LMN" for c in around)
+
+
+def _edge(raw: bytes, at: int, step: int) -> int:
+    """``at`` moved by ``step`` to the next whole character, and out of a word unless that is very long."""
+    while at < len(raw) and raw[at] & 0xC0 == 0x80:
+        at += step
+    out = at
+    while abs(out - at) <= LONGEST_WORD and (out < len(raw) and raw[out] & 0xC0 == 0x80 or _in_word(raw, out)):
+        out += step
+    return out if abs(out - at) <= LONGEST_WORD else at
 
 
 def _whole_words(raw: bytes, start: int, end: int) -> tuple[int, int]:
     """The span without words that it holds only in part and without white space at its ends."""
     if start > 0:
-        while start < end and _letter(raw, start - 1) and _letter(raw, start):
-            start += 1
+        start = _edge(raw, start, 1)
         while start < end and raw[start] in _SPACE:
             start += 1
     if end < len(raw):
-        while start < end and _letter(raw, end - 1) and _letter(raw, end):
-            end -= 1
+        end = _edge(raw, end, -1)
         while start < end and raw[end - 1] in _SPACE:
             end -= 1
     return start, end
@@ -203,8 +218,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 160) -> DataFrame
     Adds ``removed_spans``, the byte ranges cut from the original text (empty for
     most).  A text that repeats elsewhere as a whole becomes empty; NULL stays NULL.
     """
-    runs = broadcast_if_small(materialised(repeated_runs(docs, min_bytes)).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("runs").alias("_runs")), 200_000)
+    runs = materialised(repeated_runs(docs, min_bytes)).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("runs").alias("_runs"))
+    # A run brings up to twice min_bytes along, so runs are counted, not documents.
+    if (runs.agg(F.sum(F.size("_runs"))).first()[0] or 0) <= BROADCAST_RUNS:
+        runs = F.broadcast(runs)
     joined = docs.drop("removed_spans").join(
         runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left").drop("_id", "_key")
     cut = F.arrow_udf(_without(min_bytes), f"struct<text: string, spans: {SPANS}>")("text", "_runs")

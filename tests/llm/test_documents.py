@@ -131,6 +131,20 @@ def test_short_repeated_passages_go_whole(spark):
     assert all(cut[i] == t for i, t in rows if i not in left)
 
 
+def test_repeated_passages_without_spaces_are_found_at_any_offset(spark):
+    # Made-up strings of Chinese characters, Thai letters and hexadecimal digits.
+    rng, rows, left = random.Random(6), [], {}
+    for i in range(60):
+        letters = [[chr(c) for c in range(0x4E00, 0x5E00)], [chr(c) for c in range(0x0E01, 0x0E2F)], "abcdef56789"][i % 3]
+        passage, first, before, after = ("".join(rng.choices(letters, k=n)) for n in (200 + 20 * i, 90, 101 + i, 80))
+        rows += [(i, f"{first}1{passage}2"), (1000 + i, f"{before}3{passage}4{after}")]
+        left[1000 + i] = f"{before}34{after}"
+    cut = {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: cut[i] for i in left} == left
+    assert all(cut[i] == t for i, t in rows if i < 1000)
+
+
 def test_packing_fits_and_keeps_every_token(docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
