@@ -5,7 +5,9 @@ gathered by block element, and elements that never hold main text (navigation,
 page headers and footers, forms, adverts, comments, ...) are skipped.  For every
 remaining block the ratio of text to tags is smoothed over its neighbours with a
 Gaussian; blocks above a threshold mark where the content lies, and the sections
-around them are returned whole, short paragraphs included.
+around them are returned whole, short paragraphs included.  On pages without an
+article element, that is everything from the first to the last such section
+under their common ancestor.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ svg template textarea title""".split())
 # Elements that can be a whole article.
 ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset(("body", "div", "section", "td"))
+# Characters a tag from which a block is text, however much longer others are.
+CLEARLY_TEXT = 100
 # Words in class, id or role attributes that mark other than main text.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
@@ -40,6 +44,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # element, skipped, container
         self.containers = [False]  # whether each container is an article
+        self.parents = [0]  # the container around each container
         self.blocks: list[tuple[str, int, int]] = []  # text, tags, container
         self.parts: list[str] = []
         self.tags = 0
@@ -65,6 +70,7 @@ class _Blocks(HTMLParser):
             skipped = skipped or tag in SKIPPED or (tag != "body" and bool(SKIPPED_NAMES.search(names)))
             if (tag in ARTICLES or tag in CONTAINERS) and not self.containers[container]:
                 self.containers.append(tag in ARTICLES)
+                self.parents.append(container)
                 container = len(self.containers) - 1
             self.open.append((tag, skipped, container))
 
@@ -87,17 +93,41 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def _content_blocks(blocks: list[tuple[str, int, int]], articles: list[bool]) -> list[str]:
-    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in blocks])
+def _smoothed(ratio: np.ndarray) -> np.ndarray:
     kernel = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
-    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), kernel / kernel.sum(), mode="valid")
-    weight = np.bincount([c for _, _, c in blocks], weights=np.where(smooth >= smooth.std(), smooth, 0),
-                         minlength=len(articles))
+    return np.convolve(np.pad(ratio, 2, mode="edge"), kernel / kernel.sum(), mode="valid")
+
+
+def _region(ratio: np.ndarray, holder: list[int], parents: list[int]) -> set[int]:
+    """The containers from the first to the last with content, under their common ancestor."""
+    ratio = np.minimum(ratio, CLEARLY_TEXT)
+    smooth = _smoothed(ratio)
+    above = smooth >= smooth.std()
+    # A menu entry next to a paragraph is lifted by it, but is no text of its own.
+    own = above & (ratio >= smooth.std())
+    content = np.flatnonzero(own if own.any() else above)
+    # Containers are numbered as they open, so the deepest common one is found by climbing from the last.
+    rest = {holder[i] for i in content}
+    while len(rest) > 1:
+        last = max(rest)
+        rest.remove(last)
+        rest.add(parents[last])
+    top = rest.pop()
+    branch = {top: top}  # of each container under top, the child of top that holds it
+    for c in range(top + 1, len(parents)):
+        if parents[c] in branch:
+            branch[c] = c if parents[c] == top else branch[parents[c]]
+    reached = {top} | {branch.get(c) for c in holder[content[0]:content[-1] + 1]}
+    return {c for c, b in branch.items() if b in reached}
+
+
+def _content_blocks(blocks: list[tuple[str, int, int]], articles: list[bool], parents: list[int]) -> list[str]:
+    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in blocks])
+    smooth = _smoothed(ratio)
+    holder = [c for _, _, c in blocks]
+    weight = np.bincount(holder, weights=np.where(smooth >= smooth.std(), smooth, 0), minlength=len(articles))
     among = np.array(articles) & (weight > 0)
-    if among.any():
-        chosen = set(np.flatnonzero(among))
-    else:
-        chosen = {int(weight.argmax())}
+    chosen = set(np.flatnonzero(among)) if among.any() else _region(ratio, holder, parents)
     return [text for text, _, container in blocks if container in chosen]
 
 
@@ -107,7 +137,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return "\n".join(_content_blocks(parser.blocks, parser.containers)) if parser.blocks else ""
+    return "\n".join(_content_blocks(parser.blocks, parser.containers, parser.parents)) if parser.blocks else ""
 
 
 def extracted_text(html: Column | str) -> Column:

@@ -56,6 +56,20 @@ def test_main_text(html, text):
     assert html_extraction.main_text(html) == text
 
 
+def test_main_text_spans_sections_without_article():
+    long, links = "A sentence of the story that goes on for a while. ", '<li><a href="/a">Link</a></li>' * 6
+    parts = [long * 40, long * 3, "Short part.", long * 4]
+    sections = [f"<section><h2>Part {i}</h2><p>{p}</p></section>" for i, p in enumerate(parts)]
+    expected = ["Title", "An introduction before all the parts."]
+    for i, p in enumerate(parts):
+        expected += [f"Part {i}", p.strip()]
+    story = f"<h1>{expected[0]}</h1><p>{expected[1]}</p>{''.join(sections)}"
+    menu, foot = f"<div><ul>{links}</ul></div>", "<div><a>Terms</a> <a>Contact</a></div>"
+    for page in (f"<body>{menu}<div id='a'>{story}</div>{foot}</body>", f"<body>{menu}{story}{foot}</body>",
+                 f"<div>{menu}<div>{story.replace('section', 'div')}</div>{foot}</div>"):
+        assert html_extraction.main_text(page).split("\n") == expected
+
+
 def test_conversations_round_trip(spark):
     rng = random.Random(4)
     # Made-up turns full of control strings.
