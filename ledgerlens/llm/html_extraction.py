@@ -30,11 +30,15 @@ ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset(("body", "div", "section", "td"))
 # Characters a tag from which a block is text, however much longer others are.
 CLEARLY_TEXT = 100
-# Words in class, id or role attributes that mark other than main text.
+# Names in class, id or role attributes that mark other than main text.  A name counts as a
+# whole: "site-footer" is a footer, but "has-sidebar" and "comments-open" describe a page.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
+    r"(?<!\S)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|post|entry|article|user)[_-])*"
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
     r"header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:ads?|area|articles|bar|block|box|buttons?|consent|form|icons|items?|links?|list|menu|nav|notice|"
+    r"popup|posts|section|signup|slot|thread|unit|widget|\d+))*(?!\S)", re.IGNORECASE)
 
 
 class _Blocks(HTMLParser):
@@ -42,24 +46,25 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, skipped, container
+        self.open: list[tuple[str, bool, bool, int]] = []  # element, skipped, skipped by name, container
         self.containers = [False]  # whether each container is an article
+        self.doubtful: set[int] = set()  # articles whose names, or those around them, mark other text
         self.parents = [0]  # the container around each container
         self.blocks: list[tuple[str, int, int]] = []  # text, tags, container
         self.parts: list[str] = []
         self.tags = 0
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _state(self) -> tuple[bool, bool, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.tags, self._state()[1]))
+            self.blocks.append((text, self.tags, self._state()[2]))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs):
-        skipped, container = self._state()
+        skipped, named, container = self._state()
         if tag in BLOCKS or tag in SKIPPED:
             self.end_block()
         if tag in ("br", "hr"):
@@ -67,12 +72,16 @@ class _Blocks(HTMLParser):
         self.tags += 1
         if tag in ARTICLES or tag in CONTAINERS or tag in SKIPPED or tag in ("ul", "ol"):
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            skipped = skipped or tag in SKIPPED or (tag != "body" and bool(SKIPPED_NAMES.search(names)))
-            if (tag in ARTICLES or tag in CONTAINERS) and not self.containers[container]:
+            skipped = skipped or tag in SKIPPED
+            named = named or (tag not in ("body", "main") and bool(SKIPPED_NAMES.search(names)))
+            doubtful = named and tag == "article"
+            if doubtful or (tag in ARTICLES or tag in CONTAINERS) and not self.containers[container]:
                 self.containers.append(tag in ARTICLES)
                 self.parents.append(container)
                 container = len(self.containers) - 1
-            self.open.append((tag, skipped, container))
+            if doubtful:
+                self.doubtful.add(container)
+            self.open.append((tag, skipped, named and tag not in ARTICLES, container))
 
     def handle_startendtag(self, tag, attrs):
         if tag in BLOCKS:
@@ -89,7 +98,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self._state()[0]:
+        skipped, named, _ = self._state()
+        if not (skipped or named):
             self.parts.append(data)
 
 
@@ -121,13 +131,20 @@ def _region(ratio: np.ndarray, holder: list[int], parents: list[int]) -> set[int
     return {c for c, b in branch.items() if b in reached}
 
 
-def _content_blocks(blocks: list[tuple[str, int, int]], articles: list[bool], parents: list[int]) -> list[str]:
+def _content_blocks(page: _Blocks) -> list[str]:
+    blocks = page.blocks
     ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in blocks])
     smooth = _smoothed(ratio)
     holder = [c for _, _, c in blocks]
-    weight = np.bincount(holder, weights=np.where(smooth >= smooth.std(), smooth, 0), minlength=len(articles))
-    among = np.array(articles) & (weight > 0)
-    chosen = set(np.flatnonzero(among)) if among.any() else _region(ratio, holder, parents)
+    weight = np.bincount(holder, weights=np.where(smooth >= smooth.std(), smooth, 0), minlength=len(page.containers))
+    articles = set(np.flatnonzero(np.array(page.containers) & (weight > 0)))
+    # A comment or a teaser is shorter than the article; what is longer is the article, whatever its name.
+    length = np.bincount(holder, weights=[len(text) for text, _, _ in blocks], minlength=len(weight))
+    certain = articles - page.doubtful
+    other = sum(length[c] for c in certain or set(holder) - page.doubtful)
+    chosen = certain | {c for c in articles & page.doubtful if length[c] > other}
+    if not chosen:
+        chosen = _region(np.where([c in page.doubtful for c in holder], 0, ratio), holder, page.parents) - page.doubtful
     return [text for text, _, container in blocks if container in chosen]
 
 
@@ -137,7 +154,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return "\n".join(_content_blocks(parser.blocks, parser.containers, parser.parents)) if parser.blocks else ""
+    return "\n".join(_content_blocks(parser)) if parser.blocks else ""
 
 
 def extracted_text(html: Column | str) -> Column:

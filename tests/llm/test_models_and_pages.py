@@ -70,6 +70,20 @@ def test_main_text_spans_sections_without_article():
         assert html_extraction.main_text(page).split("\n") == expected
 
 
+STORY = "A sentence of the story that goes on for a while. " * 8
+
+
+@pytest.mark.parametrize("page", [
+    "<article class='post has-sidebar'><p>{}</article>", "<div class='content-sidebar-wrap'><main><p>{}</main></div>",
+    "<article class='entry comments-open'><p>{}</article>", "<div class='col-main no-sidebar'><p>{}</div>",
+    "<div class='widget'><article class='sidebar'><p>{}</article></div>", "<div id='header'><main class='nav'><p>{}</main></div>",
+    "<main><p>{}</p><div class='comments'><article class='comment'><p>I liked this story.</article></div></main>",
+    "<div><p>{}</p></div><div class='comments'><article><p>I liked this story.</article></div>",
+    "<main><p>{}</p><div class='site-footer'><p>All rights reserved by nobody at all</div></main>"])
+def test_names_of_layouts_do_not_hide_articles(page):
+    assert html_extraction.main_text(page.format(STORY)) == STORY.strip()
+
+
 def test_conversations_round_trip(spark):
     rng = random.Random(4)
     # Made-up turns full of control strings.
