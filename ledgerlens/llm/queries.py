@@ -5,13 +5,16 @@ Each function takes (spark, data_dir) and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    chat, decontamination, exact_dedup, html_extraction, language, near_dedup, packing, quality, substring_dedup, toxicity)
+    chat, decontamination, exact_dedup, html_extraction, language, near_dedup, packing, quality, rows, substring_dedup,
+    toxicity, vector_codes)
+from ledgerlens.operators.joins import broadcast_if_small
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +108,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     written = chat.format_conversations(turns)
     return written.select("conv_id", chat.summary("formatted", "loss_spans").alias("s"),
                           F.length("formatted").cast("long").alias("formatted_chars")).select("conv_id", "s.*", "formatted_chars")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code, with its error and that of all embeddings of its label."""
+    found = vector_codes.encode_vectors(table(spark, data_dir, "embeddings"), "embedding", ["vec_id", "label"])
+    codes = rows.materialised(found.codes)
+    per_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(broadcast_if_small(per_label), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
