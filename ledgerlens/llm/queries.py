@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    chat, decontamination, exact_dedup, html_extraction, language, near_dedup, packing, quality, rows, substring_dedup,
-    toxicity, vector_codes)
+    chat, decontamination, exact_dedup, html_extraction, language, near_dedup, packing, quality, rows, source_audit,
+    substring_dedup, toxicity, vector_codes)
 from ledgerlens.operators.joins import broadcast_if_small
 
 
@@ -118,3 +118,8 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
     return (codes.join(broadcast_if_small(per_label), F.col("label").eqNullSafe(F.col("_label")))
             .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of every source departs from other sources and from its language."""
+    return source_audit.source_divergence(table(spark, data_dir, "documents"))
