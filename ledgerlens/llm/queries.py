@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    chat, decontamination, exact_dedup, html_extraction, language, near_dedup, packing, quality, rows, source_audit,
-    substring_dedup, toxicity, vector_codes)
+    chat, decontamination, exact_dedup, html_extraction, language, near_dedup, packing, personal_data, quality, rows,
+    source_audit, substring_dedup, toxicity, vector_codes)
 from ledgerlens.operators.joins import broadcast_if_small
 
 
@@ -123,3 +123,15 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the word use of every source departs from other sources and from its language."""
     return source_audit.source_divergence(table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of what is written in full, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = personal_data.personal_data(table(spark, data_dir, "documents"))
+    kinds = F.transform("written", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("written")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("written", "revealed"))).alias("spans"))
