@@ -29,6 +29,7 @@ from ledgerlens.operators.joins import broadcast_if_small
 END_OF_DOCUMENT = 1
 _END = "\n"  # stands for the end of a document among its words
 _CACHED_WORDS = 500_000
+_TEXTS_AT_ONCE = 200
 # Characters that may follow a word's letters; those of special tokens are left out.
 _MARKS = ".,!?;:*%#&$)\"'"
 
@@ -111,39 +112,51 @@ def _word_tokens(path: str) -> _WordTokens:
     return _WordTokens(path)
 
 
+def _encoded(batches: Iterator[pa.Array], tokenizer_path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, bounds) of a few texts at a time; the words learnt are dropped with the task that met them."""
+    encoder = _word_tokens(tokenizer_path)
+    try:
+        for texts in batches:
+            for first in range(0, len(texts), _TEXTS_AT_ONCE):
+                yield encoder.encode(texts[first:first + _TEXTS_AT_ONCE].fill_null("").to_pylist())
+    finally:
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
+
+
 def token_ids(text: Column | str, tokenizer_path: str) -> Column:
     """The ids of each whole text, ended by the end-of-document id; NULL reads as empty."""
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder, parts, bounds = _word_tokens(tokenizer_path), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for first in range(0, len(texts), 200):
-            found, ends = encoder.encode(texts[first:first + 200].fill_null("").to_pylist())
-            parts.append(found)
-            bounds.append(bounds[-1][-1] + ends[1:])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(bounds).astype(np.int32)), pa.array(np.concatenate(parts)))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for found, bounds in _encoded(batches, tokenizer_path):
+            yield pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found))
     return ids(text)
 
 
-def pieces_of(ids: Column | str, capacity: int = 4096) -> Column:
-    """The pieces of each id list as structs: piece, start, length, ids_crc32.
+def text_pieces(text: Column | str, tokenizer_path: str, capacity: int = 4096) -> Column:
+    """The pieces of each text's ids (see ``token_ids``) as structs: piece, start, length, ids_crc32.
 
-    Only lists longer than ``capacity`` are cut; the last piece may be shorter.
+    Only texts longer than ``capacity`` are cut; the last piece may be shorter.
     The checksum is over the ids as little-endian unsigned 32-bit numbers.
     """
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
-    def cut(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
-        rows, sizes = [], []
-        for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            starts = range(begin, end, capacity)
-            sizes.append(len(starts))
-            rows += [(i, at - begin, min(end, at + capacity) - at, zlib.crc32(values[at:min(end, at + capacity)].tobytes()))
-                     for i, at in enumerate(starts)]
-        table = np.array(rows, dtype=np.int64).reshape(-1, 4)
-        flat = pa.StructArray.from_arrays([pa.array(table[:, 0].astype(np.int32)), *[pa.array(table[:, i].copy()) for i in (1, 2, 3)]],
-                                          names=["piece", "start", "length", "ids_crc32"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), flat)
-    return cut(ids)
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, bounds in _encoded(batches, tokenizer_path):
+            yield _pieces(ids.astype("<u4"), bounds, capacity)
+    return cut(text)
+
+
+def _pieces(values: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.ListArray:
+    rows, sizes = [], []
+    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        starts = range(begin, end, capacity)
+        sizes.append(len(starts))
+        rows += [(i, at - begin, min(end, at + capacity) - at, zlib.crc32(values[at:min(end, at + capacity)].tobytes()))
+                 for i, at in enumerate(starts)]
+    table = np.array(rows, dtype=np.int64).reshape(-1, 4)
+    flat = pa.StructArray.from_arrays([pa.array(table[:, 0].astype(np.int32)), *[pa.array(table[:, i].copy()) for i in (1, 2, 3)]],
+                                      names=["piece", "start", "length", "ids_crc32"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), flat)
 
 
 class _OpenSequences:

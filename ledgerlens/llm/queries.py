@@ -88,8 +88,7 @@ def tokenizer_file() -> str:
 
 def document_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every document's token ids."""
-    ids = packing.token_ids("text", tokenizer_path)
-    return docs.select("doc_id", F.explode(packing.pieces_of(ids)).alias("p")).select("doc_id", "p.*")
+    return docs.select("doc_id", F.explode(packing.text_pieces("text", tokenizer_path)).alias("p")).select("doc_id", "p.*")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import zlib
+from array import array
 from collections import defaultdict
 
 import pytest
@@ -163,6 +165,18 @@ def test_packing_fits_and_keeps_every_token(docs):
         assert end <= 4096
 
 
+def test_pieces_describe_the_token_ids(spark):
+    texts = [*sample_texts(), "mine"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = {r["doc_id"]: r["ids"] for r in docs.select("doc_id", packing.token_ids("text", TOKENIZER).alias("ids")).collect()}
+    pieces = defaultdict(dict)
+    for r in queries.document_pieces(docs, TOKENIZER).collect():
+        pieces[r["doc_id"]][r["piece"]] = (r["start"], r["length"], r["ids_crc32"])
+    for i in range(len(texts)):
+        cut = [ids[i][at:at + 4096] for at in range(0, len(ids[i]), 4096)]
+        assert pieces[i] == {n: (4096 * n, len(part), zlib.crc32(array("I", part).tobytes())) for n, part in enumerate(cut)}
+
+
 def test_tokens_equal_direct_encoding():
     rng, encoder = random.Random(1), packing._WordTokens(TOKENIZER)
     # Made-up, deliberately odd strings: control characters, marks, special tokens, unusual letters.
