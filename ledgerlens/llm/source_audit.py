@@ -111,18 +111,20 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     """
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
     counted = texts.mapInArrow(_word_counts, "lang: string, source: string, term: string, n: long, docs: long")
-    counts = materialised(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = materialised(counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-                        .where(F.col("docs") >= min_docs).drop("docs"))
+    counts = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # A word has at most one count a source.
+    kept = materialised(counts.groupBy("lang", "term").agg(
+        F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
+        .where(F.col("docs") >= min_docs).drop("docs"))
     langs = kept.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
-    used = materialised(counts.drop("docs").join(kept, ["lang", "term"]))
+    used = kept.select("lang", "term", "lang_n", F.inline("counts"))
 
     sizes = used.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("own"))
     groups = texts.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
     groups = materialised(groups.withColumn("rest", F.when(F.col("terms") > 0, _share(F.lit(0), "total", "terms"))))
-    shares = materialised(used.join(broadcast_if_small(groups.drop("own")), ["lang", "source"]).select(
+    shares = used.join(broadcast_if_small(groups.drop("own")), ["lang", "source"]).select(
         "lang", "source", "term", "rest", _share(F.col("n"), "total", "terms").alias("p"),
-        _share(F.col("lang_n"), "lang_total", "terms").alias("q")))
+        _share(F.col("lang_n"), "lang_total", "terms").alias("q"))
 
     rising = shares.where(F.col("p") > F.col("q")).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _departure(F.col("p"), F.col("q")).alias("value"))
@@ -147,7 +149,6 @@ def _pair_values(groups: DataFrame, shares: DataFrame) -> DataFrame:
         F.struct("source", F.col("other_source").alias("item"), (F.col("count") * _departure(p, other_rest)).alias("value")),
         F.struct(F.col("other_source").alias("source"), F.col("source").alias("item"),
                  (F.col("count") * _departure(other_rest, p)).alias("value")))))
-    # A word has at most one share a source.
     shards = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "rest")).alias("shares"))
     both = shards.select("lang", "shares").mapInArrow(_together, "lang: string, source: string, item: string, value: long")
     return neither.unionByName(one).unionByName(both).groupBy("lang", "source", "item").agg(
