@@ -79,6 +79,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return parse_transaction_lines(lines).select(*PARSED_COLUMNS)
 
 
+def with_lines(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """Two line sources as one, in parsed form if the first has it."""
+    return lines.unionByName(parsed_lines(others) if is_parsed(lines) else others)
+
+
 def _seven(parsed: DataFrame) -> Column:
     return parsed["n_fields"] == 7
 

@@ -31,14 +31,11 @@ def scan_mixed_lines(lines: DataFrame) -> DataFrame:
     Seven fields with an integer value make a 'transfer' to field 2; five
     fields make a 'contract' at field 0; other lines give nothing.
     """
-    p = fx.parse_lines(lines, {"transfer_to": lambda f: fx.field(f, 2),
-                               "named": lambda f: fx.field(f, 0),
-                               "value": lambda f: fx.as_wei(fx.field(f, 3))})
+    p = rules.parse_transaction_lines(lines, ("to_address", "value_wei"))
     n = F.col("n_fields")
-    kind = F.when((n == 7) & F.col("value").isNotNull(), F.lit("transfer")).when(n == 5, F.lit("contract"))
-    address = F.when(n == 7, F.col("transfer_to")).otherwise(F.col("named"))
-    return (p.select(kind.alias("kind"), address.alias("address"),
-                     F.when(n == 7, F.col("value")).alias("value_wei"))
+    kind = F.when((n == 7) & F.col("value_wei").isNotNull(), F.lit("transfer")).when(n == 5, F.lit("contract"))
+    address = F.when(n == 7, F.col("to_address")).otherwise(F.substring_index("raw_line", ",", 1))
+    return (p.select(kind.alias("kind"), address.alias("address"), F.when(n == 7, F.col("value_wei")).alias("value_wei"))
             .where(F.col("kind").isNotNull()))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerlens.functions import fields as fx
 
@@ -30,3 +31,15 @@ def positive_transfers(tx: DataFrame) -> DataFrame:
 def preview(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> DataFrame:
     """The first n rows of a table in a stated order (a top-n, not a sample)."""
     return df.orderBy(*order).limit(n)
+
+
+def numeric_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(item, measure, value): one row per row and numeric column of a result, for comparing results.
+
+    ``item`` joins the key values with '/'; ``value`` is the number as a double, NULL kept.
+    """
+    measures = [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in keys]
+    text = [F.col(k).cast("string") for k in keys]
+    item = text[0] if len(keys) == 1 else F.concat_ws("/", *text)
+    return df.select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in measures]).unpivot(
+        ["item"], measures, "measure", "value")

@@ -63,7 +63,7 @@ def gas_price_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity estimated from a one-percent sample of lines."""
-    return approx.sampled_monthly_activity(_tables(spark, data_dir).tx_lines())
+    return approx.sampled_monthly_activity(_tables(spark, data_dir).read("tx_lines"))
 
 
 # Exposure hops restated with one CTE per hop.

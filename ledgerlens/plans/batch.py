@@ -62,7 +62,7 @@ def scan_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_mixed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction and contract lines read as one input, classified by shape."""
     t = _tables(spark, data_dir)
-    return contracts.scan_mixed_lines(t.tx_lines().unionByName(t.contract_lines()))
+    return contracts.scan_mixed_lines(t.transaction_and_contract_lines())
 
 
 def scam_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def contract_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_top_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked top-ten contracts with their hand-made names and kinds."""
     t = _tables(spark, data_dir)
-    top = contracts.top_contracts(t.tx_lines().unionByName(t.contract_lines()))
+    top = contracts.top_contracts(t.transaction_and_contract_lines())
     return contracts.label_contracts(top, t.contract_labels())
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.models import scam_risk
 from ledgerlens.operators import contracts, exports, flows, local_days, scam_cases
+from ledgerlens.operators.projections import numeric_cells
 from ledgerlens.sources.lines import LedgerTables
 
 
@@ -60,3 +65,29 @@ def local_day_report(spark: SparkSession, data_dir: str, tz: str = "America/New_
     """Daily gas and scam figures by the calendar of a time zone."""
     t = LedgerTables(spark, data_dir)
     return local_days.local_day_report(t.tx_lines(), t.scam_registry(), tz)
+
+
+# Investigations that can be run together by name, with the columns that identify a row of each.
+INVESTIGATIONS = {
+    "scam_exposure_value": (scam_exposure_value, ("hop", "month")),
+    "scam_cash_outs": (scam_cash_outs, ("service", "step")),
+    "scam_campaigns": (scam_campaigns, ("campaign_id",)),
+    "reconcile_blocks": (reconcile_blocks, ("block_number",)),
+    "contract_gas_trend": (contract_gas_trend, ("month", "recipient_group")),
+    "local_day_report": (local_day_report, ("day",)),
+}
+
+
+def run_investigations(spark: SparkSession, data_dir: str, jobs: Iterable[str] = tuple(INVESTIGATIONS)) -> DataFrame:
+    """The figures of the named investigations side by side: job, item, measure, value.
+
+    ``data_dir`` may hold tables or the exported files themselves (see ``LedgerTables``).
+    """
+    jobs = list(dict.fromkeys(jobs))
+    if unknown := set(jobs) - set(INVESTIGATIONS):
+        raise ValueError(f"unknown investigations {sorted(unknown)}; choose from {sorted(INVESTIGATIONS)}")
+    if not jobs:
+        raise ValueError(f"name at least one investigation of {sorted(INVESTIGATIONS)}")
+    made = [(name, *INVESTIGATIONS[name]) for name in jobs]
+    return reduce(DataFrame.unionByName, [
+        numeric_cells(job(spark, data_dir), keys).select(F.lit(name).alias("job"), "*") for name, job, keys in made])

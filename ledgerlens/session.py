@@ -75,6 +75,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the session already names or uses a shared folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None))
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "ledgerlens", job, uuid.uuid4().hex)

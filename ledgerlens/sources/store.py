@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 
 
-class _Files:
-    """Minimal Hadoop file-system access for small control files."""
+class StoredFiles:
+    """Minimal access to the file system of a path: small control files and what a folder holds."""
 
     def __init__(self, spark: SparkSession):
         self.jvm = spark._jvm
@@ -43,6 +43,12 @@ class _Files:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def fingerprint(self, path: str) -> str:
+        """Changes when files of a folder are added, removed or rewritten with another size."""
+        p, fs = self._path(path)
+        summary = fs.getContentSummary(p)
+        return f"{summary.getFileCount()}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
+
     def read_text(self, path: str) -> str:
         p, fs = self._path(path)
         stream = fs.open(p)
@@ -72,7 +78,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _Files(spark)
+        self._files = StoredFiles(spark)
 
     def _commit_numbers(self) -> list[int]:
         names = self._files.list_names(f"{self.root}/{COMMITS}")
@@ -175,7 +181,7 @@ class ChangelogTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _Files(spark)
+        self._files = StoredFiles(spark)
 
     def _read_records(self, folder_name: str) -> list[dict[str, Any]]:
         folder = f"{self.root}/{folder_name}"

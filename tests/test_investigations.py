@@ -1,14 +1,19 @@
 """Jobs on cases and days that no SQL restates, on lines made up for the tests."""
 
 import datetime as dt
+import json
+
+import pytest
 
 from conftest import data_dir, lines_frame
+from ledgerlens.functions import rules
 from ledgerlens.models import features
 from ledgerlens.operators.local_days import local_day_report
 from ledgerlens.operators.scam_cases import scam_campaigns
-from ledgerlens.plans import investigations, pricing, reports
-from ledgerlens.sources.lines import LedgerFiles, LedgerTables
+from ledgerlens.plans import batch, ingest, investigations, pricing, reports
+from ledgerlens.sources.lines import LedgerTables
 from ledgerlens.sources.registry import REGISTRY_SCHEMA
+from ledgerlens.sources.sinks import CSV_OPTIONS
 
 
 def registry(spark, scams):
@@ -46,16 +51,49 @@ def test_risk_scores_find_listed_addresses(spark):
     assert (ranks[listed].sum() - n * (n + 1) / 2) / (n * m) >= 0.6
 
 
-def test_reports_from_files_equal_those_from_tables(spark, scratch):
+@pytest.fixture()
+def exports(spark, scratch):
+    """The small tables as exported files: lines as text, the registry as JSON, labels with a header."""
     tables = LedgerTables(spark, data_dir("sf0.001"))
-    for name in ("tx_lines", "block_lines", "contract_lines"):
-        tables.read(name).repartition(3).write.text(f"{scratch}/{name}")
-    with open(f"{scratch}/registry.json", "w") as out:
-        out.write('{"result": {"7": {"category": "Phishing", "addresses": ["0xnone"]}}}')
-    files = LedgerFiles(spark, *[f"{scratch}/{n}" for n in ("tx_lines", "block_lines", "contract_lines", "registry.json")])
+    for i, name in enumerate(("tx_lines", "block_lines", "contract_lines", "internal_lines")):
+        tables.read(name).repartition(3).write.text(f"{scratch}/{name}{['', '.txt'][i % 2]}")
+    scams = {r["scam_id"]: {c: r[c] for c in ("addresses", "category", "status", "url")} for r in tables.scam_registry().collect()}
+    with open(f"{scratch}/scam_registry.json", "w") as out:
+        json.dump({"result": scams}, out, indent=1)
+    tables.contract_labels().write.options(**CSV_OPTIONS, escape='"').csv(f"{scratch}/contract_labels.csv")
+    return scratch
+
+
+def test_reports_from_files_equal_those_from_tables(spark, exports, scratch):
     cells = {(r["report"], r["item"], r["measure"]): r["value"]
-             for r in reports.ledger_reports_from_files(files, f"{scratch}/reports").collect()}
+             for r in reports.ledger_reports_from_files(LedgerTables(spark, exports), f"{scratch}/reports").collect()}
     for row in reports.top_miners_report(spark, data_dir("sf0.001")).collect():
         assert cells["top_miners_report", row["miner"], "rank"] == row["rank"]
     for row in reports.daily_gas_report(spark, data_dir("sf0.001")).collect():
         assert cells["daily_gas_report", str(row["day"]), "mean_gas"] == row["mean_gas"]
+
+
+def test_investigations_from_files_equal_those_from_tables(spark, exports):
+    from_files = investigations.run_investigations(spark, exports)
+    from_tables = investigations.run_investigations(spark, data_dir("sf0.001"))
+    assert {r["job"] for r in from_files.select("job").distinct().collect()} == set(investigations.INVESTIGATIONS)
+    assert sorted(from_files.collect(), key=str) == sorted(from_tables.collect(), key=str)
+    with pytest.raises(ValueError, match="unknown"):
+        investigations.run_investigations(spark, exports, ["scam_campaign"])
+
+
+@pytest.mark.parametrize("job", [
+    batch.scan_transactions, batch.value_by_recipient, batch.transaction_line_quality, batch.rejected_transaction_lines,
+    batch.monthly_scam_value, batch.labelled_top_contracts, batch.monthly_overview, batch.daily_active_addresses,
+    investigations.monthly_address_balances, investigations.reconcile_blocks])
+def test_jobs_take_the_parsed_table_until_the_lines_change(spark, exports, job):
+    def rows():
+        return sorted(map(str, job(spark, exports).collect()))
+    from_lines = rows()
+    ingest.parse_transaction_table(spark, exports)
+    lines = LedgerTables(spark, exports).tx_lines()
+    assert rules.is_parsed(lines)
+    assert "regexp" not in rules.transfers(lines)._jdf.queryExecution().executedPlan().toString()
+    assert rows() == from_lines
+    lines_frame(spark, ["1,0xa,0xb,5,1,1,1500000000"]).write.mode("append").text(f"{exports}/tx_lines")
+    assert not rules.is_parsed(LedgerTables(spark, exports).tx_lines())

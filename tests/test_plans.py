@@ -32,7 +32,7 @@ def test_scam_join_broadcasts_the_listings(spark):
 
 def test_top_contracts_is_a_top_k(spark):
     t = LedgerTables(spark, data_dir("sf0.001"))
-    df = contracts.top_contracts(t.tx_lines().unionByName(t.contract_lines()))
+    df = contracts.top_contracts(t.transaction_and_contract_lines())
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = plan_of(df)
@@ -43,7 +43,7 @@ def test_top_contracts_is_a_top_k(spark):
 
 def test_mixed_scan_aggregates_in_one_shuffle(spark):
     t = LedgerTables(spark, data_dir("sf0.001"))
-    df = contracts.top_contracts(t.tx_lines().unionByName(t.contract_lines()))
+    df = contracts.top_contracts(t.transaction_and_contract_lines())
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = plan_of(df)
