@@ -136,5 +136,15 @@ def month_of(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def sum_of_sums(partial: str, when: Column | None = None) -> Column:
+    """The sum of partial sums (of the rows for which ``when`` holds), NULL if any of them is.
+
+    ``try_sum`` gives NULL for a total beyond 38 digits; summing such totals again
+    would skip the NULL and give a number that is too small.
+    """
+    chosen = F.lit(True) if when is None else when
+    return F.when(~F.coalesce(F.bool_or(chosen & F.col(partial).isNull()), F.lit(False)), F.try_sum(F.when(chosen, F.col(partial))))
+
+
 def is_canonical_address(address: Column) -> Column:
     return F.coalesce(address.rlike(CANONICAL_ADDRESS_PATTERN), F.lit(False))

@@ -17,7 +17,9 @@ import time
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
@@ -198,15 +200,19 @@ class ChangelogTable:
     def committed_batches(self) -> set[int]:
         return {int(r["batch_id"]) for r in self._records()}
 
-    def append(self, df: DataFrame, batch_id: int) -> bool:
+    def _write(self, df: DataFrame, batch_id: int, version: str, sort_by: str | None) -> None:
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if sort_by:  # so that a filter on this column skips most of each file
+            rows = rows.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{version}")
+
+    def append(self, df: DataFrame, batch_id: int, sort_by: str | None = None) -> bool:
         """Write one batch's rows (with ``batch_id``) unless already committed."""
         base = self._base()
         if batch_id in self.committed_batches() or (base and batch_id <= base["upto"]):
             return False
         version = f"batch-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        from pyspark.sql import functions as F
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        self._write(df, batch_id, version, sort_by)
         record = {"batch_id": batch_id, "version": version, "committed_at": time.time()}
         return self._files.create_text(f"{self.root}/{COMMITS}/{batch_id:020d}.json",
                                        json.dumps(record, sort_keys=True))
@@ -224,7 +230,6 @@ class ChangelogTable:
 
     def read_all(self, schema) -> DataFrame:
         """Every committed row, with the ``batch_id`` that wrote it."""
-        from pyspark.sql import types as T
         paths, _ = self._paths()
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         if not paths:
@@ -233,29 +238,32 @@ class ChangelogTable:
 
     def latest(self, schema, keys: list[str]) -> DataFrame:
         """The newest committed row of every key."""
-        from pyspark.sql import functions as F
         rows = self.read_all(schema)
         values = [f.name for f in schema.fields if f.name not in keys]
         newest = rows.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
-    def newest_groups(self, schema, keys: list[str], only: DataFrame | None = None) -> DataFrame:
+    def newest_groups(self, schema, keys: list[str], only: DataFrame | None = None,
+                      where: Column | None = None) -> DataFrame:
         """All rows written by the newest batch of every key.
 
         For sinks where a batch rewrites every row of the keys it touches
         (for example all sessions of a sender).  ``only`` (a frame of keys)
-        restricts the result to those keys before anything is shuffled.
+        restricts the result to those keys before anything is shuffled, and
+        ``where`` to rows that batches sorted by its column hold close together.
         """
-        from pyspark.sql import functions as F
         rows = self.read_all(schema)
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             rows = rows.join(only.select(*keys).distinct(), list(keys), "left_semi")
         newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
         return (rows.join(newest, list(keys)).where(F.col("batch_id") == F.col("_newest"))
                 .select(*[f.name for f in schema.fields]))
 
-    def compact(self, schema, keys: list[str] | None = None, groups: bool = False) -> bool:
+    def compact(self, schema, keys: list[str] | None = None, groups: bool = False,
+                sort_by: str | None = None) -> bool:
         """Fold every committed batch into a new base snapshot.
 
         With ``keys`` the base keeps the newest row of each key (an upsert
@@ -270,7 +278,6 @@ class ChangelogTable:
         base = self._base()
         if base and base["upto"] >= upto:
             return False
-        from pyspark.sql import functions as F
         if keys and groups:
             rows = self.newest_groups(schema, keys)
         elif keys:
@@ -278,8 +285,7 @@ class ChangelogTable:
         else:
             rows = self.read_all(schema).drop("batch_id")
         version = f"base-{upto:020d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn("batch_id", F.lit(upto).cast("bigint")) \
-            .write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        self._write(rows, upto, version, sort_by)
         record = {"upto": upto, "version": version, "committed_at": time.time()}
         return self._files.create_text(f"{self.root}/{BASES}/{upto:020d}.json",
                                        json.dumps(record, sort_keys=True))

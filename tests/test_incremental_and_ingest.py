@@ -1,11 +1,10 @@
 """Stored tables: atomic commits, stop-and-resume, reruns and quarantine."""
 
-import os
-
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import data_dir, lines_frame
 from ledgerlens.operators import activity, transactions
 from ledgerlens.plans import incremental, ingest
 from ledgerlens.sources.lines import LedgerTables
@@ -13,14 +12,10 @@ from ledgerlens.sources.sinks import write_report
 from ledgerlens.sources.store import ChangelogTable, VersionedTable
 
 
-def split_lines(spark, folder, parts):
-    """Write the sf0.01 transaction lines as several files, as arriving exports."""
-    lines = LedgerTables(spark, data_dir("sf0.01")).tx_lines()
-    ordered = lines.withColumn("_i", F.monotonically_increasing_id())
-    for i in range(parts):
-        ordered.where(F.col("_i") % parts == i).drop("_i").coalesce(1) \
-            .write.parquet(os.path.join(folder, f"part{i}"))
-    return [os.path.join(folder, f"part{i}") for i in range(parts)]
+def arrive(spark, folder, part, parts):
+    """One part of the sf0.01 transaction lines arrives as a new export file."""
+    lines = LedgerTables(spark, data_dir("sf0.01")).read("tx_lines")
+    lines.where(F.pmod(F.xxhash64("raw_line"), F.lit(parts)) == part).write.parquet(f"{folder}/tx_lines_{part}.parquet")
 
 
 def test_versioned_table_keeps_last_commit(spark, scratch):
@@ -53,26 +48,37 @@ def test_changelog_skips_replayed_batches(spark, scratch):
     assert log.latest(df.schema, ["k"]).collect()[0]["v"] == 2
 
 
-def test_incremental_resumes_after_a_stop(spark, scratch):
-    files = split_lines(spark, f"{scratch}/in", 3)
-    job = incremental.IncrementalActivity(spark, f"{scratch}/in/*", f"{scratch}/store", "month",
-                                          rows_per_run=3000)
-    assert job.run_once()
-    before = job.read().collect()
-    with pytest.raises(incremental.RunStopped):
-        job.run_once(stop_before_commit=True)
-    assert sorted(job.read().collect(), key=str) == sorted(before, key=str)
-    job.run_until_done()
-    expected = activity.monthly_activity(LedgerTables(spark, data_dir("sf0.01")).tx_lines())
-    got = job.read()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert len(files) == 3
-
-
-def test_upsert_equals_full_daily_table(spark, scratch):
-    got = incremental.upsert_daily_activity(spark, data_dir("sf0.01"), out_dir=f"{scratch}/u", batches=5)
-    expected = activity.daily_activity(LedgerTables(spark, data_dir("sf0.01")).tx_lines())
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+@pytest.mark.parametrize("period,full", [("month", activity.monthly_activity), ("day", activity.daily_activity)])
+def test_merging_resumes_after_a_stop(spark, scratch, period, full):
+    folder, root = f"{scratch}/in", f"{scratch}/out"
+    stops = []
+
+    def stop_once(batch_id):
+        if not stops:
+            stops.append(batch_id)
+            raise RuntimeError("stopped on purpose")
+
+    arrive(spark, folder, 0, 3)
+    before = sorted(incremental.merge_arrivals(spark, folder, root, period).collect())
+    arrive(spark, folder, 1, 3)
+    arrive(spark, folder, 2, 3)
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        incremental.merge_arrivals(spark, folder, root, period, files_per_batch=1, before_commit=stop_once)
+    store = incremental.ActivityStore(spark, f"{root}/{period}", period)
+    assert sorted(store.read().collect()) == before and stops == [1]
+    merged = sorted(incremental.merge_arrivals(spark, folder, root, period).collect())
+    assert merged == sorted(full(LedgerTables(spark, data_dir("sf0.01")).tx_lines()).collect())
+    # A batch that was committed before its progress was recorded comes again and is skipped.
+    store.merge(LedgerTables(spark, data_dir("sf0.01")).read("tx_lines"), store.table.state()["batch"])
+    assert sorted(store.read().collect()) == merged
+
+
+def test_many_small_files_keep_commits_small(spark, scratch):
+    for i in range(30):
+        lines_frame(spark, [f"1,0xa,0xb,{i},1,1,{86400 * i}"]).coalesce(1).write.mode("append").parquet(f"{scratch}/in/tx_lines.parquet")
+    got = incremental.merge_arrivals(spark, f"{scratch}/in", f"{scratch}/out", "day", files_per_batch=10)
+    assert sorted(r["mean_value_wei"] for r in got.collect()) == list(range(30))
+    assert incremental.ActivityStore(spark, f"{scratch}/out/day", "day").table.state() == {"batch": 2}
 
 
 def test_ingest_rerun_gives_same_rows_and_quarantine(spark, scratch):
