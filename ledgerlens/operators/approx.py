@@ -22,6 +22,7 @@ QUANTILE_ACCURACY = 10_000
 # Frequent-item sketch: counters kept, and candidates reported.
 HEAVY_ITEMS_TRACKED = 10_000
 HEAVY_CANDIDATES = 500
+SKETCH_GROUPS = 256
 
 
 def approx_daily_distinct_senders(tx_lines: DataFrame) -> DataFrame:
@@ -69,8 +70,11 @@ def approx_heavy_recipients(tx_lines: DataFrame, share: float = 0.01) -> DataFra
     candidates = max(HEAVY_CANDIDATES, math.ceil(1.2 / share))
     if candidates > HEAVY_ITEMS_TRACKED:
         raise ValueError(f"share must be at least {1.2 / HEAVY_ITEMS_TRACKED:.5f}")
-    sketch = F.expr(f"approx_top_k(recipient, {candidates}, {HEAVY_ITEMS_TRACKED})")
-    summary = t.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
+    # Sketches of a few tasks each are merged side by side, and those of all groups at the end.
+    groups = t.select("recipient", (F.spark_partition_id() % SKETCH_GROUPS).alias("group")).groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(recipient, {HEAVY_ITEMS_TRACKED})").alias("sketch"))
+    summary = groups.agg(F.sum("n").alias("n"), F.expr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {HEAVY_ITEMS_TRACKED}), {candidates})").alias("top"))
     items = summary.select("n", F.explode("top").alias("item"))
     return (items.select(F.col("item.item").alias("recipient"),
                          F.col("item.count").cast("bigint").alias("count_estimate"), "n")

@@ -60,9 +60,8 @@ def _receipts_from_mixed(mixed: DataFrame) -> DataFrame:
     positive = (F.col("kind") == "transfer") & (F.col("value_wei") > 0)
     grouped = mixed.groupBy("address").agg(
         F.try_sum(F.when(positive, F.col("value_wei"))).alias("total_wei"),
-        F.max((F.col("kind") == "contract").cast("int")).alias("_contract"))
-    return (grouped.where((F.col("_contract") == 1) & F.col("total_wei").isNotNull())
-            .select("address", "total_wei"))
+        F.bool_or(positive).alias("_received"), F.bool_or(F.col("kind") == "contract").alias("_contract"))
+    return grouped.where(F.col("_contract") & F.col("_received")).select("address", "total_wei")
 
 
 def contract_receipts(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFrame:
@@ -75,8 +74,8 @@ def contract_receipts(tx_lines: DataFrame, contract_lines: DataFrame) -> DataFra
 
 
 def rank_order():
-    """Largest total first, ties broken by ascending address."""
-    return (F.col("total_wei").desc(), F.col("address").asc())
+    """Largest total first (NULL stands for one beyond 38 digits), ties broken by ascending address."""
+    return (F.col("total_wei").desc_nulls_first(), F.col("address").asc())
 
 
 def top_contracts(mixed_lines: DataFrame, k: int = 10) -> DataFrame:
@@ -107,7 +106,7 @@ def contract_value_share(tx_lines: DataFrame, contract_lines: DataFrame, k: int
     The grand total is a scalar subquery, so no row is paired with every other.
     """
     receipts = contract_receipts(tx_lines, contract_lines)
-    grand = receipts.agg(F.try_sum("total_wei").cast("double")).scalar()
+    grand = receipts.agg(fx.sum_of_sums("total_wei").cast("double")).scalar()
     ranked = top_k(receipts, rank_order(), k)
     share = F.col("total_wei").cast("double") / grand
     running = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)

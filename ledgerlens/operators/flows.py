@@ -37,11 +37,14 @@ def monthly_address_balances(lines: DataFrame) -> DataFrame:
     months = (t.select(fx.month_of(F.col("day")).alias("month"), F.inline(sides)).where(F.col("address") != "")
               .groupBy("address", "month").agg(F.try_sum("received").alias("received_wei"),
                                                F.try_sum("sent").alias("sent_wei")))
-    so_far = Window.partitionBy("address").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    change = F.try_subtract("received_wei", "sent_wei")
-    return (months.withColumn("change", change).withColumn("closing_wei", F.try_sum("change").over(so_far))
-            .select("address", "month", F.try_subtract("closing_wei", "change").alias("opening_wei"),
-                    "received_wei", "sent_wei", "closing_wei"))
+    by_month = Window.partitionBy("address").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A balance is unknown from the first month on whose change is.
+    known = ~F.bool_or(F.col("change").isNull()).over(so_far)
+    closed = months.withColumn("change", F.try_subtract("received_wei", "sent_wei")).withColumn(
+        "closing_wei", F.when(known, F.try_sum("change").over(so_far)))
+    return closed.select("address", "month", F.lag("closing_wei", 1, 0).over(by_month).cast(fx.WEI).alias("opening_wei"),
+                         "received_wei", "sent_wei", "closing_wei")
 
 
 def monthly_payments(lines: DataFrame) -> DataFrame:
@@ -76,9 +79,9 @@ def scam_exposure_value(lines: DataFrame, registry: DataFrame, hops: int = 3) ->
     payers = broadcast_if_small(steps.select(F.col("address").alias("sender"), (F.col("step") + 1).alias("hop")))
     reached = broadcast_if_small(steps.select(F.col("address").alias("recipient"), F.col("step").alias("hop")))
     per_recipient = payments.join(payers, "sender").join(reached, ["recipient", "hop"]).groupBy(
-        "hop", "month", "recipient").agg(F.try_sum("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"))
+        "hop", "month", "recipient").agg(fx.sum_of_sums("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"))
     return per_recipient.groupBy("hop", "month").agg(
-        F.try_sum("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"),
+        fx.sum_of_sums("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"),
         F.count(F.lit(1)).alias("recipients"))
 
 
@@ -95,9 +98,9 @@ def scam_cash_outs(lines: DataFrame, registry: DataFrame, labels: DataFrame, int
     arrived = payments.withColumnRenamed("recipient", "service").join(broadcast_if_small(services), "service")
     per_sender = arrived.join(broadcast_if_small(steps.withColumnRenamed("address", "sender")), "sender").groupBy(
         "service", "step", "names", "sender").agg(
-        F.try_sum("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"))
+        fx.sum_of_sums("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"))
     return per_sender.groupBy("service", "step", "names").agg(
-        F.try_sum("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"),
+        fx.sum_of_sums("value_wei").alias("value_wei"), F.sum("transfers").alias("transfers"),
         F.count(F.lit(1)).alias("senders"))
 
 

@@ -10,13 +10,15 @@ per-node result is a min or a sum) and by adaptive skew-join splitting.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import rules
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.scams import listed_addresses
-from ledgerlens.session import shared_dir
+from ledgerlens.session import fresh_dir, shared_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -112,6 +114,26 @@ def payment_graph(tx_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, nodes
 
 
+# Edges of one sender that are joined with its rank in one task.
+SLICE_EDGES = 100_000
+
+
+def _bucketed(df: DataFrame, *keys: str) -> tuple[DataFrame, str]:
+    """df as a table bucketed by ``keys``, which joins on them never shuffle, and the table's name."""
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(parts, *keys).write.format("parquet").bucketBy(parts, *keys).sortBy(*keys)
+     .option("path", fresh_dir(spark, "bucketed")).saveAsTable(name))
+    return spark.table(name), name
+
+
+def _inflow(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
+    """(node, inflow): the rank that each node gets over its edges in one round."""
+    sent = ranks.select(F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    return (weighted.join(sent, ["src", "slice"]).groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
+
+
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_iter: int = 500, check_every: int = 5) -> DataFrame:
     """Stationary PageRank (ranks sum to 1) by power iteration.
@@ -131,20 +153,22 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("address"), F.lit(None).cast("double").alias("rank"))
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _checkpoint(edges.join(out_degree, "src").select(
-        "src", "dst", (F.lit(damping) / F.col("deg")).alias("w")))
+    # Edges are dealt by sender once and stay where they are; the edges of a busy sender
+    # are cut into slices, and its rank is sent to each of them.
+    senders = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).withColumn("slices", F.ceil(F.col("deg") / SLICE_EDGES))
+    weighted = edges.join(senders, "src").select("src", F.pmod(F.xxhash64("dst"), "slices").alias("slice"), "dst",
+                                                 (F.lit(damping) / F.col("deg")).alias("w"))
+    weighted, name = _bucketed(weighted, "src", "slice")
+    nodes = _checkpoint(nodes.join(senders.select(F.col("src").alias("node"), "slices"), "node", "left"))
     base = F.lit((1.0 - damping) / n)
-    ranks = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    ranks = _checkpoint(nodes.select("node", "slices", F.lit(1.0 / n).alias("rank")))
     checked = ranks
     for step in range(1, max_iter + 1):
-        spread = weighted.join(ranks.withColumnRenamed("node", "src"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        ranks = nodes.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (base + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
+        ranks = nodes.join(_inflow(weighted, ranks), "node", "left").select(
+            "node", "slices", (base + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
         if step % check_every == 0:
             ranks = _checkpoint(ranks)
-            change = ranks.join(checked.withColumnRenamed("rank", "old"), "node").agg(
+            change = ranks.join(checked.select("node", F.col("rank").alias("old")), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
             checked = ranks
             if change is None or change < tol:
@@ -152,6 +176,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     else:
         raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds")
     ranks = _checkpoint(ranks)
+    edges.sparkSession.sql(f"DROP TABLE {name}")  # made above; nothing reads it any more
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select(F.col("node").alias("address"), (F.col("rank") / total).alias("rank"))
 

@@ -28,7 +28,7 @@ def scam_campaigns(registry: DataFrame, tx_lines: DataFrame) -> DataFrame:
     receipts = scams.scam_rule_transfers(tx_lines).join(listed, "recipient", "left_semi").groupBy(
         F.col("recipient").alias("address")).agg(F.count(F.lit(1)).alias("n"), F.try_sum("value_wei").alias("value"))
     received = addresses.join(receipts, "address", "left").groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("addresses"), F.sum("n").alias("transfers"), F.try_sum("value").alias("value_wei"))
+        F.count(F.lit(1)).alias("addresses"), F.sum("n").alias("transfers"), fx.sum_of_sums("value", F.col("n").isNotNull()).alias("value_wei"))
     members = campaigns.groupBy("campaign_id").agg(F.sort_array(F.collect_list("scam_id")).alias("scam_ids"))
     none = F.col("transfers").isNull()
     return members.join(received, "campaign_id", "left").select(

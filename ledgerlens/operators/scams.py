@@ -91,7 +91,7 @@ def scam_matches(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _value_by(matches: DataFrame, *keys: Column | str) -> DataFrame:
-    return matches.groupBy(*keys).agg(F.try_sum("value_wei").alias("value_wei"))
+    return matches.groupBy(*keys).agg(fx.sum_of_sums("value_wei").alias("value_wei"))
 
 
 def monthly_scam_value(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -120,37 +120,41 @@ def scams_by_address(registry: DataFrame) -> DataFrame:
 def scam_totals(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """All-time value and matched transfer rows per category."""
     return scam_matches(tx_lines, registry).groupBy("category").agg(
-        F.try_sum("value_wei").alias("value_wei"),
+        fx.sum_of_sums("value_wei").alias("value_wei"),
         F.try_sum("transfer_rows").cast("bigint").alias("transfer_rows"))
 
 
 def scam_value_by_status(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """All-time value and matched rows per category and reported status."""
     return scam_matches(tx_lines, registry).groupBy("category", "status").agg(
-        F.try_sum("value_wei").alias("value_wei"),
+        fx.sum_of_sums("value_wei").alias("value_wei"),
         F.try_sum("transfer_rows").cast("bigint").alias("transfer_rows"))
 
 
 def scam_shares(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Each category's share of all scam value (NULL when the total is zero)."""
     totals = scam_totals(tx_lines, registry)
-    grand = totals.agg(F.try_sum("value_wei").cast("string").cast("double")).scalar()
+    grand = totals.agg(fx.sum_of_sums("value_wei").cast("string").cast("double")).scalar()
     share = F.try_divide(F.col("value_wei").cast("string").cast("double"), grand)
     return totals.select("category", "value_wei", share.alias("share"))
 
 
 def leading_scam_by_month(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """The category with the most value in each month (ties: name, NULL last)."""
+    """The category with the most value in each month (ties: name, NULL last).
+
+    A value beyond 38 digits is NULL and counts as the most.
+    """
     monthly = monthly_scam_value(tx_lines, registry)
     order = Window.partitionBy("month").orderBy(
-        F.col("value_wei").desc(), F.col("category").asc_nulls_last())
+        F.col("value_wei").desc_nulls_first(), F.col("category").asc_nulls_last())
     return (monthly.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
             .select("month", "category", "value_wei"))
 
 
 def scam_frequency(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Days each category received a positive daily sum, and the first and last."""
-    daily = daily_scam_value(tx_lines, registry).where(F.col("value_wei") > 0)
+    # A sum beyond 38 digits is NULL, and positive.
+    daily = daily_scam_value(tx_lines, registry).where(F.coalesce(F.col("value_wei") > 0, F.lit(True)))
     return daily.groupBy("category").agg(
         F.count(F.lit(1)).alias("active_days"), F.min("day").alias("first_day"),
         F.max("day").alias("last_day"))
@@ -162,7 +166,7 @@ def scam_activity_span(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:
     return m.groupBy("scam_id", "category").agg(
         fx.epoch_to_time(F.min("first_epoch")).alias("first_seen"),
         fx.epoch_to_time(F.max("last_epoch")).alias("last_seen"),
-        F.try_sum("value_wei").alias("value_wei"),
+        fx.sum_of_sums("value_wei").alias("value_wei"),
         F.try_sum("transfer_rows").cast("bigint").alias("transfer_rows"))
 
 
@@ -170,11 +174,11 @@ def top_scam_recipients(tx_lines: DataFrame, registry: DataFrame, k: int = 20) -
     """The k listed addresses that received the most value (once per transfer)."""
     mark = broadcast_marker(listings(registry))
     received = _listed_daily_receipts(tx_lines, registry, mark).groupBy("recipient").agg(
-        F.try_sum("value_wei").alias("received_wei"))
+        fx.sum_of_sums("value_wei").alias("received_wei"))
     listed = mark(listed_addresses(registry))
     joined = received.join(listed, received["recipient"] == listed["address"]).select(
         "address", "received_wei", "scams")
-    order = (F.col("received_wei").desc(), F.col("address").asc())
+    order = (F.col("received_wei").desc_nulls_first(), F.col("address").asc())
     return top_k(joined, order, k).select(F.col("rank").cast("int"), "address", "received_wei", "scams")
 
 
@@ -191,11 +195,13 @@ def scam_pivot(long: DataFrame, period: str, categories=PIVOT_CATEGORIES,
                names=PIVOT_COLUMNS) -> DataFrame:
     """One row per period with a Wei column per category, 0 where none.
 
-    Periods matched only by other categories are rows of zeros.
+    Periods matched only by other categories are rows of zeros; a value beyond
+    38 digits is NULL.
     """
-    wide = long.groupBy(period).pivot("category", list(categories)).agg(F.try_sum("value_wei"))
-    return wide.select(period, *[F.coalesce(F.col(f"`{c}`"), F.lit(0).cast(fx.WEI)).alias(n)
-                                 for c, n in zip(categories, names)])
+    def cell(category: str) -> Column:
+        mine = F.coalesce(F.col("category") == category, F.lit(False))
+        return F.when(F.bool_or(mine), fx.sum_of_sums("value_wei", mine)).otherwise(F.lit(0).cast(fx.WEI))
+    return long.groupBy(period).agg(*[cell(c).alias(n) for c, n in zip(categories, names)])
 
 
 def monthly_scam_report(tx_lines: DataFrame, registry: DataFrame) -> DataFrame:

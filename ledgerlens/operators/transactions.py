@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import reference_sql as R
 from ledgerlens.functions import rules
+from ledgerlens.operators.joins import broadcast_if_small
 
 
 def scan_transactions(lines: DataFrame) -> DataFrame:
@@ -39,7 +40,13 @@ def transaction_line_quality(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Lines, compared byte for byte, that occur more than once, with copies."""
+    """Lines, compared byte for byte, that occur more than once, with copies.
+
+    Hashes are counted first, so only lines whose hash repeats are moved and compared.
+    """
+    hashed = lines.select("raw_line", F.xxhash64("raw_line").alias("_hash"))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    lines = hashed.join(broadcast_if_small(repeated), "_hash", "left_semi")
     return (lines.groupBy("raw_line").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 

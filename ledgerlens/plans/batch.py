@@ -268,7 +268,8 @@ def contract_creation_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Contracts are the loaded contract table (one row per address, its first
     creation line); value_to_new_contracts_wei is the positive value sent in
-    the creation month to the contracts created that month (0 when none).
+    the creation month to the contracts created that month (0 when none, NULL
+    beyond 38 digits).
     """
     from pyspark.sql import functions as F
 
@@ -282,13 +283,14 @@ def contract_creation_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                              fx.month_of(F.to_date("created_at")).alias("month"))
     received = (rules.transfers(t.tx_lines(), positive=True, timed=True)
                 .groupBy(F.col("recipient").alias("address"), fx.month_of(F.col("day")).alias("month"))
-                .agg(F.sum("value_wei").alias("value_wei")))
+                .agg(F.try_sum("value_wei").alias("value_wei"), F.lit(True).alias("received")))
     joined = created.join(received, ["address", "month"], "left")
     return joined.groupBy("month").agg(
         F.count(F.lit(1)).alias("contracts_created"),
         F.count_if("is_erc20").alias("erc20_created"),
         F.count_if("is_erc721").alias("erc721_created"),
-        F.coalesce(F.sum("value_wei"), F.lit(0).cast(fx.WEI)).alias("value_to_new_contracts_wei"))
+        F.when(F.bool_or("received"), fx.sum_of_sums("value_wei", F.coalesce("received", F.lit(False))))
+        .otherwise(F.lit(0).cast(fx.WEI)).alias("value_to_new_contracts_wei"))
 
 
 def daily_miner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

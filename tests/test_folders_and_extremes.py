@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from conftest import data_dir, lines_frame
 from ledgerlens.functions import fields as fx
 from ledgerlens.functions import rules
-from ledgerlens.operators import contracts, graph, miners
-from ledgerlens.plans import reports
+from ledgerlens.operators import contracts, flows, graph, insights, miners, scam_cases, scams
+from ledgerlens.plans import incremental, reports
+from ledgerlens.sources.registry import REGISTRY_SCHEMA
 from ledgerlens.sources.sinks import write_report
 from ledgerlens.streaming import jobs
 
@@ -49,6 +50,36 @@ def test_one_overflowing_total_leaves_the_others(spark):
     assert {r["miner"]: r["total_size"] for r in miners.size_by_miner(blocks).collect()} == {"m": None, "n": 5}
 
 
+def test_overflowing_sums_stay_unknown_in_every_report(spark):
+    """Two values of 38 nines need 39 digits; with a 7 on another day the total must not read 7."""
+    huge, day = "9" * 38, 86400
+    tx = lines_frame(spark, [f"1,0xs,0xb,{huge},1,1,{day}", f"2,0xs,0xb,{huge},1,1,{day}", f"3,0xs,0xb,7,1,1,{3 * day}"])
+    # Made-up registry rows and labels.
+    registry = spark.createDataFrame([(1, None, None, None, "Phishing", None, ["0xb"], "Active", None),
+                                      (2, None, None, None, "Scamming", None, ["0xs"], None, None)], REGISTRY_SCHEMA)
+    labels = spark.createDataFrame([("0xb", "service")], "address string, contract_name string")
+    totals = {
+        "monthly": scams.monthly_scam_value(tx, registry), "totals": scams.scam_totals(tx, registry),
+        "status": scams.scam_value_by_status(tx, registry), "leading": scams.leading_scam_by_month(tx, registry),
+        "span": scams.scam_activity_span(tx, registry), "exposure": flows.scam_exposure_value(tx, registry.where("scam_id = 2")),
+        "cash": flows.scam_cash_outs(tx, registry.where("scam_id = 2"), labels),
+        "campaigns": scam_cases.scam_campaigns(registry.where("scam_id = 1"), tx)}
+    assert {name: [r["value_wei"] for r in df.collect()] for name, df in totals.items()} == dict.fromkeys(totals, [None])
+    assert [r["share"] for r in scams.scam_shares(tx, registry).collect()] == [None]
+    assert [(r["value_wei"], r["day"].day) for r in scams.daily_scam_value(tx, registry).orderBy("day").collect()] == [(None, 2), (7, 4)]
+    assert [r["active_days"] for r in scams.scam_frequency(tx, registry).collect()] == [2]
+    assert [r["received_wei"] for r in scams.top_scam_recipients(tx, registry).collect()] == [None]
+    assert [tuple(r)[1:] for r in scams.monthly_scam_report(tx, registry).collect()] == [(None, 0, 0)]
+    assert [r["scam_wei"] for r in insights.monthly_overview(tx, registry).collect()] == [None]
+    known = lines_frame(spark, ["0xb,True,False,1,1"])
+    assert [r["total_wei"] for r in contracts.contract_receipts(tx, known).collect()] == [None]
+    next_month = lines_frame(spark, [f"9,0xs,0xb,5,1,1,{40 * day}"])
+    balances = flows.monthly_address_balances(tx.unionByName(next_month)).where("address = '0xb'").orderBy("month").collect()
+    assert [(r["opening_wei"], r["received_wei"], r["closing_wei"]) for r in balances] == [(0, None, None), (None, 5, None)]
+    merged = incremental.merge_totals(incremental.period_totals(tx, "month"), incremental.period_totals(next_month.unionByName(tx), "month"), "month")
+    assert [(r["tx_count"], r["total_value_wei"]) for r in merged.orderBy("month").collect()] == [(6, None), (1, 5)]
+
+
 def test_reports_keep_text_as_written(spark, scratch):
     rows = [("", 1), (" m ", 2), (None, 3), ("a,b", 4)]
     saved = write_report(spark.createDataFrame(rows, "miner string, n int"), f"{scratch}/report")

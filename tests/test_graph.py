@@ -94,3 +94,22 @@ def test_exposure_hops_on_handmade_lines(spark):
     rows = {r["address"]: (r["hop"], r["sources"])
             for r in graph.scam_exposure_hops(lines_frame(spark, lines), registry).collect()}
     assert rows == {"0xa": (1, 1), "0xb": (1, 1), "0xc": (2, 2), "0xd": (3, 1)}
+
+
+def test_pagerank_moves_no_edges_between_rounds(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SLICE_EDGES", 3)  # most senders have several slices
+    edges = spark.range(900).selectExpr("concat('a', id % 7) AS src", "concat('b', id) AS dst", "0L AS slice", "1.0D AS w")
+    table, name = graph._bucketed(edges, "src", "slice")
+    ranks = spark.range(7).selectExpr("concat('a', id) AS node", "1L AS slices", "2.0D AS rank")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = graph._inflow(table, ranks)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.agg({"inflow": "sum"}).first()[0] == 1800
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql(f"DROP TABLE {name}")
+    above_scan = plan[plan.index("SortMergeJoin"):plan.index("FileScan")]
+    assert "Exchange" not in above_scan
+    pairs, nodes = graph.payment_graph(LedgerTables(spark, data_dir("sf0.001")).tx_lines())
+    assert sum(r["rank"] for r in graph.pagerank(pairs, nodes).collect()) == pytest.approx(1)
