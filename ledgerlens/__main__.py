@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerlens.plans import analytics, batch, incremental, ingest, investigations, pricing, reports
+from ledgerlens.plans import address_book, analytics, batch, incremental, ingest, investigations, pricing, reports
 from ledgerlens.session import build_session
 from ledgerlens.streaming import jobs as streaming
 
-MODULES = (batch, reports, ingest, incremental, pricing, analytics, investigations, streaming)
+MODULES = (batch, reports, ingest, incremental, pricing, analytics, investigations, address_book, streaming)
 
 
 def available_jobs() -> dict:

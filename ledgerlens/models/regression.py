@@ -9,8 +9,11 @@ features with an unpenalized intercept and at most 10 solver iterations.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -90,3 +93,42 @@ def evaluate(scored: DataFrame) -> DataFrame:
         (F.var_pop(LABEL) * F.count(F.lit(1))).alias("_sst"))
     return out.select("n_rows", "mae", "rmse",
                       (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"))
+
+
+def backtest(rows: DataFrame, models: dict[str, Sequence[str]], first_month: dt.date, fits_at_once: int = 4) -> DataFrame:
+    """Per model and month from ``first_month`` on: fitted on all earlier months, scored on this one.
+
+    ``rows`` has a day, the label and all features, without NULLs.  The errors stand
+    beside those of always predicting the mean price of the training rows; without
+    training rows they are NULL.  There is one fit per model and month, and all months
+    are scored in one pass.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("month", F.trunc("day", "month")).persist()
+    try:
+        months = [r["month"] for r in rows.where(F.col("month") >= F.lit(first_month)).select("month").distinct().collect()]
+
+        def fitted(case: tuple[str, dt.date]) -> tuple:
+            name, month = case
+            train = assemble_features(rows.where(F.col("month") < F.lit(month)), models[name]).select("features", LABEL)
+            count, mean = train.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
+            if not count:
+                return name, month, 0, None, None, None, None
+            model = estimator().fit(train)
+            return name, month, count, mean, model.summary.r2, float(model.intercept), model.coefficients.toArray().tolist()
+
+        with ThreadPool(fits_at_once) as pool:
+            fits = pool.map(inheritable_thread_target(spark)(fitted), [(name, month) for name in models for month in months])
+        fits = spark.createDataFrame(fits, "model string, month date, train_rows long, mean double, train_r2 double, "
+                                           "intercept double, weights array<double>")
+        terms = {name: F.array(*[F.col(c).cast("double") for c in columns]) for name, columns in models.items()}
+        inputs = F.coalesce(*[F.when(F.col("model") == name, values) for name, values in terms.items()])
+        prediction = F.col("intercept") + F.aggregate(F.zip_with(inputs, "weights", lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+        error = prediction - F.col(LABEL)
+        scored = rows.join(F.broadcast(fits), "month").groupBy("model", "month").agg(
+            F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"), F.first("train_r2").alias("train_r2"),
+            F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(F.col(LABEL) - F.col("mean"))).alias("baseline_mae"))
+        return spark.createDataFrame(scored.collect(), scored.schema)  # one row per model and month
+    finally:
+        rows.unpersist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import fields as fx
@@ -144,6 +144,19 @@ def daily_active_addresses(tx_lines: DataFrame) -> DataFrame:
              F.col("addresses").cast("bigint").alias("addresses"))
 
 
+def sender_retention(tx_lines: DataFrame) -> DataFrame:
+    """Per month in which senders started, and later month: how many of them sent, and how often."""
+    tx = rules.strict_transactions(tx_lines).where(F.col("from_address") != "")
+    months = tx.groupBy(F.col("from_address").alias("sender"), fx.month_of(F.to_date("block_time")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"))
+    started = months.withColumn("cohort", F.min("month").over(Window.partitionBy("sender")))
+    active = started.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("n").alias("tx_count"))
+    # All senders of a cohort are active in its own month.
+    size = F.max(F.when(F.col("month").eqNullSafe(F.col("cohort")), F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort", "month", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"), "tx_count")
+
+
 DAILY_ACTIVITY_SQL = f"""WITH {R.ACTIVITY_ROWS}
 SELECT day, count(*) AS tx_count, {R.mean('sum(value_wei)', 'count(*)')} AS mean_value_wei
 FROM activity GROUP BY day"""
@@ -175,3 +188,11 @@ LEFT JOIN (SELECT day, count(DISTINCT from_address) AS senders FROM t WHERE from
 LEFT JOIN (SELECT day, count(DISTINCT to_address) AS recipients FROM t WHERE to_address <> '' GROUP BY day) r
   ON t.day = r.day
 LEFT JOIN (SELECT day, count(DISTINCT address) AS addresses FROM ends GROUP BY day) a ON t.day = a.day"""
+
+SENDER_RETENTION_SQL = f"""WITH {R.TX_PARSED},
+months AS (SELECT from_address AS sender, {R.month(R.day('epoch'))} AS month, count(*) AS n
+           FROM tx_parsed WHERE {R.STRICT} AND from_address <> '' GROUP BY ALL),
+started AS (SELECT *, min(month) OVER (PARTITION BY sender) AS cohort FROM months),
+sizes AS (SELECT cohort, count(DISTINCT sender) AS cohort_size FROM started GROUP BY cohort)
+SELECT s.cohort, month, cohort_size, count(*) AS active, count(*) / cohort_size AS retention, sum(n) AS tx_count
+FROM started s JOIN sizes ON s.cohort IS NOT DISTINCT FROM sizes.cohort GROUP BY s.cohort, month, cohort_size"""

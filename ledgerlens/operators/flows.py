@@ -104,6 +104,39 @@ def scam_cash_outs(lines: DataFrame, registry: DataFrame, labels: DataFrame, int
         F.count(F.lit(1)).alias("senders"))
 
 
+def scam_money_trail(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every address that scam money can have reached: first block, transfers and value.
+
+    A transfer to a listed address is suspect, and so is one whose sender received a
+    suspect transfer in the same or a lower block.  The lowest such block of each
+    address is followed from payment to payment until none falls any more; only
+    addresses whose block has just fallen pay on in the next round.
+    """
+    p = rules.parse_transaction_lines(lines, ("block_number", "from_address", "to_address", "value_wei"))
+    transfers = p.where((p["n_fields"] == 7) & p["block_number"].isNotNull() & (p["value_wei"] > 0) & (p["to_address"] != "")).select(
+        "block_number", F.col("from_address").alias("sender"), F.col("to_address").alias("recipient"), "value_wei")
+    listed = broadcast_if_small(listed_addresses(registry).select(F.col("address").alias("recipient"), F.lit(True).alias("listed")))
+    paid = transfers.groupBy("sender", "recipient", "block_number").agg(
+        F.count(F.lit(1)).alias("transfers"), F.try_sum("value_wei").alias("value_wei"))
+    paid = _checkpoint(paid.join(listed, "recipient", "left").withColumn("listed", F.coalesce("listed", F.lit(False))))
+
+    lowest = F.min("block_number").alias("first_block")
+    reached = _checkpoint(paid.where("listed").groupBy(F.col("recipient").alias("sender")).agg(lowest))
+    fallen = reached
+    while not fallen.isEmpty():
+        onward = paid.where(~F.col("listed")).join(broadcast_if_small(fallen), "sender").where(
+            F.col("block_number") >= F.col("first_block")).groupBy(F.col("recipient").alias("sender")).agg(lowest)
+        known = reached.withColumnRenamed("first_block", "known")
+        fallen = _checkpoint(onward.join(known, "sender", "left").where(
+            F.col("known").isNull() | (F.col("first_block") < F.col("known"))).drop("known"))
+        reached = _checkpoint(reached.unionByName(fallen).groupBy("sender").agg(F.min("first_block").alias("first_block")))
+
+    suspect = paid.join(broadcast_if_small(reached), "sender", "left").where(
+        F.col("listed") | (F.col("block_number") >= F.col("first_block")))
+    return suspect.groupBy(F.col("recipient").alias("address")).agg(
+        F.bool_or("listed").alias("listed"), lowest, F.sum("transfers").alias("transfers"), fx.sum_of_sums("value_wei").alias("value_wei"))
+
+
 _ALL_TRANSFERS = f"""{R.tx_parsed("(SELECT raw_line FROM tx_lines UNION ALL SELECT raw_line FROM internal_lines)")},
 paid AS (SELECT from_address AS sender, to_address AS recipient, value_wei, {R.month(R.day('epoch'))} AS month
          FROM tx_parsed WHERE n_fields = 7 AND value_wei > 0 AND epoch IS NOT NULL)"""
@@ -146,3 +179,15 @@ s2 AS (FROM s1 UNION ALL SELECT DISTINCT recipient, 2 FROM p WHERE sender IN (SE
        AND recipient NOT IN (SELECT address FROM s1) AND recipient NOT IN (SELECT service FROM services))
 SELECT service, step, names, sum(value_wei) AS value_wei, count(*) AS transfers, count(DISTINCT sender) AS senders
 FROM p JOIN services ON recipient = service JOIN s2 ON sender = s2.address GROUP BY service, step, names"""
+
+SCAM_MONEY_TRAIL_SQL = f"""WITH RECURSIVE {_ALL_TRANSFERS}, {_LISTED},
+moved AS (SELECT from_address AS sender, to_address AS recipient, block_number, value_wei,
+                 to_address IN (SELECT address FROM listed) AS listed
+          FROM tx_parsed WHERE n_fields = 7 AND block_number IS NOT NULL AND value_wei > 0 AND to_address <> ''),
+reached AS (SELECT DISTINCT recipient AS address, block_number FROM moved WHERE listed
+            UNION SELECT m.recipient, m.block_number FROM reached r JOIN moved m
+                  ON m.sender = r.address AND m.block_number >= r.block_number),
+firsts AS (SELECT address, min(block_number) AS first_block FROM reached GROUP BY address)
+SELECT recipient AS address, bool_or(listed) AS listed, min(block_number) AS first_block, count(*) AS transfers,
+       sum(value_wei) AS value_wei
+FROM moved LEFT JOIN firsts ON sender = address WHERE listed OR block_number >= first_block GROUP BY recipient"""

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.models import scam_risk
-from ledgerlens.operators import contracts, exports, flows, local_days, scam_cases
+from ledgerlens.operators import activity, contracts, exports, flows, local_days, scam_cases, scam_lists
 from ledgerlens.operators.projections import numeric_cells
+from ledgerlens.plans.ingest import publish_with_quarantine
+from ledgerlens.session import job_dir
 from ledgerlens.sources.lines import LedgerTables
+from ledgerlens.sources.store import VersionedTable
 
 
 def monthly_address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +70,29 @@ def local_day_report(spark: SparkSession, data_dir: str, tz: str = "America/New_
     return local_days.local_day_report(t.tx_lines(), t.scam_registry(), tz)
 
 
+def scam_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When scam money can first have reached each address, and how much came that way."""
+    t = LedgerTables(spark, data_dir)
+    return flows.scam_money_trail(t.all_transfer_lines(), t.scam_registry())
+
+
+def scam_block_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The published block list of scam addresses, replacing the previous one, read back.
+
+    Registry elements that are no address go to its quarantine.
+    """
+    t = LedgerTables(spark, data_dir)
+    listed, bad = scam_lists.clean_listings(t.scam_registry())
+    table = VersionedTable(spark, out_dir or job_dir(spark, "scam_block_list", data_dir))
+    publish_with_quarantine(table, scam_lists.scam_block_list(listed, t.tx_lines()), bad)
+    return table.read()
+
+
+def sender_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many senders of each starting month still send in every later month."""
+    return activity.sender_retention(LedgerTables(spark, data_dir).tx_lines())
+
+
 # Investigations that can be run together by name, with the columns that identify a row of each.
 INVESTIGATIONS = {
     "scam_exposure_value": (scam_exposure_value, ("hop", "month")),

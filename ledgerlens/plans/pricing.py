@@ -101,6 +101,13 @@ def forecast_after_cutoff(spark: SparkSession, data_dir: str, out_dir: str | Non
     return rg.predict_prices(model, later, fe.LOW_FEATURES, floor=0.0).select("day", "volume", "price", "prediction")
 
 
+def price_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models as they would be used: fitted on past months only and scored on the next."""
+    t = LedgerTables(spark, data_dir)
+    rows = high_feature_rows(t.price_quotes(), t.tx_lines())
+    return rg.backtest(rows, {"low": fe.LOW_FEATURES, "high": fe.HIGH_FEATURES}, fe.FIRST_TEST_MONTH)
+
+
 def _typed_daily(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast cells of a headed daily file; bad cells become NULL."""
     return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in types.items()])

@@ -45,3 +45,10 @@ good AS (SELECT DISTINCT raw_line, block_number, from_address, to_address, value
 SELECT block_number, from_address, NULLIF(to_address, '') AS to_address, value_wei, gas,
        gas_price_wei, {R.time('epoch')} AS block_time
 FROM good"""
+
+STREAM_MINER_FEES_SQL = f"""WITH {R.TX_PARSED},
+blocks AS (SELECT DISTINCT {R.long_('f[1]')} AS block_number, f[3] AS miner
+           FROM (SELECT string_split(raw_line, ',') AS f FROM block_lines) WHERE len(f) = 9)
+SELECT miner, {R.month(R.day('epoch'))} AS month, count(*) AS tx_count,
+       sum(CAST(gas AS DECIMAL(19,0)) * CAST(gas_price_wei AS DECIMAL(19,0))) AS fee_wei
+FROM tx_parsed JOIN blocks USING (block_number) WHERE {R.STRICT} GROUP BY ALL"""

@@ -8,9 +8,10 @@ import pytest
 from conftest import data_dir, lines_frame
 from ledgerlens.functions import rules
 from ledgerlens.models import features
+from ledgerlens.operators import activity, flows, scam_lists
 from ledgerlens.operators.local_days import local_day_report
 from ledgerlens.operators.scam_cases import scam_campaigns
-from ledgerlens.plans import batch, ingest, investigations, pricing, reports
+from ledgerlens.plans import address_book, batch, ingest, investigations, pricing, reports
 from ledgerlens.sources.lines import LedgerTables
 from ledgerlens.sources.registry import REGISTRY_SCHEMA
 from ledgerlens.sources.sinks import CSV_OPTIONS
@@ -97,3 +98,49 @@ def test_jobs_take_the_parsed_table_until_the_lines_change(spark, exports, job):
     assert rows() == from_lines
     lines_frame(spark, ["1,0xa,0xb,5,1,1,1500000000"]).write.mode("append").text(f"{exports}/tx_lines")
     assert not rules.is_parsed(LedgerTables(spark, exports).tx_lines())
+
+
+def test_money_trail_follows_time(spark):
+    # Made-up transfers: 0xbad is listed; 0xa pays it, and was paid by it before and after.
+    lines = ["5,0xa,0xbad,10,1,1,1", "7,0xbad,0xb,3,1,1,1", "4,0xbad,0xearly,3,1,1,1", "7,0xb,0xc,2,1,1,1", "6,0xb,0xd,2,1,1,1",
+             "9,0xc,0xb,1,1,1,1", "9,0xc,0xb,1,1,1,1", "20,0xc,0xbad,1,1,1,1", "8,0xb,0xzero,0,1,1,1", "8,0xb,,5,1,1,1", "no,0xb,0xe,5,1,1,1",
+             f"9,0xc,0xhuge,{'9' * 38},1,1,1", f"10,0xc,0xhuge,{'9' * 38},1,1,x", "11,0xhuge,0xf,1,1,1,1"]
+    rows = flows.scam_money_trail(lines_frame(spark, lines), registry(spark, [(1, "S", ["0xbad", None]), (2, "S", ["0xnone"])])).collect()
+    assert {r["address"]: tuple(r)[1:] for r in rows} == {
+        "0xbad": (True, 5, 2, 11), "0xb": (False, 7, 3, 5), "0xc": (False, 7, 1, 2), "0xhuge": (False, 9, 2, None), "0xf": (False, 11, 1, 1)}
+
+
+def test_long_chains_of_payments_are_followed(spark):
+    lines = lines_frame(spark, [f"{i},0x{i},0x{i + 1},1,1,1,1" for i in range(25)])
+    rows = flows.scam_money_trail(lines, registry(spark, [(1, "S", ["0x1"])])).collect()
+    assert {r["address"]: r["first_block"] for r in rows} == {f"0x{i + 1}": i for i in range(25)}
+
+
+def test_block_list_ignores_how_addresses_are_written(spark):
+    clean = "0x" + "ab" * 20
+    scams = registry(spark, [(3, " Phishing ", [clean.upper().replace("X", "x") + "\t", "oops"]), (1, "phishing", ["\n" + clean]), (2, " ", [None, clean[:-1]])])
+    listed, bad = scam_lists.clean_listings(scams)
+    tx = lines_frame(spark, [f"1,0xs,{clean.upper()} ,5,1,1,1,extra", f"1,0xs,{clean},2,1,1,1", f"1,0xs,{clean},x,1,1,1"])
+    assert [tuple(r) for r in scam_lists.scam_block_list(listed, tx).collect()] == [(clean, [1, 3], ["phishing"], False, 2, 7)]
+    assert {tuple(r) for r in bad.collect()} == {(2, None), (2, clean[:-1]), (3, "oops")}
+
+
+def test_profiles_count_both_sides(spark):
+    tx = lines_frame(spark, ["1,0xa,0xb,5,1,1,100", "1,0xa,0xb,5,1,1,100", "2,0xc,0xa,1,1,1,50", "3,0xa,0xa,7,1,1,300", "4,0xa,,9,1,1,200",
+                             f"5,0xc,0xd,{'9' * 38},1,1,1", f"5,0xc,0xd,{'9' * 38},1,1,1", "6,0xc,0xe,1,1,1,1"])
+    blocks = spark.createDataFrame([(9, "0xm"), (8, "0xb"), (7, "")], "block_number long, miner string").selectExpr(
+        "*", "timestamp_seconds(block_number) AS block_time")
+    known = spark.createDataFrame([("0xb", True, [4]), ("0xunused", True, [])], "address string, is_contract boolean, scam_ids array<bigint>")
+    rows = {r["address"]: r for r in address_book.profiles(tx, blocks, known).collect()}
+    assert set(rows) == {"0xa", "0xb", "0xc", "0xd", "0xe", "0xm"}
+    assert tuple(rows["0xa"])[3:] == (4, 2, 26, 8, 2, "0xb", 0, False, [])
+    assert tuple(rows["0xb"])[3:] == (0, 2, 0, 10, 1, "0xa", 1, True, [4]) and rows["0xb"]["first_seen"].timestamp() == 8
+    assert (rows["0xc"]["sent_wei"], rows["0xc"]["received_wei"], rows["0xc"]["top_partner"]) == (None, 0, "0xd")
+    assert tuple(rows["0xm"])[3:] == (0, 0, 0, 0, 0, None, 1, False, [])
+
+
+def test_cohorts_account_for_every_transaction(spark):
+    month = 31 * 86400
+    tx = lines_frame(spark, [f"1,0xa,0xb,5,1,1,{t}" for t in (1, 2, month, 3 * month)] + [f"1,0xb,0xb,5,1,1,{month}", "1,,0xb,5,1,1,1"])
+    rows = {(r["cohort"].month, r["month"].month): tuple(r)[2:] for r in activity.sender_retention(tx).collect()}
+    assert rows == {(1, 1): (1, 1, 1.0, 2), (1, 2): (1, 1, 1.0, 1), (1, 4): (1, 1, 1.0, 1), (2, 2): (1, 1, 1.0, 1)}
