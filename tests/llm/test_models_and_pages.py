@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,44 @@ def test_names_of_layouts_do_not_hide_articles(page):
     assert html_extraction.main_text(page.format(STORY)) == STORY.strip()
 
 
+@pytest.mark.parametrize("page", [
+    "<form><div class='search'><label>Search</label></div><article><p>{}</article></form>",
+    "<form><nav><a>Home</a></nav><div><p>{}</div></form>",
+    "<nav><ul><li><a>Home</a><li><a>News</a></ul><article><p>{}</article>",
+    "<nav><ul><li><a>Home</a><li><a>News</a></ul><div><p>{}</div>",
+    "<head><title>T</title><body><div><p>{}</div>",
+    "<article><p>{}<p class='advert'>Buy this now, it is really cheap today</article>",
+    "<article><p class='notice'>This page moved to another place last year.<p>{}</article>",
+    "<div><p>{}</p><table class='sidebar'><tr><td>Read these other stories as well today</table></div>",
+    "<div><p>{}</p><blockquote class='comment'>I liked this story a lot, thank you all!</blockquote></div>"]
+    + [f"<div><p>{{}}</p><div class='{name}'><p>A line of some other text that is long enough.</div></div>"
+       for name in ("reader-comments", "comment-body", "cookie-banner", "ad-container")]
+    + ["<article><p>{}</article><section class='comments'>"
+       + "<article class='comment-body'><p>I liked this story a lot, thank you all!</article>" * 50 + "</section>"])
+def test_text_around_articles_goes(page):
+    assert html_extraction.main_text(page.format(STORY)) == STORY.strip()
+
+
+def test_headers_of_articles_and_optional_breaks_stay():
+    page = f"<header>Site</header><article><header class='header'><h1>Title</h1></header><p>{STORY}super<wbr/>cali</article>"
+    assert html_extraction.main_text(page) == f"Title\n{STORY}supercali"
+
+
+def test_smoothed_ratio_chooses_the_content(monkeypatch):
+    links = "<div><ul>" + "<li><a href='/a'>Link</a></li>" * 8 + "</ul></div>"
+    page = f"{links}<div><h2>Part</h2><p>{STORY}</div>{links}"
+    assert html_extraction.main_text(page) == f"Part\n{STORY.strip()}"
+    monkeypatch.setattr(html_extraction, "_smoothed", np.ones_like)
+    assert html_extraction.main_text(page).count("Link") == 16
+
+
+def test_null_pages_and_empty_tables(spark):
+    pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>a"), (3, "<p>a")], "page_id long, html string")
+    texts = pages.select("page_id", html_extraction.extracted_text("html").alias("text"))
+    assert sorted(map(tuple, texts.collect())) == [(1, ""), (2, ""), (3, "a"), (3, "a")]
+    assert texts.where("page_id > 3").count() == pages.limit(0).select(html_extraction.extracted_text("html")).count() == 0
+
+
 def test_conversations_round_trip(spark):
     rng = random.Random(4)
     # Made-up turns full of control strings.
