@@ -154,6 +154,10 @@ class VersionedTable:
         numbers = self._commit_numbers()
         return numbers[-1] if numbers else -1
 
+    def folders(self, version: str) -> list[str]:
+        """The names of what lies directly in a written version's folder."""
+        return self._files.list_names(f"{self.root}/{version}")
+
     def publish(self, df: DataFrame, fmt: str = "parquet",
                 partition_by: list[str] | None = None,
                 options: dict[str, str] | None = None,
