@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.rows import text_key, without_rows
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import BROADCAST_ROW_LIMIT
 
 # Everything but digits, ASCII letters and non-ASCII characters separates words.
 WORD_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -50,13 +50,27 @@ def item_windows(items: DataFrame, window: int = 10) -> DataFrame:
             .groupBy("size", "key", "passage").agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids")))
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def _with_known_hash(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, found without moving any words but those of such documents, once each."""
+    places = (rows.select("doc_id", "text_key", "at", "key").join(keys.distinct(), "key", "left_semi")
+              .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
+              .agg(F.collect_set(F.struct("at", "key")).alias("places")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text"))
+    return rows.where(F.col("at") < 0).join(places, same).select(
+        "doc_id", "text_key", "words", "n_words", F.inline("places"))
+
+
+def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10,
+                   broadcast_windows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit, item_ids.
 
     ``n_hit`` counts the words that lie in any occurrence of an item window and
     ``item_ids`` lists the items found, sorted as strings.  Rows that repeat both
     id and text are reported as often as they occur.  NULL and empty texts have
     no words and no hits.
+
+    Up to ``broadcast_windows`` windows of a size are copied to every executor.  Of
+    more, only hashes are joined, and words are compared where those are equal.
     """
     windows = item_windows(items, window)
     sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
@@ -66,14 +80,22 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10) -> DataF
                            F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
     found = None
     for size in sizes or [window]:
-        lookup = broadcast_if_small(windows.where(F.col("size") == size).select("key", "passage", "item_ids"))
+        lookup = windows.where(F.col("size") == size).select("key", "passage", "item_ids")
         key = F.when((F.col("at") >= 0) & (F.col("at") + size <= F.col("n_words")),
                      _window_hash(F.col("words"), F.col("at"), size))
-        rows = scanned if found is None else scanned.where(F.col("at") >= 0)
-        hits = (rows.withColumn("key", key).join(lookup, "key", "left")
-                .where(F.col("passage").isNotNull() | (F.col("at") < 0))
-                .where((F.col("at") < 0) | (F.col("passage") == _window_text(F.col("words"), F.col("at"), size)))
-                .select("doc_id", "text_key", "n_words", "at", F.lit(size).alias("size"), "item_ids"))
+        there = _window_text(F.col("words"), F.col("at"), size)
+        rows = scanned.withColumn("key", key)
+        if lookup.limit(broadcast_windows + 1).count() <= broadcast_windows:
+            rows = rows if found is None else rows.where(F.col("at") >= 0)
+            hits = (rows.join(F.broadcast(lookup), "key", "left")
+                    .where(F.col("passage").isNotNull() | (F.col("at") < 0))
+                    .where((F.col("at") < 0) | (F.col("passage") == there)))
+        else:
+            hits = (_with_known_hash(rows, lookup.select("key")).withColumn("there", there).drop("words")
+                    .join(lookup, "key").where(F.col("passage") == F.col("there")))
+            if found is None:
+                hits = hits.unionByName(scanned.where(F.col("at") < 0).drop("words"), allowMissingColumns=True)
+        hits = hits.select("doc_id", "text_key", "n_words", "at", F.lit(size).alias("size"), "item_ids")
         found = hits if found is None else found.unionByName(hits)
     # A document's hits are never more than its words, so they fit one row as its text does.
     spans = F.array_sort(F.collect_set(F.when(F.col("at") >= 0, F.struct("at", "size"))))

@@ -98,9 +98,10 @@ def test_contamination_matches_scan(spark, docs):
                     hit.update(range(at, at + size))
                     found |= windows[tuple(w[at:at + size])]
         expected[i] = (len(w), len(hit), sorted(found))
-    rows = decontamination.benchmark_hits(docs, items).collect()
-    assert len(rows) == docs.count()
-    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"]) for r in rows} == expected
+    for broadcast_windows in (1_000, 1, 0):
+        rows = decontamination.benchmark_hits(docs, items, broadcast_windows=broadcast_windows).collect()
+        assert len(rows) == docs.count()
+        assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"]) for r in rows} == expected
     clean = decontamination.remove_contaminated(docs, items)
     assert clean.columns == docs.columns
     assert {r["doc_id"] for r in clean.collect()} == {i for i, e in expected.items() if not e[1]}
