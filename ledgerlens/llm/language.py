@@ -18,10 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.textbytes import Block, character_grams, text_blocks
+from ledgerlens.operators.ranking import top_k_per_group
 
 GRAM_SIZES = (3, 4)
 UNDETERMINED = "und"
@@ -79,10 +80,9 @@ def fit_language_filters(docs: DataFrame, max_texts: int = 2_000, max_grams: int
                                                "gram": names.view(np.int64), "n": n})
                 done += block.rows
 
-    frequent = (sample.mapInArrow(count, "bit int, gram long, n long")
-                .groupBy("bit", "gram").agg(F.sum("n").alias("n"))
-                .withColumn("place", F.row_number().over(Window.partitionBy("bit").orderBy(F.desc("n"), "gram")))
-                .where(F.col("place") <= max_grams).select("bit", "gram").toPandas())
+    counts = sample.mapInArrow(count, "bit int, gram long, n long").groupBy("bit", "gram").agg(F.sum("n").alias("n"))
+    frequent = top_k_per_group(counts, ["bit"], [F.desc("n"), F.col("gram")], max_grams, spread=["gram"],
+                               buckets=8).select("bit", "gram").toPandas()
     masks = np.zeros(1 << _TABLE_BITS, dtype=np.uint64)
     grams = frequent["gram"].to_numpy(np.int64).view(np.uint64)
     bits = np.uint64(1) << frequent["bit"].to_numpy(np.uint64)
