@@ -1,11 +1,11 @@
 """Removing passages that repeat across documents, by content-defined chunking.
 
-A gear rolling hash over the bytes decides where chunks begin, so equal passages
-are chunked alike wherever they stand, whatever was inserted before them and
-whether or not their words are spaced.  Chunks half as long as the shortest
-passage overlap or touch, and every passage of ``min_bytes`` holds a whole one.
-Chunks that an earlier document has are anchors: each match is followed in that
-document's text to its true ends, and removed if it is long enough.
+A gear rolling hash over the bytes decides where one chunk ends and the next begins:
+wherever it is smaller than at all places nearby.  Chunks so vary in length, and equal
+passages are chunked alike wherever they stand, whatever was inserted before them
+and whether or not their words are spaced.  Chunks that an earlier document has are
+anchors: each match is followed in that document's text to its true ends, and removed
+if it is long enough.
 """
 
 from __future__ import annotations
@@ -23,12 +23,17 @@ from ledgerlens.llm.textbytes import SpanHashes, mix, rows_of, text_blocks
 from ledgerlens.operators.joins import broadcast_if_small
 
 SPANS = "array<struct<start: int, end: int>>"
-# Bytes that the rolling hash looks at; no chunk is shorter.
+# Bytes that the rolling hash looks at.
 GEAR_BYTES = 32
+# Chunks are longer than this, about twice as long on average, and at most eight times.
+SHORTEST_CHUNK = 24
+LONGEST_CHUNK = 8 * SHORTEST_CHUNK
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _SPACE = b" \t\n\v\f\r"
 # Bytes; unbroken strings beyond this are cut anywhere.
 LONGEST_WORD = 64
+# Bytes a word on average from which text has no spaced words to count.
+UNSPACED = 20
 # Runs, with the text around them, that may be copied to every executor.
 BROADCAST_RUNS = 100_000
 
@@ -41,77 +46,80 @@ def _gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def _chunk_starts(data: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """Where chunks of ``size`` bytes begin: at the smallest hash of any ``size`` neighbouring places.
-
-    The choice among neighbours depends on nothing but the ``2 * size - 1`` bytes
-    of their chunks, and the next chunk begins at most ``size`` bytes later.
-    """
-    reach = 2 * size - 1
-    if len(data) < reach:
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places inside texts whose hash is the smallest of all within ``SHORTEST_CHUNK`` bytes."""
+    near = 2 * SHORTEST_CHUNK + 1
+    if len(data) < near + GEAR_BYTES - 1:
         return np.zeros(0, np.int64)
     ahead = _gear_hashes(data)[GEAR_BYTES - 1:].astype(np.uint64)
     least = (ahead << np.uint64(32)) | np.arange(len(ahead), dtype=np.uint64)
     width = 1
-    while width < size:
-        step = min(width, size - width)
+    while width < near:
+        step = min(width, near - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-    inside = np.flatnonzero(left[:len(least)] >= reach)
-    chosen = np.zeros(len(data), dtype=bool)
-    chosen[(least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
-    return np.flatnonzero(chosen)
+    middle = np.arange(len(least)) + SHORTEST_CHUNK
+    left = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data)))[:len(least)]
+    return middle[((least & np.uint64(0xFFFFFFFF)).astype(np.int64) == middle) & (left >= near + GEAR_BYTES - 1)]
+
 
+def _chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of all chunks but very short ones at the ends of texts."""
+    starts = np.union1d(bounds[:-1][np.diff(bounds) > 0], _cuts(data, bounds)).astype(np.int64)
+    ends = np.append(starts[1:], len(data))
+    # Text that repeats after a few bytes has no cuts of its own.
+    pieces = -(-(ends - starts) // LONGEST_CHUNK)
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(starts, pieces) + piece * LONGEST_CHUNK
+    ends = np.minimum(starts + LONGEST_CHUNK, np.repeat(ends, pieces))
+    whole = ends - starts > SHORTEST_CHUNK
+    return starts[whole], ends[whole]
 
-def chunks(text: Column | str, size: int) -> Column:
+
+def chunks(text: Column | str) -> Column:
     """The chunks of each text by byte position; ``again`` marks repeats inside the text."""
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield _chunks(texts, size)
-    return F.arrow_udf(found, "array<struct<at: int, digest: long, again: boolean>>")(text)
+            yield _chunks(texts)
+    return F.arrow_udf(found, "array<struct<at: int, length: int, digest: long, again: boolean>>")(text)
 
 
-def _chunks(texts: pa.Array, size: int) -> pa.Array:
-    columns, sizes = [[np.zeros(0, np.int64)] * 3], [np.zeros(1, np.int64)]
+def _chunks(texts: pa.Array) -> pa.Array:
+    columns, sizes = [[np.zeros(0, np.int64)] * 4], [np.zeros(1, np.int64)]
     for block in text_blocks(texts):
-        starts = _chunk_starts(block.data, block.bounds, size)
+        starts, ends = _chunk_bounds(block.data, block.bounds)
         row = rows_of(starts, block.bounds)
-        digest = SpanHashes(block.data).of(starts, starts + size)
+        digest = SpanHashes(block.data).of(starts, ends)
         again = np.ones(len(starts), dtype=bool)
         again[np.unique(digest ^ mix(row + 1), return_index=True)[1]] = False
-        columns.append([starts - block.bounds[row], digest.view(np.int64), again])
+        columns.append([starts - block.bounds[row], ends - starts, digest.view(np.int64), again])
         sizes.append(np.bincount(row, minlength=block.rows))
-    at, digest, again = (np.concatenate(c) for c in zip(*columns))
-    rows = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(digest.astype(np.int64)),
-                                       pa.array(again.astype(bool))], names=["at", "digest", "again"])
+    at, length, digest, again = (np.concatenate(c) for c in zip(*columns))
+    rows = pa.StructArray.from_arrays(
+        [pa.array(at.astype(np.int32)), pa.array(length.astype(np.int32)), pa.array(digest.astype(np.int64)),
+         pa.array(again.astype(bool))], names=["at", "length", "digest", "again"])
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), rows)
 
 
-def _joined(size: int):
-    """Joins chunks that overlap or touch, given by their places, to (start, length) runs."""
-    def joined(lists: pa.Array) -> pa.Array:
-        out = []
-        for places in lists:
-            at = np.sort(np.array(places.as_py(), dtype=np.int64))
-            gap = np.flatnonzero(np.diff(at) > size)
-            starts, lasts = at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)]
-            out.append([{"start": int(s), "length": int(e - s + size)} for s, e in zip(starts, lasts)])
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))
-    return joined
+def _joined(lists: pa.Array) -> pa.Array:
+    """Joins chunks that follow each other, given by (at, length), to (start, length) runs."""
+    out = []
+    for places in lists:
+        at, length = np.array(sorted((p["at"], p["length"]) for p in places.as_py()), dtype=np.int64).T
+        gap = np.flatnonzero(at[1:] > (at + length)[:-1])
+        starts, lasts = at[np.append(0, gap + 1)], np.append(gap, len(at) - 1)
+        out.append([{"start": int(s), "length": int(e - s)} for s, e in zip(starts, (at + length)[lasts])])
+    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))
 
 
-def repeated_runs(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
+def repeated_runs(docs: DataFrame, reach: int) -> DataFrame:
     """(doc_id, text_key, runs): parts of each text that other documents hold earlier.
 
     A passage belongs to the document with the smallest id; a NULL id owns nothing
     that another document has.  Repeats inside one document are left alone.  Each
-    run comes with the owner's ``min_bytes`` bytes before and after it.
+    run comes with the owner's ``reach`` bytes before and after it.
     """
-    size = min_bytes // 2
-    if size < GEAR_BYTES:
-        raise ValueError(f"min_bytes must be at least {2 * GEAR_BYTES}")
-    found = docs.select("doc_id", text_key().alias("text_key"), F.explode(chunks("text", size)).alias("c")).select(
+    found = docs.select("doc_id", text_key().alias("text_key"), F.explode(chunks("text")).alias("c")).select(
         "doc_id", "text_key", "c.*")
     owners = materialised(found.where(~F.col("again")).groupBy("digest").agg(
         F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("owner"),
@@ -120,12 +128,12 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
     copied = found.join(owners, "digest").where(~F.col("doc_id").eqNullSafe(F.col("owner")))
     # No text has more repeated chunks than bytes, so their places fit a row as the text does.
     aligned = copied.groupBy("doc_id", "text_key", "owner", "owner_key", (F.col("owner_at") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("places"))
-    joined = F.arrow_udf(_joined(size), "array<struct<start: int, length: int>>")("places")
+        F.collect_set(F.struct("at", "length")).alias("places"))
+    joined = F.arrow_udf(_joined, "array<struct<start: int, length: int>>")("places")
     runs = materialised(aligned.select("doc_id", "text_key", "owner", "owner_key", "shift", F.explode(joined).alias("r")).select(
         "doc_id", "text_key", "owner", "owner_key", (F.col("r.start") + F.col("shift")).alias("owner_start"), "r.*"))
     place = ["owner", "owner_key", "owner_start", "length"]
-    around = materialised(_surroundings(docs, runs.select(place).distinct(), min_bytes))
+    around = materialised(_surroundings(docs, runs.select(place).distinct(), reach))
     return runs.join(broadcast_if_small(around, BROADCAST_RUNS), place).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "length", "before", "after")).alias("runs"))
 
@@ -173,14 +181,20 @@ def _whole_words(raw: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _spans(raw: bytes, runs: list[dict], min_bytes: int) -> list[dict]:
+def _long_enough(passage: bytes, min_words: int, min_bytes: int) -> bool:
+    words = len(passage.split())
+    return words >= min_words or len(passage) >= max(min_bytes, UNSPACED * words)
+
+
+def _spans(raw: bytes, runs: list[dict], min_words: int, min_bytes: int) -> list[dict]:
     """The byte ranges of a text to remove: its runs followed to their ends, if long enough."""
     matches = []
     for run in runs:
         start, end = run["start"], run["start"] + run["length"]
-        end += _common(raw[end:end + min_bytes], run["after"])
-        start -= _common(raw[max(start - min_bytes, 0):start][::-1], run["before"][::-1])
-        if end - start >= min_bytes:
+        end += _common(raw[end:end + len(run["after"])], run["after"])
+        start -= _common(raw[max(start - len(run["before"]), 0):start][::-1], run["before"][::-1])
+        first, last = _whole_words(raw, start, end)
+        if _long_enough(raw[first:last], min_words, min_bytes):
             matches.append((start, end))
     merged: list[list[int]] = []
     for start, end in sorted(matches):
@@ -192,7 +206,7 @@ def _spans(raw: bytes, runs: list[dict], min_bytes: int) -> list[dict]:
     return [{"start": start, "end": end} for start, end in whole if start < end]
 
 
-def _without(min_bytes: int):
+def _without(min_words: int, min_bytes: int):
     """Cuts repeated passages out of texts; returns what is left and the ranges cut."""
     def without(texts: pa.Array, runs: pa.Array) -> pa.Array:
         left, gone = [], []
@@ -202,7 +216,7 @@ def _without(min_bytes: int):
                 gone.append([])
                 continue
             raw, kept, at = text.as_py().encode(), [], 0
-            gone.append(_spans(raw, found.as_py(), min_bytes))
+            gone.append(_spans(raw, found.as_py(), min_words, min_bytes))
             for span in gone[-1]:
                 kept.append(raw[at:span["start"]])
                 at = span["end"]
@@ -212,19 +226,23 @@ def _without(min_bytes: int):
     return without
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 160) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 51, min_bytes: int = 160) -> DataFrame:
     """All documents and columns, with repeated passages cut out of ``text``.
 
     Adds ``removed_spans``, the byte ranges cut from the original text (empty for
-    most).  A text that repeats elsewhere as a whole becomes empty; NULL stays NULL.
+    most).  A long enough text that repeats elsewhere as a whole becomes empty; NULL stays
+    NULL.
+    A passage is long enough with ``min_words`` words, or where words are not spaced,
+    with ``min_bytes`` bytes.  An input column called ``removed_spans`` is replaced.
     """
-    runs = materialised(repeated_runs(docs, min_bytes)).select(
+    # Words and the spaces between them rarely take more than eight bytes each.
+    runs = materialised(repeated_runs(docs, max(8 * min_words, min_bytes))).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("runs").alias("_runs"))
-    # A run brings up to twice min_bytes along, so runs are counted, not documents.
+    # A run brings up to twice its reach along, so runs are counted, not documents.
     if (runs.agg(F.sum(F.size("_runs"))).first()[0] or 0) <= BROADCAST_RUNS:
         runs = F.broadcast(runs)
     joined = docs.drop("removed_spans").join(
         runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left").drop("_id", "_key")
-    cut = F.arrow_udf(_without(min_bytes), f"struct<text: string, spans: {SPANS}>")("text", "_runs")
+    cut = F.arrow_udf(_without(min_words, min_bytes), f"struct<text: string, spans: {SPANS}>")("text", "_runs")
     return joined.withColumn("_cut", cut).withColumn("text", F.col("_cut.text")).withColumn(
         "removed_spans", F.col("_cut.spans")).drop("_runs", "_cut")
