@@ -1,13 +1,14 @@
 """Near-duplicate documents by bottom-k MinHash sketches.
 
 A document is its set of distinct word shingles.  One hash function orders all
-shingles, and a document's sketch is the k smallest hashes of its set.
+shingles, and a document's sketch is the k smallest hashes of its set, with k growing
+with the set: as many as a similar document may lack, and some more.  So two similar
+documents always share that many hashes of their sketches, and no link is lost.
 
 1. Documents with equal sets form a class; only classes are compared.
-2. Inverted lists of the sketched hashes show which are shared at all.  Two
-   similar sets share most of their sketches, so a class that shares few hashes
-   with anyone drops out, and the others are listed under their rarest shared
-   hashes only.
+2. Inverted lists of the sketched hashes show which are shared at all.  A class
+   that shares fewer hashes with anyone than similar ones must drops out, and the
+   others are listed under their rarest shared hashes only.
 3. Each class is first compared with one hub, the class in its lists that has the
    most shingles in common with others.  In a large group of edited copies most
    join the hub's component this way.  The others are compared with classes of
@@ -15,8 +16,8 @@ shingles, and a document's sketch is the k smallest hashes of its set.
    two classes either share a shingle that the hub lacks, and meet through it, or
    differ from the hub by so little that their sizes decide.  Where they must share
    several shingles outside the hub, they are looked for by the rarest of these.
-4. The sketch of a pair's union estimates its similarity; pairs that come near
-   the threshold are confirmed by exact Jaccard similarity of the full sets.
+4. The sketch of a pair's union rules out most pairs that are not similar; the others
+   are confirmed by exact Jaccard similarity of the full sets.
 
 The work thus follows the number of links found, not the square of a group.
 """
@@ -36,10 +37,8 @@ from ledgerlens.llm.textbytes import mix
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.joins import broadcast_if_small
 
-SKETCH_SIZE = 32
-# Share of a sketch that two sets at the threshold have in common at least: about
-# four standard deviations below the expected 0.8 for 32 hashes.
-SKETCH_SHARE = 0.53
+# Sketched hashes that similar sets have in common at least, if they have as many shingles in common.
+SHARED_HASHES = 16
 
 
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
@@ -48,8 +47,12 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
 
 
-def sketched(text: Column | str, words: int) -> Column:
-    """Struct of set_id (a hash of the whole set), n_shingles and sketch."""
+def sketched(text: Column | str, words: int, percent: int) -> Column:
+    """Struct of set_id (a hash of the whole set), n_shingles and sketch.
+
+    A similar set lacks at most ``100 - percent`` percent of the shingles, so of the hashes
+    that both have, the ``SHARED_HASHES`` smallest are in both sketches.
+    """
     @F.arrow_udf("struct<set_id: long, n_shingles: long, sketch: array<long>>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -57,7 +60,7 @@ def sketched(text: Column | str, words: int) -> Column:
             for found in shingle_sets(texts, words):
                 ids.append(mix(found ^ np.uint64(len(found))).sum(dtype=np.uint64))
                 sizes.append(len(found))
-                lowest.append(found[:SKETCH_SIZE].copy())
+                lowest.append(found[:len(found) * (100 - percent) // 100 + SHARED_HASHES].copy())
             yield pa.StructArray.from_arrays(
                 [pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), _lists(lowest)],
                 names=["set_id", "n_shingles", "sketch"])
@@ -90,34 +93,36 @@ def _without(left: Column | str, right: Column | str) -> Column:
 
 
 def _similar(left: Column, right: Column, percent: int) -> Column:
-    """Whether two full sets reach the similarity; their lowest hashes decide clear cases."""
+    """Whether two full sets reach the similarity; their lowest hashes rule out most that do not."""
     @F.arrow_udf("boolean")
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in batches:
             out = np.zeros(len(a), dtype=bool)
             for i in range(len(a)):
                 x, y = (s[i].values.to_numpy(zero_copy_only=False).view(np.uint64) for s in (a, b))
-                union = np.union1d(x[:SKETCH_SIZE], y[:SKETCH_SIZE])[:SKETCH_SIZE]
-                shared = np.isin(union, x[:SKETCH_SIZE]) & np.isin(union, y[:SKETCH_SIZE])
-                if shared.mean() >= SKETCH_SHARE * percent / 80:
+                # Similar sets differ by no more shingles than this, be it among the lowest or all.
+                different = (100 - percent) * (len(x) + len(y)) // (100 + percent)
+                lowest = different + SHARED_HASHES
+                copies = np.unique(np.concatenate([x[:lowest], y[:lowest]]), return_counts=True)[1]
+                if np.count_nonzero(copies[:lowest] == 1) <= different:
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     out[i] = 100 * both >= percent * (len(x) + len(y) - both)
             yield pa.array(out)
     return similar(left, right)
 
 
-def _shared_hashes(classes: DataFrame, share: float) -> DataFrame:
+def _shared_hashes(classes: DataFrame, percent: int) -> DataFrame:
     """(hash, set_id): each class under its rarest hashes that occur in other classes.
 
-    A class needs ``share`` of its sketch in common with a partner.  So it drops
+    A class needs a number of sketched hashes in common with a partner.  So it drops
     out with fewer shared hashes than that, and otherwise at least one of its
     rarest ones, leaving out all but the needed number, is the partner's too.
     """
-    values = classes.select("set_id", F.size("sketch").alias("k"), F.explode("sketch").alias("hash"))
+    values = classes.select("set_id", "n_shingles", F.explode("sketch").alias("hash"))
     known = values.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     own = values.join(materialised(known), "hash")
     mine = Window.partitionBy("set_id")
-    needed = F.ceil(F.col("k") * share)
+    needed = F.least(F.ceil(F.col("n_shingles") * percent / 100), F.lit(SHARED_HASHES))
     return (own.withColumn("total", F.count(F.lit(1)).over(mine))
             .withColumn("place", F.row_number().over(mine.orderBy("n", "hash")))
             .where(F.col("place") <= F.col("total") - needed + 1).select("hash", "set_id"))
@@ -130,14 +135,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets of ``words``-word shingles; ``component_id`` is the smallest doc_id that
     links lead to.  Documents without words (also NULL) are linked with nothing.
     """
-    share = SKETCH_SHARE * percent / 80
-    rows = materialised(docs.select("doc_id", text_key().alias("text_key"), sketched("text", words).alias("s"))
+    rows = materialised(docs.select("doc_id", text_key().alias("text_key"), sketched("text", words, percent).alias("s"))
                         .select("doc_id", "text_key", "s.*"))
     worded = rows.where(F.col("n_shingles") > 0)
     classes = worded.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"))
-    sketches = worded.select("set_id", "sketch").dropDuplicates(["set_id"])
-    listed = materialised(_shared_hashes(sketches, share))
+    sketches = worded.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    listed = materialised(_shared_hashes(sketches, percent))
 
     # The full sets of the classes that may have a partner.
     chosen = listed.select("set_id").distinct().join(classes, "set_id").select("set_id", F.col("text_key").alias("_key"))
@@ -163,18 +167,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = materialised(met.where(linked).select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
     component = connected_components(links, nodes)
 
-    # What the hubs left apart: classes not linked to theirs, against all others.
+    # What the hubs left apart: classes of different components, whether linked to their hubs or not.
     placed = met.withColumn("apart", ~linked).join(component.withColumnRenamed("node", "set_id"), "set_id").join(
         facts.select("set_id", "shared"), "set_id").select("set_id", "hub", "size", "shared", "outside", "apart", "component")
     placed = materialised(placed)
-    near_hub = _pairs_apart(members.select("hash", "set_id").join(placed, "set_id"), "hash",
-                            _may_reach(percent) & ((F.col("x.hub") != F.col("y.hub")) | _may_meet_in_hub(percent)))
+    near_hub = _pairs_apart(_mixed_lists(members.select("hash", "set_id").join(placed, "set_id")), "hash",
+                            _may_reach(percent) & ((F.col("x.hub") != F.col("y.hub")) | _may_meet_in_hub(percent)), F.col("minor"))
     hub_members = sets.join(placed.select(F.col("hub").alias("set_id")).distinct(), "set_id").select(
         F.col("set_id").alias("hub"), F.explode("members").alias("element"))
     unsettled = placed.join(broadcast_if_small(placed.where("apart").select("hub").distinct()), "hub", "left_semi")
     own = materialised(elements.join(common, "element").join(unsettled, "set_id").join(hub_members, ["hub", "element"], "left_anti"))
     off_hub = _pairs_apart(_rarest_first(own, placed, percent), "element",
-                           (F.col("x.hub") == F.col("y.hub")) & _may_reach(percent) & _may_meet_outside(percent), F.col("chosen"))
+                           (F.col("x.hub") == F.col("y.hub")) & _may_reach(percent) & _may_meet_outside(percent), F.col("apart") & F.col("chosen"))
     rest = materialised(near_hub.unionByName(off_hub).distinct())
     # Classes of one hub are compared by what they lack from it and add to it, which is much less than their sets.
     differences = materialised(_with_sets(hubs, sets, "set_id", "hub").select(
@@ -218,14 +222,21 @@ def _rarest_first(own: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
             .withColumn("chosen", F.col("place") <= F.col("others") - F.greatest(needed, F.lit(1)) + 1))
 
 
-def _pairs_apart(rows: DataFrame, key: str, possible: Column, chosen: Column | None = None) -> DataFrame:
-    """Pairs (a, b, same_hub) in different components that share a key, one of them apart from its hub.
+def _mixed_lists(listed: DataFrame) -> DataFrame:
+    """The lists with classes of several components; ``minor`` marks all outside the one with most classes.
 
-    That one is looked up by its ``chosen`` keys only, if given.
+    Of two classes in different components at least one is marked, so a large
+    component is never compared with itself.
     """
+    parts = listed.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = parts.groupBy("hash").agg(F.max(F.struct("n", "component"))["component"].alias("major"), F.count(F.lit(1)).alias("parts"))
+    return listed.join(mixed.where("parts > 1").drop("parts"), "hash").withColumn("minor", F.col("component") != F.col("major")).drop("major")
+
+
+def _pairs_apart(rows: DataFrame, key: str, possible: Column, seeking: Column) -> DataFrame:
+    """Pairs (a, b, same_hub) in different components that share a key, one of them ``seeking`` by it."""
     rows = materialised(rows)
-    seeking = rows.where("apart") if chosen is None else rows.where("apart").where(chosen)
-    pairs = seeking.alias("x").join(
+    pairs = rows.where(seeking).alias("x").join(
         rows.alias("y"), (F.col(f"x.{key}") == F.col(f"y.{key}")) & (F.col("x.component") != F.col("y.component")) & possible)
     return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
                         (F.col("x.hub") == F.col("y.hub")).alias("same_hub"))

@@ -7,10 +7,12 @@ import zlib
 from array import array
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, exact_dedup, near_dedup, packing, queries, substring_dedup
+from ledgerlens.llm.shingles import shingle_sets
 
 SCHEMA = "doc_id long, text string, kept string, hash int"  # two columns clash with names used inside
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -67,6 +69,18 @@ def test_near_duplicates_match_all_pairs(docs):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_texts_are_linked_wherever_they_differ(spark):
+    """Made-up texts at exactly 80%, whose lowest hashes are those of the words that only one has."""
+    def by_hash(prefix):
+        return sorted((f"{prefix}{i}" for i in range(200)), key=lambda w: int(next(shingle_sets(pa.array([w]), 1))[0]))
+
+    one, other = by_hash("a"), by_hash("b")
+    texts = [one[:20] + one[40:], one[20:], other, other[40:]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_dedup.near_duplicates(rows, words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_exact_copies_match_grouping(docs):
     groups = defaultdict(list)
     for row in docs.collect():
