@@ -27,9 +27,14 @@ def _folder() -> Column:
     return F.least(number, F.lit(LAST_FOLDER)).cast("int").alias("blocks")
 
 
+def _gathered(transactions: DataFrame) -> DataFrame:
+    """``transactions`` with their folder, those of one folder brought together."""
+    return transactions.select("*", _folder()).hint("rebalance", "blocks")
+
+
 def _publish(table: VersionedTable, transactions: DataFrame, others: dict[str, str], expected: int) -> None:
-    """Write ``transactions`` and commit them beside the ``others`` that stay, by folder and version."""
-    version = table.write_version(transactions.select("*", _folder()).hint("rebalance", "blocks"), partition_by=["blocks"])
+    """Write ``transactions``, gathered by folder, and commit them beside the ``others`` that stay, by folder and version."""
+    version = table.write_version(transactions, partition_by=["blocks"])
     written = {name: version for name in table.folders(version) if name.startswith("blocks=")}
     table.commit(version, state={"folders": others | written}, expected=expected)
 
@@ -42,7 +47,7 @@ def _read(table: VersionedTable, folders: dict[str, str]) -> DataFrame:
 
 def store_transactions(table: VersionedTable, transactions: DataFrame) -> None:
     """Make ``transactions``, repeats included, the whole content of the table."""
-    _publish(table, transactions, {}, table.commit_number())
+    _publish(table, _gathered(transactions), {}, table.commit_number())
 
 
 def stored_transactions(table: VersionedTable) -> DataFrame:
@@ -61,7 +66,9 @@ def correct_blocks(table: VersionedTable, covered: DataFrame, exported: DataFram
     covered = covered.select("block_number").dropna().distinct()
     # At most LAST_FOLDER + 1 names.
     touched = {f"blocks={r['blocks']}" for r in covered.select(_folder()).distinct().collect()}
-    covered = broadcast_if_small(covered)
-    kept = _read(table, {name: v for name, v in folders.items() if name in touched}).join(covered, "block_number", "left_anti")
-    replaced = exported.join(covered, "block_number", "left_semi")
+    looked_up = broadcast_if_small(covered)
+    kept = _read(table, {name: v for name, v in folders.items() if name in touched}).join(looked_up, "block_number", "left_anti")
+    # Rows that stay are read folder by folder, and remain together unless the join has to shuffle them.
+    kept = _gathered(kept) if looked_up is covered else kept.select("*", _folder())
+    replaced = _gathered(exported.join(looked_up, "block_number", "left_semi"))
     _publish(table, kept.unionByName(replaced), {name: v for name, v in folders.items() if name not in touched}, expected)

@@ -49,3 +49,19 @@ def test_stopped_correction_changes_nothing_until_rerun(spark, scratch, monkeypa
     assert held(table) == []
     corrections.correct_blocks(table, covered, transactions(spark, (2, 3)))
     assert held(table) == [(2, 3)]
+
+
+def test_rows_that_stay_are_not_shuffled(spark, scratch, monkeypatch):
+    table = VersionedTable(spark, f"{scratch}/tx")
+    corrections.store_transactions(table, transactions(spark, (1, 5), (2, 6)))
+    plans, write = [], table.write_version
+
+    def watched(df, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, **options)
+
+    monkeypatch.setattr(table, "write_version", watched)
+    corrections.correct_blocks(table, spark.createDataFrame([(1,)], "block_number bigint"), transactions(spark, (1, 7)))
+    assert held(table) == [(1, 7), (2, 6)]
+    assert plans[0].startswith("Union")  # only its second part, the new rows, is brought together by folder
+    assert plans[0].count("RebalancePartitions") == 1
