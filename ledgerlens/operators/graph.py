@@ -149,17 +149,21 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     below ``tol``; the remaining relative error is then of the order of
     ``tol`` (1e-6 by default), far inside what ranking needs.
     """
-    nodes = _checkpoint(nodes.select("node"))
-    n = nodes.count()
+    # Rounds pass on numbers, which take a fraction of the room of addresses.
+    named = _checkpoint(nodes.select(F.col("node").alias("address"), F.monotonically_increasing_id().alias("node")))
+    n = named.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("address"), F.lit(None).cast("double").alias("rank"))
+        return named.select("address", F.lit(None).cast("double").alias("rank"))
+    edges = _checkpoint(edges.join(named.select(F.col("address").alias("src"), F.col("node").alias("_src")), "src")
+                        .join(named.select(F.col("address").alias("dst"), F.col("node").alias("_dst")), "dst", "left")
+                        .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
     # Edges are dealt by sender once and stay where they are; the edges of a busy sender
     # are cut into slices, and its rank is sent to each of them.
     senders = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).withColumn("slices", F.ceil(F.col("deg") / SLICE_EDGES))
     weighted = edges.join(senders, "src").select("src", F.pmod(F.xxhash64("dst"), "slices").alias("slice"), "dst",
                                                  (F.lit(damping) / F.col("deg")).alias("w"))
     weighted, name = _bucketed(weighted, "src", "slice")
-    nodes = _checkpoint(nodes.join(senders.select(F.col("src").alias("node"), "slices"), "node", "left"))
+    nodes, nodes_name = _bucketed(named.select("node").join(senders.select(F.col("src").alias("node"), "slices"), "node", "left"), "node")
     base = F.lit((1.0 - damping) / n)
     ranks = _checkpoint(nodes.select("node", "slices", F.lit(1.0 / n).alias("rank")))
     checked = ranks
@@ -176,9 +180,10 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     else:
         raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds")
     ranks = _checkpoint(ranks)
-    edges.sparkSession.sql(f"DROP TABLE {name}")  # made above; nothing reads it any more
+    for made in (name, nodes_name):  # made above; nothing reads them any more
+        edges.sparkSession.sql(f"DROP TABLE {made}")
     total = ranks.agg(F.sum("rank")).scalar()
-    return ranks.select(F.col("node").alias("address"), (F.col("rank") / total).alias("rank"))
+    return named.join(ranks, "node").select("address", (F.col("rank") / total).alias("rank"))
 
 
 def address_pagerank(tx_lines: DataFrame) -> DataFrame:

@@ -113,3 +113,18 @@ def test_pagerank_moves_no_edges_between_rounds(spark, monkeypatch):
     assert "Exchange" not in above_scan
     pairs, nodes = graph.payment_graph(LedgerTables(spark, data_dir("sf0.001")).tx_lines())
     assert sum(r["rank"] for r in graph.pagerank(pairs, nodes).collect()) == pytest.approx(1)
+
+
+def test_pagerank_rounds_pass_on_numbers_instead_of_addresses(spark, monkeypatch):
+    passed, inflow = [], graph._inflow
+
+    def watched(weighted, ranks):
+        passed.extend(weighted.dtypes + ranks.dtypes)
+        return inflow(weighted, ranks)
+
+    monkeypatch.setattr(graph, "_inflow", watched)
+    edges = spark.createDataFrame([("0xa", "0xb"), ("0xb", "0xa")], "src string, dst string")
+    nodes = spark.createDataFrame([("0xa",), ("0xb",)], "node string")
+    assert {r["address"]: r["rank"] for r in graph.pagerank(edges, nodes, tol=1.0).collect()} == {
+        "0xa": pytest.approx(0.5), "0xb": pytest.approx(0.5)}
+    assert passed and "string" not in {kind for _, kind in passed}
