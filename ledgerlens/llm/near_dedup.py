@@ -37,8 +37,9 @@ from ledgerlens.llm.textbytes import mix
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.joins import broadcast_if_small
 
-# Sketched hashes that similar sets have in common at least, if they have as many shingles in common.
+# Sketches hold this many hashes, or one for so many shingles if that is more, beyond those that a similar set may lack.
 SHARED_HASHES = 16
+SHINGLES_PER_SHARED = 8
 
 
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
@@ -50,8 +51,8 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 def sketched(text: Column | str, words: int, percent: int) -> Column:
     """Struct of set_id (a hash of the whole set), n_shingles and sketch.
 
-    A similar set lacks at most ``100 - percent`` percent of the shingles, so of the hashes
-    that both have, the ``SHARED_HASHES`` smallest are in both sketches.
+    A similar set lacks at most ``100 - percent`` percent of the shingles, so the smallest
+    hashes that both have are in both sketches, as many as the smaller set's sketch has beyond that.
     """
     @F.arrow_udf("struct<set_id: long, n_shingles: long, sketch: array<long>>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,7 +61,8 @@ def sketched(text: Column | str, words: int, percent: int) -> Column:
             for found in shingle_sets(texts, words):
                 ids.append(mix(found ^ np.uint64(len(found))).sum(dtype=np.uint64))
                 sizes.append(len(found))
-                lowest.append(found[:len(found) * (100 - percent) // 100 + SHARED_HASHES].copy())
+                beyond = max(SHARED_HASHES, -(-len(found) // SHINGLES_PER_SHARED))
+                lowest.append(found[:len(found) * (100 - percent) // 100 + beyond].copy())
             yield pa.StructArray.from_arrays(
                 [pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), _lists(lowest)],
                 names=["set_id", "n_shingles", "sketch"])
@@ -122,7 +124,9 @@ def _shared_hashes(classes: DataFrame, percent: int) -> DataFrame:
     known = values.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     own = values.join(materialised(known), "hash")
     mine = Window.partitionBy("set_id")
-    needed = F.least(F.ceil(F.col("n_shingles") * percent / 100), F.lit(SHARED_HASHES))
+    # A partner has at least ``percent`` percent as many shingles, and its sketch grows with them.
+    least = F.col("n_shingles") * percent / 100
+    needed = F.least(F.ceil(least), F.greatest(F.floor(least / SHINGLES_PER_SHARED), F.lit(SHARED_HASHES)))
     return (own.withColumn("total", F.count(F.lit(1)).over(mine))
             .withColumn("place", F.row_number().over(mine.orderBy("n", "hash")))
             .where(F.col("place") <= F.col("total") - needed + 1).select("hash", "set_id"))
