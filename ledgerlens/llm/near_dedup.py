@@ -113,16 +113,18 @@ def _similar(left: Column, right: Column, percent: int) -> Column:
     return similar(left, right)
 
 
-def _shared_hashes(classes: DataFrame, percent: int) -> DataFrame:
+def _shared_hashes(sketches: DataFrame, percent: int) -> DataFrame:
     """(hash, set_id): each class under its rarest hashes that occur in other classes.
 
+    ``sketches`` may hold a class several times.  Each hash is shuffled once, and only shared ones again.
     A class needs a number of sketched hashes in common with a partner.  So it drops
     out with fewer shared hashes than that, and otherwise at least one of its
     rarest ones, leaving out all but the needed number, is the partner's too.
     """
-    values = classes.select("set_id", "n_shingles", F.explode("sketch").alias("hash"))
-    known = values.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    own = values.join(materialised(known), "hash")
+    holders = Window.partitionBy("hash")
+    values = sketches.select("set_id", "n_shingles", F.explode("sketch").alias("hash")).withColumns({
+        "n": F.count(F.lit(1)).over(holders), "low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
+    own = values.where("low < high").drop("low", "high").repartition("set_id").dropDuplicates(["set_id", "hash"])
     mine = Window.partitionBy("set_id")
     # A partner has at least ``percent`` percent as many shingles, and its sketch grows with them.
     least = F.col("n_shingles") * percent / 100
@@ -139,33 +141,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets of ``words``-word shingles; ``component_id`` is the smallest doc_id that
     links lead to.  Documents without words (also NULL) are linked with nothing.
     """
-    rows = materialised(docs.select("doc_id", text_key().alias("text_key"), sketched("text", words, percent).alias("s"))
-                        .select("doc_id", "text_key", "s.*"))
+    keyed = docs.select("doc_id", text_key().alias("text_key"), sketched("text", words, percent).alias("s"))
+    rows = materialised(keyed.select("doc_id", "text_key", "s.set_id", "s.n_shingles"))
     worded = rows.where(F.col("n_shingles") > 0)
     classes = worded.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"))
-    sketches = worded.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-    listed = materialised(_shared_hashes(sketches, percent))
+    # Sketches take far more room than time, so they are made again and never stored.
+    listed = materialised(_shared_hashes(docs.select(sketched("text", words, percent).alias("s")).select("s.*"), percent))
 
     # The full sets of the classes that may have a partner.
     chosen = listed.select("set_id").distinct().join(classes, "set_id").select("set_id", F.col("text_key").alias("_key"))
     sets = materialised(docs.select("text", text_key().alias("_key")).join(broadcast_if_small(chosen), "_key")
                         .select("set_id", "text").dropDuplicates(["set_id"])
                         .select("set_id", _full_set("text", words).alias("members")))
-    elements = sets.select("set_id", F.explode("members").alias("element"))
-    common = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("element")
-    facts = (elements.join(common, "element").groupBy("set_id").agg(F.count(F.lit(1)).alias("shared"))
-             .join(sets.select("set_id", F.size("members").alias("size")), "set_id")
-             .where(100 * F.col("shared") >= percent * F.col("size")))
+    elements = sets.select("set_id", F.size("members").alias("size"), F.explode("members").alias("element"))
+    common = elements.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("element"))).where("n > 1")
+    facts = materialised(common.groupBy("set_id", "size").agg(F.count(F.lit(1)).alias("shared"))
+                         .where(100 * F.col("shared") >= percent * F.col("size")))
     members = materialised(listed.join(facts, "set_id"))
 
     # Each class meets one hub, the most central class in any of its lists.
     centre = F.struct((F.col("shared") / F.col("size")).alias("closeness"), "size", "set_id")
     centres = materialised(members.groupBy("hash").agg(F.max(centre).alias("centre")))
-    hubs = members.join(centres, "hash").groupBy("set_id").agg(F.max("centre")["set_id"].alias("hub"))
-    met = materialised(_with_sets(hubs, sets, "set_id", "hub").select(
-        "set_id", "hub", F.size("x").alias("size"), F.size("y").alias("hub_size"), _intersection("x", "y").alias("both"))
-        .withColumn("outside", F.col("size") - F.col("both")))
+    hubs = materialised(members.join(centres, "hash").groupBy("set_id").agg(F.max("centre")["set_id"].alias("hub")))
+    # What a class lacks from its hub and adds to it is mostly much less than its set.
+    met = materialised(_with_both(hubs, sets.select("set_id", "members"), "set_id", "hub").select(
+        "set_id", "hub", F.size("x.members").alias("size"), F.size("y.members").alias("hub_size"),
+        _without("y.members", "x.members").alias("lacks"), _without("x.members", "y.members").alias("adds")))
+    met = met.withColumn("outside", F.size("adds")).withColumn("both", F.col("size") - F.col("outside"))
     nodes = met.select(F.col("set_id").alias("node"))
     linked = 100 * F.col("both") >= percent * (F.col("outside") + F.col("hub_size"))
     links = materialised(met.where(linked).select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
@@ -177,23 +180,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = materialised(placed)
     near_hub = _pairs_apart(_mixed_lists(members.select("hash", "set_id").join(placed, "set_id")), "hash",
                             _may_reach(percent) & ((F.col("x.hub") != F.col("y.hub")) | _may_meet_in_hub(percent)), F.col("minor"))
-    hub_members = sets.join(placed.select(F.col("hub").alias("set_id")).distinct(), "set_id").select(
-        F.col("set_id").alias("hub"), F.explode("members").alias("element"))
     unsettled = placed.join(broadcast_if_small(placed.where("apart").select("hub").distinct()), "hub", "left_semi")
-    own = materialised(elements.join(common, "element").join(unsettled, "set_id").join(hub_members, ["hub", "element"], "left_anti"))
+    own = met.select("set_id", "adds").join(unsettled, "set_id").withColumn("element", F.explode("adds")).drop("adds")
     off_hub = _pairs_apart(_rarest_first(own, placed, percent), "element",
                            (F.col("x.hub") == F.col("y.hub")) & _may_reach(percent) & _may_meet_outside(percent), F.col("apart") & F.col("chosen"))
     rest = materialised(near_hub.unionByName(off_hub).distinct())
-    # Classes of one hub are compared by what they lack from it and add to it, which is much less than their sets.
-    differences = materialised(_with_sets(hubs, sets, "set_id", "hub").select(
-        "set_id", F.size("y").alias("hub_size"), _without("y", "x").alias("lacks"), _without("x", "y").alias("adds")))
-    close = rest.where("same_hub").join(differences.select(F.col("set_id").alias("a"), "hub_size", F.struct("lacks", "adds").alias("x")), "a").join(
-        differences.select(F.col("set_id").alias("b"), F.struct("lacks", "adds").alias("y")), "b")
+    # Classes of one hub are compared by their differences from it.
+    close = _with_both(rest.where("same_hub"), met.select("set_id", "hub_size", "lacks", "adds"), "a", "b")
     lacking, adding = F.size("x.lacks") + F.size("y.lacks"), F.size("x.adds") + F.size("y.adds")
-    both = F.col("hub_size") - lacking + F.col("shared")
+    both = F.col("x.hub_size") - lacking + F.col("shared")
     shared = _intersection("x.lacks", "y.lacks") + _intersection("x.adds", "y.adds")
-    close = close.withColumn("shared", shared).where((100 + percent) * both >= percent * (2 * F.col("hub_size") - lacking + adding))
-    far = _with_sets(rest.where("NOT same_hub"), sets, "a", "b").where(_similar(F.col("x"), F.col("y"), percent))
+    close = close.withColumn("shared", shared).where((100 + percent) * both >= percent * (2 * F.col("x.hub_size") - lacking + adding))
+    far = _with_both(rest.where("NOT same_hub"), sets.select("set_id", "members"), "a", "b").where(
+        _similar(F.col("x.members"), F.col("y.members"), percent))
     links = links.unionByName(materialised(close.select("a", "b").unionByName(far.select("a", "b"))))
     component = connected_components(links, nodes)
 
@@ -216,11 +215,12 @@ def _rarest_first(own: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     be shared outside, and of all ``others`` a class shares there, leaving out as many as
     needed but one still leaves one that the partner has.  So the most common are left out.
     """
-    frequent = own.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("n"), F.bool_or("apart").alias("any")).where("n > 1 AND any")
+    holders = Window.partitionBy("hub", "element")
+    frequent = own.withColumns({"n": F.count(F.lit(1)).over(holders), "any": F.bool_or("apart").over(holders)}).where("n > 1 AND any")
     least = placed.groupBy("hub").agg(F.min("size").alias("least"))
     mine = Window.partitionBy("set_id")
     needed = F.ceil(percent * (F.col("size") + F.col("least")) / (100 + percent)) - (F.col("size") - F.col("outside"))
-    return (own.join(frequent, ["hub", "element"]).join(broadcast_if_small(least), "hub")
+    return (frequent.join(broadcast_if_small(least), "hub")
             .withColumn("others", F.count(F.lit(1)).over(mine))
             .withColumn("place", F.row_number().over(mine.orderBy("n", "element")))
             .withColumn("chosen", F.col("place") <= F.col("others") - F.greatest(needed, F.lit(1)) + 1))
@@ -272,10 +272,12 @@ def _may_meet_in_hub(percent: int) -> Column:
             & ((100 + percent) * (F.col("y.size") - F.col("y.outside")) >= needed))
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
-    """Pairs with the full sets x and y of both classes."""
-    return (pairs.join(sets.select(F.col("set_id").alias(a), F.col("members").alias("x")), a)
-            .join(sets.select(F.col("set_id").alias(b), F.col("members").alias("y")), b))
+def _with_both(pairs: DataFrame, facts: DataFrame, a: str, b: str) -> DataFrame:
+    """Pairs with what ``facts`` has of both classes, as structs x and y; only rows of paired classes are shuffled."""
+    held = F.struct(*[c for c in facts.columns if c != "set_id"])
+    second = broadcast_if_small(pairs.select(F.col(b).alias("set_id")).distinct())
+    return (facts.select(F.col("set_id").alias(a), held.alias("x")).join(broadcast_if_small(pairs), a)
+            .join(facts.join(second, "set_id", "left_semi").select(F.col("set_id").alias(b), held.alias("y")), b))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
