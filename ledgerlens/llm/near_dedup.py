@@ -40,6 +40,8 @@ from ledgerlens.operators.joins import broadcast_if_small
 # Sketches hold this many hashes, or one for so many shingles if that is more, beyond those that a similar set may lack.
 SHARED_HASHES = 16
 SHINGLES_PER_SHARED = 8
+# Sketches keep this many leading bits of a hash.  Hashes that differ only beyond them may suggest a pair, but never hide one.
+SKETCH_BITS = 40
 
 
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
@@ -62,7 +64,7 @@ def sketched(text: Column | str, words: int, percent: int) -> Column:
                 ids.append(mix(found ^ np.uint64(len(found))).sum(dtype=np.uint64))
                 sizes.append(len(found))
                 beyond = max(SHARED_HASHES, -(-len(found) // SHINGLES_PER_SHARED))
-                lowest.append(found[:len(found) * (100 - percent) // 100 + beyond].copy())
+                lowest.append(found[:len(found) * (100 - percent) // 100 + beyond] >> np.uint64(64 - SKETCH_BITS))
             yield pa.StructArray.from_arrays(
                 [pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), _lists(lowest)],
                 names=["set_id", "n_shingles", "sketch"])

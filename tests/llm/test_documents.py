@@ -81,6 +81,19 @@ def test_similar_texts_are_linked_wherever_they_differ(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, 1: 0, 2: 2, 3: 2}
 
 
+def stored_bytes(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+
+def test_texts_without_similar_ones_are_not_stored(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(words(rng, 3000))) for i in range(200)]
+    docs, before = spark.createDataFrame(rows, "doc_id long, text string"), stored_bytes(spark)
+    assert near_dedup.near_duplicates(docs).where("kept").count() == len(rows)
+    assert stored_bytes(spark) - before < sum(len(t) for _, t in rows) / 20
+
+
 def test_exact_copies_match_grouping(docs):
     groups = defaultdict(list)
     for row in docs.collect():
