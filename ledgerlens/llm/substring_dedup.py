@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.rows import materialised, text_key
 from ledgerlens.llm.textbytes import SpanHashes, mix, rows_of, text_blocks
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 SPANS = "array<struct<start: int, end: int>>"
 # Bytes that the rolling hash looks at.
@@ -121,11 +121,12 @@ def repeated_runs(docs: DataFrame, reach: int) -> DataFrame:
     """
     found = docs.select("doc_id", text_key().alias("text_key"), F.explode(chunks("text")).alias("c")).select(
         "doc_id", "text_key", "c.*")
-    owners = materialised(found.where(~F.col("again")).groupBy("digest").agg(
-        F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("owner"),
-        F.min_by("text_key", "doc_id").alias("owner_key"), F.min_by("at", "doc_id").alias("owner_at"))
-        .where(F.col("holders") > 1).drop("holders"))
-    copied = found.join(owners, "digest").where(~F.col("doc_id").eqNullSafe(F.col("owner")))
+    # Each chunk is shuffled once, to where it meets all that are equal.
+    first = F.min(F.when(F.col("doc_id").isNotNull() & ~F.col("again"), F.struct("doc_id", "text_key", "at")))
+    owned = found.withColumn("first", first.over(Window.partitionBy("digest"))).select(
+        "doc_id", "text_key", "at", "length", F.col("first.doc_id").alias("owner"), F.col("first.text_key").alias("owner_key"),
+        F.col("first.at").alias("owner_at"))
+    copied = owned.where(~F.col("doc_id").eqNullSafe(F.col("owner")))
     # No text has more repeated chunks than bytes, so their places fit a row as the text does.
     aligned = copied.groupBy("doc_id", "text_key", "owner", "owner_key", (F.col("owner_at") - F.col("at")).alias("shift")).agg(
         F.collect_set(F.struct("at", "length")).alias("places"))
@@ -238,11 +239,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 51, min_bytes: in
     # Words and the spaces between them rarely take more than eight bytes each.
     runs = materialised(repeated_runs(docs, max(8 * min_words, min_bytes))).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("runs").alias("_runs"))
-    # A run brings up to twice its reach along, so runs are counted, not documents.
-    if (runs.agg(F.sum(F.size("_runs"))).first()[0] or 0) <= BROADCAST_RUNS:
-        runs = F.broadcast(runs)
-    joined = docs.drop("removed_spans").join(
-        runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left").drop("_id", "_key")
+    docs, same = docs.drop("removed_spans"), F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
     cut = F.arrow_udf(_without(min_words, min_bytes), f"struct<text: string, spans: {SPANS}>")("text", "_runs")
-    return joined.withColumn("_cut", cut).withColumn("text", F.col("_cut.text")).withColumn(
-        "removed_spans", F.col("_cut.spans")).drop("_runs", "_cut")
+
+    def without_runs(some: DataFrame) -> DataFrame:
+        return (some.join(runs, same, "left").drop("_id", "_key").withColumn("_cut", cut).withColumn("text", F.col("_cut.text"))
+                .withColumn("removed_spans", F.col("_cut.spans")).drop("_runs", "_cut"))
+
+    if runs.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
+        return without_runs(docs)
+    # Only texts with runs are shuffled to these; all others stay where they are.
+    named = F.broadcast(runs.select("_id", "_key"))
+    untouched = docs.join(named, same, "left_anti").withColumn("removed_spans", F.array().cast(SPANS))
+    return without_runs(docs.join(named, same, "left_semi")).unionByName(untouched)

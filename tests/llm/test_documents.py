@@ -147,6 +147,19 @@ def test_repeated_passages_are_cut_once(spark):
     assert all(len(cut[i]) > len(t) - len(passage) - 1 for i, t in rows[1:6])
 
 
+def test_only_texts_with_repeated_passages_are_joined_with_them(spark, capsys):
+    rng = random.Random(10)
+    passage = " ".join(words(rng, 80))
+    rows = [(i, " ".join([*words(rng, 60), passage])) for i in range(3)] + [(10 + i, " ".join(words(rng, 90))) for i in range(40)]
+    cut = substring_dedup.remove_repeated_passages(spark.createDataFrame([*rows, (99, None)], "doc_id long, text string"))
+    found = {r["doc_id"]: (r["text"], len(r["removed_spans"])) for r in cut.collect()}
+    assert [found[i][1] for i in range(3)] == [0, 1, 1]
+    assert all(found[i] == (t, 0) for i, t in [*rows[3:], (99, None)])
+    cut.explain(True)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
 def test_short_repeated_passages_go_whole(spark):
     rng, rows, left = random.Random(5), [], {}
     for i in range(120):
