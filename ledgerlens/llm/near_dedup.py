@@ -118,13 +118,14 @@ def _similar(left: Column, right: Column, percent: int) -> Column:
 def _shared_hashes(sketches: DataFrame, percent: int) -> DataFrame:
     """(hash, set_id): each class under its rarest hashes that occur in other classes.
 
-    ``sketches`` may hold a class several times.  Each hash is shuffled once, and only shared ones again.
+    ``sketches`` has them as column s and may hold a class several times.  Each hash is shuffled once, and only shared ones again.
     A class needs a number of sketched hashes in common with a partner.  So it drops
     out with fewer shared hashes than that, and otherwise at least one of its
     rarest ones, leaving out all but the needed number, is the partner's too.
     """
     holders = Window.partitionBy("hash")
-    values = sketches.select("set_id", "n_shingles", F.explode("sketch").alias("hash")).withColumns({
+    # Unpacked in a step before this one, every text would be sketched a second time, just to see whether its sketch is empty.
+    values = sketches.select("s.set_id", "s.n_shingles", F.explode("s.sketch").alias("hash")).withColumns({
         "n": F.count(F.lit(1)).over(holders), "low": F.min("set_id").over(holders), "high": F.max("set_id").over(holders)})
     own = values.where("low < high").drop("low", "high").repartition("set_id").dropDuplicates(["set_id", "hash"])
     mine = Window.partitionBy("set_id")
@@ -149,7 +150,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = worded.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"))
     # Sketches take far more room than time, so they are made again and never stored.
-    listed = materialised(_shared_hashes(docs.select(sketched("text", words, percent).alias("s")).select("s.*"), percent))
+    listed = materialised(_shared_hashes(docs.select(sketched("text", words, percent).alias("s")), percent))
 
     # The full sets of the classes that may have a partner.
     chosen = listed.select("set_id").distinct().join(classes, "set_id").select("set_id", F.col("text_key").alias("_key"))

@@ -94,6 +94,18 @@ def test_texts_without_similar_ones_are_not_stored(spark):
     assert stored_bytes(spark) - before < sum(len(t) for _, t in rows) / 20
 
 
+def test_no_step_sketches_texts_twice(docs, monkeypatch):
+    plans, store = [], near_dedup.materialised
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(near_dedup, "materialised", noted)
+    near_dedup.near_duplicates(docs)
+    assert max(plan.count("ArrowEvalPython [sketch(") for plan in plans) == 1
+
+
 def test_exact_copies_match_grouping(docs):
     groups = defaultdict(list)
     for row in docs.collect():
