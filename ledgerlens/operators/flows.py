@@ -54,6 +54,11 @@ def monthly_payments(lines: DataFrame) -> DataFrame:
         F.try_sum("value_wei").alias("value_wei"), F.count(F.lit(1)).alias("transfers"))
 
 
+def stored_payments(lines: DataFrame) -> DataFrame:
+    """The monthly payments, kept for the steps that go over them again and again."""
+    return _checkpoint(monthly_payments(lines))
+
+
 def payment_steps(payments: DataFrame, start: DataFrame, steps: int, barred: DataFrame | None = None) -> DataFrame:
     """(address, step): how few payments lead from the ``start`` addresses to an address.
 
@@ -72,9 +77,12 @@ def payment_steps(payments: DataFrame, start: DataFrame, steps: int, barred: Dat
     return reached
 
 
-def scam_exposure_value(lines: DataFrame, registry: DataFrame, hops: int = 3) -> DataFrame:
-    """Value, transfers and recipients per hop away from listed scam addresses, and month."""
-    payments = _checkpoint(monthly_payments(lines))
+def scam_exposure_value(lines: DataFrame, registry: DataFrame, hops: int = 3, payments: DataFrame | None = None) -> DataFrame:
+    """Value, transfers and recipients per hop away from listed scam addresses, and month.
+
+    ``payments`` are the ``stored_payments`` of the lines, if they exist already.
+    """
+    payments = stored_payments(lines) if payments is None else payments
     steps = payment_steps(payments, listed_addresses(registry), hops)
     payers = broadcast_if_small(steps.select(F.col("address").alias("sender"), (F.col("step") + 1).alias("hop")))
     reached = broadcast_if_small(steps.select(F.col("address").alias("recipient"), F.col("step").alias("hop")))
@@ -85,14 +93,16 @@ def scam_exposure_value(lines: DataFrame, registry: DataFrame, hops: int = 3) ->
         F.count(F.lit(1)).alias("recipients"))
 
 
-def scam_cash_outs(lines: DataFrame, registry: DataFrame, labels: DataFrame, intermediaries: int = 2) -> DataFrame:
+def scam_cash_outs(lines: DataFrame, registry: DataFrame, labels: DataFrame, intermediaries: int = 2,
+                   payments: DataFrame | None = None) -> DataFrame:
     """What named services received from scam addresses, directly or through intermediaries.
 
     Money is not followed through a service, since what leaves it belongs to others.
+    ``payments`` are the ``stored_payments`` of the lines, if they exist already.
     """
     services = _checkpoint(labels.groupBy(F.col("address").alias("service")).agg(
         F.sort_array(F.collect_set("contract_name")).alias("names")))
-    payments = _checkpoint(monthly_payments(lines))
+    payments = stored_payments(lines) if payments is None else payments
     steps = payment_steps(payments, listed_addresses(registry), intermediaries,
                           barred=services.select(F.col("service").alias("address")))
     arrived = payments.withColumnRenamed("recipient", "service").join(broadcast_if_small(services), "service")

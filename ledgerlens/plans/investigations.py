@@ -22,16 +22,16 @@ def monthly_address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.monthly_address_balances(LedgerTables(spark, data_dir).all_transfer_lines())
 
 
-def scam_exposure_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def scam_exposure_value(spark: SparkSession, data_dir: str, payments: DataFrame | None = None) -> DataFrame:
     """Value that reached addresses one to three payments away from scam addresses."""
     t = LedgerTables(spark, data_dir)
-    return flows.scam_exposure_value(t.all_transfer_lines(), t.scam_registry())
+    return flows.scam_exposure_value(t.all_transfer_lines(), t.scam_registry(), payments=payments)
 
 
-def scam_cash_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scam_cash_outs(spark: SparkSession, data_dir: str, payments: DataFrame | None = None) -> DataFrame:
     """Named services where scam money arrived, so that they can be asked for help."""
     t = LedgerTables(spark, data_dir)
-    return flows.scam_cash_outs(t.all_transfer_lines(), t.scam_registry(), t.contract_labels())
+    return flows.scam_cash_outs(t.all_transfer_lines(), t.scam_registry(), t.contract_labels(), payments=payments)
 
 
 def scam_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,15 @@ INVESTIGATIONS = {
 }
 
 
+def _made_once(spark: SparkSession, data_dir: str, jobs: Iterable[str]) -> dict[str, dict[str, DataFrame]]:
+    """By job, the arguments that hold what it would otherwise make from the lines just as another job does."""
+    given: dict[str, dict[str, DataFrame]] = {name: {} for name in jobs}
+    if {"scam_exposure_value", "scam_cash_outs"} <= given.keys():
+        payments = flows.stored_payments(LedgerTables(spark, data_dir).all_transfer_lines())
+        given["scam_exposure_value"]["payments"] = given["scam_cash_outs"]["payments"] = payments
+    return given
+
+
 def run_investigations(spark: SparkSession, data_dir: str, jobs: Iterable[str] = tuple(INVESTIGATIONS)) -> DataFrame:
     """The figures of the named investigations side by side: job, item, measure, value.
 
@@ -114,6 +123,6 @@ def run_investigations(spark: SparkSession, data_dir: str, jobs: Iterable[str] =
         raise ValueError(f"unknown investigations {sorted(unknown)}; choose from {sorted(INVESTIGATIONS)}")
     if not jobs:
         raise ValueError(f"name at least one investigation of {sorted(INVESTIGATIONS)}")
-    made = [(name, *INVESTIGATIONS[name]) for name in jobs]
+    given, made = _made_once(spark, data_dir, jobs), [(name, *INVESTIGATIONS[name]) for name in jobs]
     return reduce(DataFrame.unionByName, [
-        numeric_cells(job(spark, data_dir), keys).select(F.lit(name).alias("job"), "*") for name, job, keys in made])
+        numeric_cells(job(spark, data_dir, **given[name]), keys).select(F.lit(name).alias("job"), "*") for name, job, keys in made])

@@ -83,6 +83,15 @@ def test_investigations_from_files_equal_those_from_tables(spark, exports):
         investigations.run_investigations(spark, exports, ["scam_campaign"])
 
 
+def test_payments_are_summed_once_for_all_investigations(spark, exports, monkeypatch):
+    jobs, summed, sums = ("scam_exposure_value", "scam_cash_outs"), [], flows.monthly_payments
+    alone = [r for job in jobs for r in investigations.run_investigations(spark, exports, [job]).collect()]
+    monkeypatch.setattr(flows, "monthly_payments", lambda lines: summed.append(lines) or sums(lines))
+    together = investigations.run_investigations(spark, exports, jobs).collect()
+    assert len(summed) == 1
+    assert sorted(together, key=str) == sorted(alone, key=str)
+
+
 @pytest.mark.parametrize("job", [
     batch.scan_transactions, batch.value_by_recipient, batch.transaction_line_quality, batch.rejected_transaction_lines,
     batch.monthly_scam_value, batch.labelled_top_contracts, batch.monthly_overview, batch.daily_active_addresses,
