@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.store import VersionedTable
 
 STORED = ("block_number BIGINT, from_address STRING, to_address STRING, value_wei DECIMAL(38,0), gas BIGINT, "
@@ -63,7 +64,9 @@ def correct_blocks(table: VersionedTable, covered: DataFrame, exported: DataFram
     keep their rows, repeats included.
     """
     expected, folders = table.commit_number(), table.state()["folders"]
-    covered = covered.select("block_number").dropna().distinct()
+    shared_dir(table.spark)
+    # Each step below looks the blocks up, and finding them may take a scan of the whole table.
+    covered = covered.select("block_number").dropna().distinct().checkpoint()
     # At most LAST_FOLDER + 1 names.
     touched = {f"blocks={r['blocks']}" for r in covered.select(_folder()).distinct().collect()}
     looked_up = broadcast_if_small(covered)

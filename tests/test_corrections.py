@@ -65,3 +65,19 @@ def test_rows_that_stay_are_not_shuffled(spark, scratch, monkeypatch):
     assert held(table) == [(1, 7), (2, 6)]
     assert plans[0].startswith("Union")  # only its second part, the new rows, is brought together by folder
     assert plans[0].count("RebalancePartitions") == 1
+
+
+def test_covered_blocks_are_found_once(spark, scratch, monkeypatch):
+    table = VersionedTable(spark, f"{scratch}/tx")
+    corrections.store_transactions(table, transactions(spark, (1, 5), (2, 6), (2, 6)))
+    plans, write = [], table.write_version
+
+    def watched(df, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, **options)
+
+    monkeypatch.setattr(table, "write_version", watched)
+    covered = corrections.stored_transactions(table).select("block_number").where("block_number % 2 = 1")
+    corrections.correct_blocks(table, covered, transactions(spark, (1, 7)))
+    assert held(table) == [(1, 7), (2, 6), (2, 6)]
+    assert plans[0].count("Relation [") == 1  # the rows that stay; the covered blocks are not read from the table again
