stream_sender_sessions: parse each first batch once, and read single batches without a join

Symptom: one batch of lines was read and parsed four times, its sessions were computed twice to write them, and the result was read twice.
Evidence: looking up stored sessions ran the batch again for each step, even with nothing stored; range partitioning sampled the merged sessions before writing them; picking each sender's newest batch joined the table with itself.
Fix: nothing is looked up in an empty table, and later batches keep their distinct senders for the lookups; files are dealt by bucket without sampling; a table of one batch or snapshot is read as it is.
Effect: at 1 GB of input CPU 730 -> 479 s, shuffle 5.41 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 1.39 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3211 -> 1878 s, shuffle 33.22 -> 24.49 GB, spill 0.00 -> 0.00 GB, read 26.24 -> 8.30 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 704 -> 432 s, shuffle 5.41 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 1.39 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -207,7 +207,7 @@ class ChangelogTable:
     def _write(self, df: DataFrame, batch_id: int, version: str, sort_by: str | None) -> None:
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if sort_by:  # so that a filter on this column skips most of each file
-            rows = rows.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
+            rows = rows.hint("rebalance", sort_by).sortWithinPartitions(sort_by)
         rows.write.mode("errorifexists").parquet(f"{self.root}/{version}")
 
     def append(self, df: DataFrame, batch_id: int, sort_by: str | None = None) -> bool:
@@ -228,13 +228,19 @@ class ChangelogTable:
         paths += [f"{self.root}/{r['version']}" for r in self._records() if int(r["batch_id"]) > upto]
         return paths, upto
 
+    def is_empty(self) -> bool:
+        """Whether no batch was committed yet."""
+        return not self._paths()[0]
+
     def pending_batches(self) -> int:
         """Committed batches not yet folded into the base snapshot."""
         return len(self._paths()[0]) - (1 if self._base() else 0)
 
     def read_all(self, schema) -> DataFrame:
         """Every committed row, with the ``batch_id`` that wrote it."""
-        paths, _ = self._paths()
+        return self._read(self._paths()[0], schema)
+
+    def _read(self, paths: list[str], schema) -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         if not paths:
             return self.spark.createDataFrame([], full)
@@ -250,18 +256,21 @@ class ChangelogTable:
 
     def newest_groups(self, schema, keys: list[str], only: DataFrame | None = None,
                       where: Column | None = None) -> DataFrame:
-        """All rows written by the newest batch of every key.
+        """All rows written by the newest batch of every key; rows with a NULL key are left out.
 
         For sinks where a batch rewrites every row of the keys it touches
         (for example all sessions of a sender).  ``only`` (a frame of keys)
         restricts the result to those keys before anything is shuffled, and
         ``where`` to rows that batches sorted by its column hold close together.
         """
-        rows = self.read_all(schema)
+        paths, _ = self._paths()
+        rows = self._read(paths, schema).dropna(subset=keys)
         if where is not None:
             rows = rows.where(where)
         if only is not None:
             rows = rows.join(only.select(*keys).distinct(), list(keys), "left_semi")
+        if len(paths) < 2:  # a single batch or snapshot holds nothing older
+            return rows.select(*[f.name for f in schema.fields])
         newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
         return (rows.join(newest, list(keys)).where(F.col("batch_id") == F.col("_newest"))
                 .select(*[f.name for f in schema.fields]))

@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir
 from ledgerlens.operators import activity, contracts
 from ledgerlens.sources.lines import LedgerTables
+from ledgerlens.sources.store import ChangelogTable
 from ledgerlens.streaming import jobs
 
 
@@ -75,6 +76,46 @@ def test_sessions_merge_late_lines(spark, scratch):
     assert str(after[("0xs", 4)]["total_value_wei"]) == "6"
 
 
+def test_sessions_read_a_batch_again_only_for_its_senders(spark, scratch, landing, monkeypatch):
+    folder, table = landing
+    looked_up, newest = [], ChangelogTable.newest_groups
+
+    def watched(sink, schema, keys, only=None, where=None):
+        looked_up.append(only and only._jdf.queryExecution().optimizedPlan().toString())
+        return newest(sink, schema, keys, only, where)
+
+    monkeypatch.setattr(ChangelogTable, "newest_groups", watched)
+    for part in range(2):
+        arrive(folder, table, part, 2)
+        final = jobs.stream_sender_sessions(spark, folder, out_dir=os.path.join(scratch, "sessions"))
+    # Each run looks up stored sessions for its batch, then reads the result.
+    first, _, second, _ = looked_up
+    assert first is None  # nothing was stored yet
+    assert "LogicalRDD" in second and "regexp" not in second  # the senders are kept, not parsed from the lines again
+    assert same(final, jobs.stream_sender_sessions(spark, data_dir("sf0.01")))
+
+
+def test_newest_rows_of_each_key(spark, scratch):
+    log = ChangelogTable(spark, os.path.join(scratch, "log"))
+    schema = spark.createDataFrame([], "k string, v int").schema
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, schema)
+
+    def current():
+        return sorted(map(tuple, log.newest_groups(schema, ["k"]).collect()))
+
+    assert log.is_empty() and current() == []
+    log.append(batch(("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4)), 0, sort_by="v")
+    assert not log.is_empty() and current() == [("", 4), ("a", 1), ("a", 1), ("b", 2)]
+    plan = log.newest_groups(schema, ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan  # one batch has nothing older to tell apart
+    log.append(batch(("a", 5), (None, 6)), 1, sort_by="v")
+    assert current() == [("", 4), ("a", 5), ("b", 2)]
+    log.compact(schema, ["k"], groups=True, sort_by="v")
+    assert current() == [("", 4), ("a", 5), ("b", 2)]
+
+
 def test_session_gap_of_exactly_thirty_minutes_splits(spark):
     from decimal import Decimal
     one = Decimal(1)
@@ -118,7 +159,6 @@ def test_scam_alerts_exactly_once_across_restart(spark, scratch, landing):
 
 
 def test_uncommitted_batch_is_ignored_and_rewritten(spark, scratch):
-    from ledgerlens.sources.store import ChangelogTable
     log = ChangelogTable(spark, os.path.join(scratch, "log"))
     df = spark.createDataFrame([("a", 1)], "k string, v bigint")
     # A batch folder left by a run stopped after writing and before committing.
